@@ -111,13 +111,15 @@ def replay_upserts(
     keys: Sequence[str],
     order_column: str = "delivered_at",
     skipped: Iterable = (),
+    deliveries: Iterable = (),
 ) -> tuple[DataFrame, ReplayOutcome]:
     """Apply the deliveries of ``source`` (one per ``order_column`` value,
     ascending) to ``target``; return the resulting table and the outcomes.
 
     ``source`` must hold the target's columns (matched by name, extra ones
     ignored) plus ``order_column``.  Deliveries listed in ``skipped`` are
-    reported as skipped and not applied.  Runs a few small actions to
+    reported as skipped and not applied; ``deliveries`` adds deliveries to
+    report that may have no rows in this source (an empty merge loads).  Runs a few small actions to
     decide the outcomes; the returned table is lazy.
     """
     columns = target.columns
@@ -126,6 +128,8 @@ def replay_upserts(
     src = source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ))
 
     offered = {r[_SEQ]: r["rows"] for r in src.groupBy(_SEQ).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    for delivery in deliveries:
+        offered.setdefault(delivery, 0)
     deliveries = sorted(offered)
     active = src.where(~F.col(_SEQ).isin(list(skipped))) if skipped else src
     keyed = active.where(~_any_null(keys))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelflow.functions import parse_instant, parse_whole_number
-from reelflow.operators import explode_pairs, flatten_structs, join_array_field, lowercase_columns
+from reelflow.operators import explode_pairs, flatten_structs, join_array_field, lowercase_columns, null_profile
 from reelflow.sources import read_landed
 
 REVIEW_KEY = ["movie_title", "book_name", "created_at"]
@@ -388,3 +388,15 @@ def latest_review_versions_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def vendor_movie_id_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return vendor_movie_id_conflicts(read_landed(spark, source_dir, "review_feed"))
+
+
+def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing values of every column and struct leaf of each landed table,
+    one aggregate per table."""
+    frames = [null_profile(df, name) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def raw_null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["movie_catalog", "viewing_sessions", "author_feed", "book_feed", "review_feed"]
+    return raw_null_profile({name: read_landed(spark, source_dir, name) for name in names})
