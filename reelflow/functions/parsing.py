@@ -20,13 +20,10 @@ INSTANT_PATTERN = (
 )
 
 
-def _group(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, INSTANT_PATTERN, index)
-
-
-def _part(text: Column, index: int, default: str) -> Column:
-    value = _group(text, index)
-    return F.when(value == "", F.lit(default)).otherwise(value).try_cast("int")
+# Pattern for reading text that passed the check above, with a zone added
+# when it had none; optional sections default to the period's first instant.
+INSTANT_FORMAT = "yyyy[-MM[-dd]][['T'][' ']HH:mm:ss[.SSSSSSSSS]]XXX"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_instant(text: Column) -> Column:
@@ -36,32 +33,13 @@ def parse_instant(text: Column) -> Column:
     month, day or time takes the first instant of the period, so ``'1948'``
     is 1948-01-01T00:00:00Z and ``'2026-01-09 00:54:34'`` is that UTC time.
     Impossible fields (hour 25, month 13, 30 February, second 60) and any
-    other text give NULL.  The result does not depend on the session zone.
+    other text give NULL.  The result does not depend on the session zone:
+    text is first checked against the accepted shape, then read with one
+    fixed pattern after a 'Z' is appended to zone-less text.
     """
     trimmed = F.trim(text)
-    matched = trimmed.rlike(INSTANT_PATTERN)
-    fraction = F.substring(F.concat(_group(trimmed, 7), F.lit("000000")), 1, 6)
-    seconds = F.concat(
-        F.when(_group(trimmed, 6) == "", F.lit("00")).otherwise(_group(trimmed, 6)),
-        F.lit("."),
-        fraction,
-    ).try_cast("decimal(8,6)")
-    zone = _group(trimmed, 8)
-    zone_hours = F.substring(zone, 2, 2).try_cast("int")
-    zone_minutes = F.substring(zone, 5, 2).try_cast("int")
-    zone_ok = (zone == "") | (zone == "Z") | ((zone_hours <= 18) & (zone_minutes < 60))
-    zone_id = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    seconds_ok = _part(trimmed, 6, "0") < 60
-    instant = F.try_make_timestamp(
-        _part(trimmed, 1, "0"),
-        _part(trimmed, 2, "1"),
-        _part(trimmed, 3, "1"),
-        _part(trimmed, 4, "0"),
-        _part(trimmed, 5, "0"),
-        seconds,
-        F.when(zone_ok, zone_id).otherwise(F.lit("UTC")),
-    )
-    return F.when(matched & zone_ok & seconds_ok, instant)
+    zoned = F.when(trimmed.rlike(ZONE_SUFFIX), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(trimmed.rlike(INSTANT_PATTERN), F.try_to_timestamp(zoned, F.lit(INSTANT_FORMAT)))
 
 
 def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:

@@ -80,6 +80,15 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the source once to the shared checkpoint folder, when one is
+    set: the replay reads it several times, and this also cuts its lineage
+    (parsing, explodes) so a lost executor does not recompute it."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def resolve_outcomes(
     deliveries: Sequence,
     repeated_in_table: set,
@@ -125,33 +134,46 @@ def replay_upserts(
     columns = target.columns
     keys = list(keys)
     skipped = set(skipped)
-    src = source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ))
+    src = _materialize(source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ)))
 
-    offered = {r[_SEQ]: r["rows"] for r in src.groupBy(_SEQ).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    for delivery in deliveries:
-        offered.setdefault(delivery, 0)
-    deliveries = sorted(offered)
     active = src.where(~F.col(_SEQ).isin(list(skipped))) if skipped else src
     keyed = active.where(~_any_null(keys))
+    target_keyed = target.where(~_any_null(keys))
 
+    # One small action gathers the rows offered per delivery and the conflict
+    # edges: (delivery with a repeated key, earlier delivery holding it) and
+    # (delivery with a repeated key, the table holding it).
     per_delivery = keyed.groupBy(*keys, _SEQ).agg(F.count(F.lit(1)).alias("_copies"))
     repeated = per_delivery.where(F.col("_copies") >= 2).select(*keys, F.col(_SEQ).alias("_repeated"))
-    earlier = (
+    offered_rows = src.groupBy(_SEQ).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit("offered").alias("_kind"), F.col(_SEQ).alias("_a"), F.lit(None).cast(src.schema[_SEQ].dataType).alias("_b"), "_n"
+    )
+    earlier_edges = (
         per_delivery.select(*keys, F.col(_SEQ).alias("_earlier"))
         .join(repeated, keys)
         .where(F.col("_earlier") < F.col("_repeated"))
-        .select("_repeated", "_earlier")
+        .select(F.lit("earlier").alias("_kind"), F.col("_repeated").alias("_a"), F.col("_earlier").alias("_b"), F.lit(0).cast("bigint").alias("_n"))
+        .distinct()
+    )
+    table_edges = (
+        target_keyed.select(*keys)
+        .join(repeated, keys)
+        .select(F.lit("table").alias("_kind"), F.col("_repeated").alias("_a"), F.lit(None).cast(src.schema[_SEQ].dataType).alias("_b"), F.lit(0).cast("bigint").alias("_n"))
         .distinct()
-        .collect()
     )
+    offered: dict = {}
     repeated_after: dict = {}
-    for row in earlier:
-        repeated_after.setdefault(row["_repeated"], set()).add(row["_earlier"])
-    target_keyed = target.where(~_any_null(keys))
-    repeated_in_table = {
-        r["_repeated"]
-        for r in target_keyed.select(*keys).join(repeated, keys).select("_repeated").distinct().collect()
-    }
+    repeated_in_table: set = set()
+    for row in offered_rows.unionByName(earlier_edges).unionByName(table_edges).collect():
+        if row["_kind"] == "offered":
+            offered[row["_a"]] = row["_n"]
+        elif row["_kind"] == "earlier":
+            repeated_after.setdefault(row["_a"], set()).add(row["_b"])
+        else:
+            repeated_in_table.add(row["_a"])
+    for delivery in deliveries:
+        offered.setdefault(delivery, 0)
+    deliveries = sorted(offered)
 
     status = resolve_outcomes(deliveries, repeated_in_table, repeated_after, skipped)
     applied = [d for d in deliveries if status[d] == "loaded"]
@@ -195,16 +217,24 @@ def replay_upserts(
         ]
     )
 
-    growth = {
-        r[_SEQ]: r["rows"]
-        for r in merged.where(_any_null(keys))
+    # A second small action: rows the table gains per applied delivery, and
+    # the rows it held before.
+    growth: dict = {}
+    rows = 0
+    counted = (
+        merged.where(_any_null(keys))
         .select(_SEQ)
         .unionByName(inserted.select(_SEQ))
+        .unionByName(target.select(F.lit(None).cast(src.schema[_SEQ].dataType).alias(_SEQ)))
         .groupBy(_SEQ)
         .agg(F.count(F.lit(1)).alias("rows"))
         .collect()
-    }
-    rows = target.count()
+    )
+    for row in counted:
+        if row[_SEQ] is None:
+            rows = row["rows"]
+        else:
+            growth[row[_SEQ]] = row["rows"]
     outcome = ReplayOutcome(deliveries=deliveries, status=status)
     for delivery in deliveries:
         if status[delivery] == "loaded":

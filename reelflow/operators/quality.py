@@ -15,14 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from pyspark.sql.types import StructType
-
-REPORT_SCHEMA = StructType.fromDDL(
-    "table_name STRING, check_name STRING, column_name STRING, violations BIGINT, passed BOOLEAN"
-)
-SAMPLE_SCHEMA = StructType.fromDDL(
-    "table_name STRING, column_name STRING, sample_position INT, key_value STRING"
-)
+
+from reelflow.sources import schemas
+
+REPORT_SCHEMA = schemas.QUALITY_REPORT
+SAMPLE_SCHEMA = schemas.KEY_SAMPLE
 
 
 def _report(df: DataFrame) -> DataFrame:

@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelflow.sources import schemas
 from reelflow.workspace import path_exists
 
-COMMIT_SCHEMA = StructType.fromDDL(
-    "table_name STRING, version BIGINT, location STRING, committed_at TIMESTAMP, "
-    "last_delivery TIMESTAMP, run_id STRING, note STRING"
-)
+COMMIT_SCHEMA = schemas.COMMIT_LOG
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of ``schema`` planned inside the JVM (no Python
+    data source), so joins against it stay cheap."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class SchemaMismatch(ValueError):
@@ -61,6 +65,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self._log: list | None = None
 
     @property
     def commit_path(self) -> str:
@@ -69,19 +74,37 @@ class TableStore:
     def commits(self) -> DataFrame:
         """All commit rows (empty when nothing was committed yet)."""
         if not path_exists(self.spark, self.commit_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return empty_frame(self.spark, COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
 
+    def _commit_rows(self) -> list:
+        # The commit log is small metadata (one row per table version); it is
+        # read once and kept until this store commits again.
+        if self._log is None:
+            self._log = self.commits().collect()
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (after another writer committed)."""
+        self._log = None
+
     def latest(self, name: str):
         """The latest commit row of a table, or None."""
-        rows = (
-            self.commits()
-            .where(F.col("table_name") == name)
-            .orderBy(F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0] if rows else None
+        rows = [r for r in self._commit_rows() if r["table_name"] == name]
+        return max(rows, key=lambda r: r["version"]) if rows else None
+
+    def last_delivery(self, names) -> object:
+        """The latest delivery recorded by commits of any of ``names``."""
+        values = [
+            r["last_delivery"]
+            for r in self._commit_rows()
+            if r["table_name"] in set(names) and r["last_delivery"] is not None
+        ]
+        return max(values) if values else None
+
+    def committed_run(self, run_id: str) -> bool:
+        """True when a commit carries ``run_id``."""
+        return any(r["run_id"] == run_id for r in self._commit_rows())
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -96,7 +119,7 @@ class TableStore:
     def create(self, names=None) -> None:
         """Create (or replace) tables as empty, typed tables."""
         for name in names or list(self.schemas):
-            empty = self.spark.createDataFrame([], self.schemas[name])
+            empty = empty_frame(self.spark, self.schemas[name])
             self.commit({name: empty}, note="create")
 
     def stage(self, name: str, df: DataFrame) -> str:
@@ -133,6 +156,7 @@ class TableStore:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commit_path
         )
+        self._log = None
         return staged
 
     def overwrite(self, name: str, df: DataFrame, note: str | None = None) -> str:

@@ -154,3 +154,78 @@ def unmatched_session_titles_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def landing_latency_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_latency_profile(read_landed(spark, source_dir, "viewing_sessions"))
+
+
+# SQL statements of the same results, for DuckDB over the landed tables.
+
+# Whole minutes between two instants, each floored to its epoch second,
+# truncated toward zero.
+_MINUTES_SQL = (
+    "CAST(trunc((floor(epoch_us({end}) / 1000000.0) - floor(epoch_us({start}) / 1000000.0)) / 60.0) AS INTEGER)"
+)
+
+NORMALIZED_MOVIES_SQL = """
+SELECT lower(title) AS title, duration_mins, original_language, size_mb FROM movie_catalog
+"""
+
+ENRICHED_SESSIONS_SQL = f"""
+WITH movies AS (SELECT lower(title) AS title, duration_mins FROM movie_catalog),
+joined AS (
+    SELECT lower(s.movie_title) AS movie_title, s.user_email, s.size_mb, s.start_at, s.end_at,
+           {_MINUTES_SQL.format(start="s.start_at", end="s.end_at")} AS watch_duration_mins,
+           m.duration_mins AS movie_duration_mins
+    FROM viewing_sessions s JOIN movies m ON lower(s.movie_title) = m.title
+)
+SELECT movie_title, user_email, size_mb, start_at, end_at, watch_duration_mins, movie_duration_mins,
+       CAST(watch_duration_mins AS DOUBLE) / NULLIF(movie_duration_mins, 0) AS perc_watch_stream
+FROM joined
+"""
+
+DISTINCT_SESSIONS_SQL = """
+SELECT movie_title, user_email, size_mb, start_at, end_at,
+       min(ingested_at) AS first_ingested_at, count(*) AS copies
+FROM viewing_sessions
+GROUP BY movie_title, user_email, size_mb, start_at, end_at
+"""
+
+CATALOG_TITLE_COLLISIONS_SQL = """
+SELECT lower(title) AS title_key, count(*) AS catalog_rows, count(DISTINCT title) AS spellings,
+       count(DISTINCT duration_mins) AS runtimes
+FROM movie_catalog WHERE title IS NOT NULL
+GROUP BY lower(title) HAVING count(*) >= 2
+"""
+
+UNMATCHED_SESSION_TITLES_SQL = """
+WITH keys AS (SELECT DISTINCT lower(title) AS k FROM movie_catalog WHERE title IS NOT NULL),
+unmatched AS (
+    SELECT lower(movie_title) AS title_key, count(*) AS sessions, count(DISTINCT user_email) AS viewers
+    FROM viewing_sessions
+    WHERE movie_title IS NOT NULL AND lower(movie_title) NOT IN (SELECT k FROM keys)
+    GROUP BY lower(movie_title)
+)
+SELECT title_key, sessions, viewers,
+       title_key IN (SELECT trim(k) FROM keys) OR trim(title_key) IN (SELECT trim(k) FROM keys) AS trimmed_match
+FROM unmatched
+"""
+
+LANDING_LATENCY_PROFILE_SQL = """
+WITH lags AS (
+    SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS landing_date,
+           epoch_us(ingested_at) - epoch_us(CASE WHEN end_at IS NULL OR end_at < start_at THEN start_at ELSE end_at END) AS lag
+    FROM viewing_sessions
+)
+SELECT landing_date, count(*) AS landed_rows, count(*) FILTER (WHERE lag > 86400000000) AS late_rows,
+       max(lag) / 3600000000.0 AS max_lag_hours
+FROM lags GROUP BY landing_date
+"""
+
+QUARANTINED_SESSIONS_SQL = """
+WITH keys AS (SELECT DISTINCT lower(title) AS k FROM movie_catalog WHERE title IS NOT NULL)
+SELECT movie_title, user_email, size_mb, start_at, end_at, ingested_at,
+       CASE WHEN movie_title IS NULL THEN 'missing_title'
+            WHEN lower(movie_title) NOT IN (SELECT k FROM keys) THEN 'unknown_title'
+            WHEN end_at IS NULL THEN 'missing_end'
+            WHEN end_at < start_at THEN 'negative_duration'
+       END AS reason
+FROM viewing_sessions
+"""

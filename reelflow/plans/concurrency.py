@@ -76,3 +76,32 @@ def session_intervals(sessions: DataFrame) -> DataFrame:
 
 def peak_concurrent_viewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return peak_concurrency(session_intervals(read_landed(spark, source_dir, "viewing_sessions")))
+
+
+# SQL statement of the same result, for DuckDB over the landed tables: a
+# sweep over all interval changes of each day.
+PEAK_CONCURRENT_VIEWERS_SQL = """
+WITH intervals AS (
+    SELECT DISTINCT movie_title, user_email, size_mb, start_at, end_at FROM viewing_sessions
+    WHERE end_at IS NOT NULL AND end_at > start_at
+), days AS (
+    SELECT start_at, end_at,
+           CAST(unnest(generate_series(CAST(start_at AT TIME ZONE 'UTC' AS DATE),
+                                       CAST((end_at - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC' AS DATE),
+                                       INTERVAL 1 DAY)) AS DATE) AS view_date
+    FROM (SELECT start_at, end_at FROM intervals)
+), events AS (
+    SELECT view_date, greatest(start_at, timezone('UTC', CAST(view_date AS TIMESTAMP))) AS instant, 1 AS change FROM days
+    UNION ALL
+    SELECT view_date, end_at AS instant, -1 AS change FROM days
+    WHERE end_at < timezone('UTC', CAST(view_date + INTERVAL 1 DAY AS TIMESTAMP))
+), net AS (
+    SELECT view_date, instant, sum(change) AS change FROM events GROUP BY 1, 2
+), running AS (
+    SELECT view_date, instant, sum(change) OVER (PARTITION BY view_date ORDER BY instant) AS open_sessions FROM net
+), peaks AS (
+    SELECT *, max(open_sessions) OVER (PARTITION BY view_date) AS peak FROM running
+)
+SELECT view_date, CAST(peak AS BIGINT) AS peak_sessions, min(instant) AS peak_at
+FROM peaks WHERE open_sessions = peak GROUP BY view_date, peak
+"""

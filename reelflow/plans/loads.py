@@ -10,11 +10,12 @@ the last committed delivery and never applies one twice.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reelflow.operators.tables import empty_frame
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.operators.merge import ReplayOutcome
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
@@ -22,11 +23,9 @@ from reelflow.plans.vendor import conformed_authors, conformed_books, conformed_
 from reelflow.sources import read_landed, schemas
 from reelflow.workspace import new_run_dir
 
-LOAD_LOG = StructType.fromDDL(
-    "table_name STRING, delivered_at TIMESTAMP, status STRING, source_rows BIGINT, rows_after BIGINT"
-)
+LOAD_LOG = schemas.LOAD_LOG
 ACCEPTED_SESSIONS = schemas.VIEWING_SESSIONS
-QUARANTINED_SESSIONS = StructType(schemas.VIEWING_SESSIONS.fields + StructType.fromDDL("reason STRING").fields)
+QUARANTINED_SESSIONS = schemas.QUARANTINED_SESSIONS
 
 MEDIA_SCHEMAS = {
     **schemas.STORED,
@@ -59,19 +58,13 @@ def refresh_movies_and_streams(store: TableStore, catalog: DataFrame, sessions:
 
 
 def _last_delivery(store: TableStore, tables: list[str]):
-    rows = (
-        store.commits()
-        .where(F.col("table_name").isin(tables) & F.col("last_delivery").isNotNull())
-        .agg(F.max("last_delivery").alias("last"))
-        .collect()
-    )
-    return rows[0]["last"] if rows else None
+    return store.last_delivery(tables)
 
 
 def _current(store: TableStore, name: str) -> DataFrame:
     if store.exists(name):
         return store.read(name)
-    return store.spark.createDataFrame([], store.schemas[name])
+    return empty_frame(store.spark, store.schemas[name])
 
 
 def _pending(source: DataFrame, after) -> DataFrame:
@@ -99,11 +92,10 @@ def load_vendor_feeds(
         "authors": _pending(conformed_authors(author_feed), after),
     }
     feeds = {"books": book_feed, "reviews": review_feed, "authors": author_feed}
-    all_deliveries = {
-        row["delivered_at"]
-        for name in VENDOR_ORDER
-        for row in _pending(feeds[name], after).select("delivered_at").distinct().collect()
-    }
+    union = reduce(
+        lambda a, b: a.unionByName(b), [_pending(feeds[name], after).select("delivered_at") for name in VENDOR_ORDER]
+    )
+    all_deliveries = {row["delivered_at"] for row in union.distinct().collect()}
     results: dict[str, DataFrame] = {}
     outcomes: dict[str, ReplayOutcome] = {}
     not_applied: set = set()

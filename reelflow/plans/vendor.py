@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelflow.functions import parse_instant, parse_whole_number
+from reelflow.functions import INSTANT_PATTERN, parse_instant, parse_whole_number
 from reelflow.operators import explode_pairs, flatten_structs, join_array_field, lowercase_columns, null_profile
 from reelflow.sources import read_landed
 
@@ -400,3 +400,236 @@ def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def raw_null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["movie_catalog", "viewing_sessions", "author_feed", "book_feed", "review_feed"]
     return raw_null_profile({name: read_landed(spark, source_dir, name) for name in names})
+
+
+# SQL statements of the same results, for DuckDB over the landed tables.
+
+
+def instant_sql(column: str) -> str:
+    """DuckDB expression reading time text by the rule of ``parse_instant``."""
+    pattern = INSTANT_PATTERN
+    text = f"trim({column})"
+
+    def group(i: int) -> str:
+        return f"regexp_extract({text}, '{pattern}', {i})"
+
+    def part(i: int, default: str) -> str:
+        return f"coalesce(nullif({group(i)}, ''), '{default}')"
+
+    zone = group(8)
+    zone_hours = f"TRY_CAST(substr({zone}, 2, 2) AS INTEGER)"
+    zone_minutes = f"TRY_CAST(substr({zone}, 5, 2) AS INTEGER)"
+    local = (
+        f"TRY_CAST({group(1)} || '-' || {part(2, '01')} || '-' || {part(3, '01')} || ' ' || {part(4, '00')}"
+        f" || ':' || {part(5, '00')} || ':' || {part(6, '00')} || '.' || rpad(left({group(7)}, 6), 6, '0') AS TIMESTAMP)"
+    )
+    offset = (
+        f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END)"
+        f" * ({zone_hours} * 60 + {zone_minutes}) END"
+    )
+    zone_ok = (
+        f"({zone} IN ('', 'Z') OR (({zone_hours} < 18 OR ({zone_hours} = 18 AND {zone_minutes} = 0))"
+        f" AND {zone_minutes} < 60))"
+    )
+    return (
+        f"(CASE WHEN regexp_matches({text}, '{pattern}') AND {zone_ok}"
+        f" THEN timezone('UTC', {local} - to_minutes({offset})) END)"
+    )
+
+
+def whole_number_sql(column: str, data_type: str) -> str:
+    """DuckDB expression reading text as a number truncated toward zero."""
+    return f"TRY_CAST(trunc(TRY_CAST(trim({column}) AS DECIMAL(38,10))) AS {data_type})"
+
+
+FLAT_AUTHOR_FEED_SQL = """
+SELECT name, life.birth_date AS birth_date, life.died_at AS died_at, nationalities, delivered_at FROM author_feed
+"""
+
+FLAT_BOOK_FEED_SQL = """
+SELECT name, author, edition.pages AS pages, edition.publisher AS publisher, delivered_at FROM book_feed
+"""
+
+FLAT_REVIEW_FEED_SQL = """
+SELECT created, updated, score.rate AS rate, score.label AS label, text, movies, books, delivered_at FROM review_feed
+"""
+
+NORMALIZED_BOOKS_SQL = """
+SELECT lower(author) AS author, lower(name) AS name, edition.pages AS pages,
+       lower(edition.publisher) AS publisher, delivered_at
+FROM book_feed
+"""
+
+NORMALIZED_REVIEWS_SQL = """
+WITH movie_rows AS (
+    SELECT created, updated, score, text, books, delivered_at, unnest(movies) AS movie FROM review_feed
+), kept AS (
+    SELECT * FROM movie_rows WHERE movie.title IS NOT NULL AND movie.title <> 'end'
+), pairs AS (
+    SELECT kept.*, unnest(books) AS book FROM kept
+)
+SELECT created AS created_at, lower(book.metadata.title) AS book_name, lower(movie.title) AS movie_title,
+       updated AS updated_at, score.rate AS rate, score.label AS label, text, delivered_at
+FROM pairs
+"""
+
+NORMALIZED_AUTHORS_SQL = """
+SELECT life.birth_date AS birth_date, life.died_at AS died_at, lower(name) AS name,
+       coalesce(array_to_string(list_transform(nationalities, lambda x: x.slug), ','), '') AS nationalities,
+       delivered_at
+FROM author_feed
+"""
+
+CONFORMED_BOOKS_SQL = f"""
+SELECT author, name, {whole_number_sql("pages", "BIGINT")} AS pages, publisher, delivered_at
+FROM ({NORMALIZED_BOOKS_SQL})
+"""
+
+CONFORMED_REVIEWS_SQL = f"""
+SELECT text, movie_title, book_name, {instant_sql("created_at")} AS created_at,
+       {instant_sql("updated_at")} AS updated_at, label, {whole_number_sql("rate", "INTEGER")} AS rate, delivered_at
+FROM ({NORMALIZED_REVIEWS_SQL})
+"""
+
+CONFORMED_AUTHORS_SQL = f"""
+SELECT name, {instant_sql("birth_date")} AS birth_date, {instant_sql("died_at")} AS died_at, nationalities, delivered_at
+FROM ({NORMALIZED_AUTHORS_SQL})
+"""
+
+
+def _rejects_sql(table: str, column: str, source: str, relation: str, parsed: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count({source}) AS non_null_values,
+       count(*) FILTER (WHERE {source} IS NOT NULL AND {parsed} IS NULL) AS rejected,
+       min({source}) FILTER (WHERE {source} IS NOT NULL AND {parsed} IS NULL) AS first_rejected
+FROM ({relation})"""
+
+
+FEED_CONFORMANCE_REJECTS_SQL = " UNION ALL ".join(
+    [
+        _rejects_sql("books", "pages", "pages", FLAT_BOOK_FEED_SQL, whole_number_sql("pages", "BIGINT")),
+        _rejects_sql("reviews", "created_at", "created", FLAT_REVIEW_FEED_SQL, instant_sql("created")),
+        _rejects_sql("reviews", "updated_at", "updated", FLAT_REVIEW_FEED_SQL, instant_sql("updated")),
+        _rejects_sql("reviews", "rate", "rate", FLAT_REVIEW_FEED_SQL, whole_number_sql("rate", "INTEGER")),
+        _rejects_sql("authors", "birth_date", "birth_date", FLAT_AUTHOR_FEED_SQL, instant_sql("birth_date")),
+        _rejects_sql("authors", "died_at", "died_at", FLAT_AUTHOR_FEED_SQL, instant_sql("died_at")),
+    ]
+)
+
+
+def _delivery_sql(feed: str, table: str, keys: list[str]) -> str:
+    complete = " AND ".join(f"k{i} IS NOT NULL" for i in range(len(keys)))
+    key_list = ", ".join(f"{k} AS k{i}" for i, k in enumerate(keys))
+    partition = ", ".join(f"k{i}" for i in range(len(keys)))
+    return f"""
+SELECT '{feed}' AS feed, r.delivered_at, r.records, coalesce(s.resent, 0) AS resent,
+       r.records - d.distinct_rows AS exact_repeats
+FROM (SELECT delivered_at, count(*) AS records FROM {table} GROUP BY delivered_at) r
+JOIN (SELECT delivered_at, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}) GROUP BY delivered_at) d
+  ON r.delivered_at = d.delivered_at
+LEFT JOIN (
+    SELECT delivered_at, count(*) AS resent FROM (
+        SELECT delivered_at, min(delivered_at) OVER (PARTITION BY {partition}) AS first_delivery
+        FROM (SELECT {key_list}, delivered_at FROM {table}) WHERE {complete}
+    ) WHERE delivered_at > first_delivery GROUP BY delivered_at
+) s ON r.delivered_at = s.delivered_at"""
+
+
+DELIVERY_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _delivery_sql("authors", "author_feed", ["lower(name)"]),
+        _delivery_sql("books", "book_feed", ["lower(name)", "lower(author)"]),
+        _delivery_sql("reviews", "review_feed", [instant_sql("created"), "movies"]),
+    ]
+)
+
+REVIEW_KEY_CONFLICTS_SQL = f"""
+WITH grouped AS (
+    SELECT delivered_at, movie_title, created_at, count(*) AS source_rows, count(DISTINCT book_name) AS books
+    FROM ({CONFORMED_REVIEWS_SQL}) WHERE movie_title IS NOT NULL AND created_at IS NOT NULL
+    GROUP BY delivered_at, movie_title, created_at
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY movie_title, created_at ORDER BY delivered_at) - 1 AS earlier_deliveries
+    FROM grouped
+)
+SELECT delivered_at, movie_title, created_at, source_rows, books, earlier_deliveries FROM ranked WHERE source_rows >= 2
+"""
+
+STALE_REVIEW_UPDATES_SQL = f"""
+WITH grouped AS (
+    SELECT movie_title, book_name, created_at, delivered_at, max(updated_at) AS updated_at
+    FROM ({CONFORMED_REVIEWS_SQL})
+    WHERE movie_title IS NOT NULL AND created_at IS NOT NULL AND updated_at IS NOT NULL
+    GROUP BY movie_title, book_name, created_at, delivered_at
+), previous AS (
+    SELECT *, max(updated_at) OVER (PARTITION BY movie_title, book_name, created_at ORDER BY delivered_at
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_updated_at
+    FROM grouped
+)
+SELECT movie_title, book_name, created_at, delivered_at, updated_at, previous_updated_at
+FROM previous WHERE updated_at < previous_updated_at
+"""
+
+LATEST_REVIEW_VERSIONS_SQL = f"""
+WITH rows AS (
+    SELECT * FROM ({CONFORMED_REVIEWS_SQL}) WHERE movie_title IS NOT NULL AND created_at IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY movie_title, book_name, created_at
+        ORDER BY delivered_at DESC, updated_at DESC NULLS LAST, rate DESC NULLS LAST,
+                 label DESC NULLS LAST, text DESC NULLS LAST) AS pick
+    FROM rows
+), versions AS (
+    SELECT movie_title, book_name, created_at, count(DISTINCT delivered_at) AS versions
+    FROM rows GROUP BY movie_title, book_name, created_at
+)
+SELECT r.movie_title, r.book_name, r.created_at, r.text, r.updated_at, r.label, r.rate, r.delivered_at, v.versions
+FROM ranked r JOIN versions v
+  ON r.movie_title = v.movie_title AND r.book_name IS NOT DISTINCT FROM v.book_name AND r.created_at = v.created_at
+WHERE r.pick = 1
+"""
+
+VENDOR_MOVIE_ID_CONFLICTS_SQL = """
+WITH elements AS (
+    SELECT movie.id AS movie_id, lower(movie.title) AS movie_title
+    FROM (SELECT unnest(movies) AS movie FROM review_feed)
+    WHERE movie.id IS NOT NULL AND movie.title IS NOT NULL AND movie.title NOT IN ('end', 'END')
+)
+SELECT 'title' AS kind, movie_title, CAST(NULL AS BIGINT) AS movie_id, count(DISTINCT movie_id) AS distinct_values,
+       count(*) AS elements
+FROM elements GROUP BY movie_title HAVING count(DISTINCT movie_id) >= 2
+UNION ALL
+SELECT 'id' AS kind, CAST(NULL AS VARCHAR) AS movie_title, movie_id, count(DISTINCT movie_title) AS distinct_values,
+       count(*) AS elements
+FROM elements GROUP BY movie_id HAVING count(DISTINCT movie_title) >= 2
+"""
+
+
+def _null_profile_sql(table: str, columns: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / NULLIF(count(*), 0) AS null_share FROM {table}"
+        for c in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _null_profile_sql("movie_catalog", ["title", "duration_mins", "original_language", "size_mb"]),
+        _null_profile_sql(
+            "viewing_sessions", ["movie_title", "user_email", "size_mb", "start_at", "end_at", "ingested_at"]
+        ),
+        _null_profile_sql(
+            "author_feed", ["name", "life", "life.birth_date", "life.died_at", "nationalities", "delivered_at"]
+        ),
+        _null_profile_sql(
+            "book_feed", ["name", "author", "edition", "edition.pages", "edition.publisher", "delivered_at"]
+        ),
+        _null_profile_sql(
+            "review_feed",
+            ["created", "updated", "score", "score.rate", "score.label", "text", "movies", "books", "delivered_at"],
+        ),
+    ]
+)

@@ -221,3 +221,108 @@ def monthly_active_viewers_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def viewer_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return viewer_retention_cohorts(_streams(spark, source_dir))
+
+
+# SQL statements of the same results, for DuckDB over the landed tables.
+
+# Enriched sessions carrying the catalog language.
+_STREAMS_SQL = """
+WITH movies AS (SELECT lower(title) AS title, duration_mins, original_language FROM movie_catalog),
+joined AS (
+    SELECT lower(s.movie_title) AS movie_title, s.user_email, s.size_mb, s.start_at, s.end_at,
+           CAST(trunc((floor(epoch_us(s.end_at) / 1000000.0) - floor(epoch_us(s.start_at) / 1000000.0)) / 60.0)
+                AS INTEGER) AS watch_duration_mins,
+           m.duration_mins AS movie_duration_mins, m.original_language
+    FROM viewing_sessions s JOIN movies m ON lower(s.movie_title) = m.title
+)
+SELECT *, CAST(watch_duration_mins AS DOUBLE) / NULLIF(movie_duration_mins, 0) AS perc_watch_stream FROM joined
+"""
+
+MOVIE_WATCH_SUMMARY_SQL = f"""
+SELECT movie_title, count(*) AS sessions, count(DISTINCT user_email) AS viewers,
+       sum(watch_duration_mins) AS watch_minutes, avg(perc_watch_stream) AS avg_ratio,
+       count(*) FILTER (WHERE perc_watch_stream >= 0.9) AS completed, sum(size_mb) AS megabytes
+FROM ({_STREAMS_SQL}) GROUP BY movie_title
+"""
+
+DAILY_VIEWING_SQL = f"""
+SELECT CAST(start_at AT TIME ZONE 'UTC' AS DATE) AS view_date, count(*) AS sessions,
+       count(DISTINCT user_email) AS viewers, count(DISTINCT movie_title) AS movies,
+       sum(watch_duration_mins) AS watch_minutes, sum(size_mb) AS megabytes
+FROM ({_STREAMS_SQL}) GROUP BY 1
+"""
+
+TOP_MOVIES_PER_LANGUAGE_SQL = f"""
+WITH counts AS (
+    SELECT original_language, movie_title, count(*) AS sessions FROM ({_STREAMS_SQL}) GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY original_language ORDER BY sessions DESC, movie_title ASC) AS movie_rank
+    FROM counts
+)
+SELECT original_language, CAST(movie_rank AS INTEGER) AS movie_rank, movie_title, sessions
+FROM ranked WHERE movie_rank <= 10
+"""
+
+USER_WATCH_PROFILE_SQL = f"""
+SELECT user_email, count(*) AS sessions, count(DISTINCT movie_title) AS movies,
+       sum(watch_duration_mins) AS watch_minutes, min(start_at) AS first_start, max(start_at) AS last_start,
+       avg(perc_watch_stream) AS avg_ratio
+FROM ({_STREAMS_SQL}) WHERE user_email IS NOT NULL GROUP BY user_email
+"""
+
+WATCH_COMPLETION_BANDS_SQL = f"""
+WITH banded AS (
+    SELECT movie_title,
+           CASE WHEN perc_watch_stream IS NULL THEN 'unknown'
+                WHEN perc_watch_stream < 0 THEN 'negative'
+                WHEN perc_watch_stream < 0.25 THEN 'under_25'
+                WHEN perc_watch_stream < 0.5 THEN 'under_50'
+                WHEN perc_watch_stream < 0.9 THEN 'under_90'
+                WHEN perc_watch_stream < 1.1 THEN 'full'
+                ELSE 'repeat' END AS band
+    FROM ({_STREAMS_SQL})
+), counts AS (SELECT movie_title, band, count(*) AS sessions FROM banded GROUP BY 1, 2)
+SELECT movie_title, band, sessions,
+       CAST(sessions AS DOUBLE) / sum(sessions) OVER (PARTITION BY movie_title) AS share
+FROM counts
+"""
+
+LANGUAGE_WATCH_SHARE_SQL = f"""
+WITH per_language AS (
+    SELECT original_language, count(*) AS sessions, sum(watch_duration_mins) AS watch_minutes
+    FROM ({_STREAMS_SQL}) GROUP BY 1
+)
+SELECT original_language, sessions, watch_minutes,
+       CAST(sessions AS DOUBLE) / sum(sessions) OVER () AS session_share,
+       CAST(watch_minutes AS DOUBLE) / NULLIF(sum(watch_minutes) OVER (), 0) AS minute_share
+FROM per_language
+"""
+
+VIEWING_HEATMAP_SQL = """
+SELECT CAST(isodow(start_at AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(start_at AT TIME ZONE 'UTC') AS INTEGER) AS start_hour,
+       count(*) AS sessions, count(*) FILTER (WHERE end_at IS NULL) AS open_sessions,
+       count(DISTINCT user_email) AS viewers
+FROM viewing_sessions GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVE_VIEWERS_SQL = f"""
+SELECT CAST(date_trunc('month', start_at AT TIME ZONE 'UTC') AS DATE) AS month_start,
+       count(DISTINCT user_email) AS active_viewers, count(*) AS sessions, sum(watch_duration_mins) AS watch_minutes
+FROM ({_STREAMS_SQL}) GROUP BY 1
+"""
+
+VIEWER_RETENTION_COHORTS_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT user_email, CAST(date_trunc('month', start_at AT TIME ZONE 'UTC') AS DATE) AS month
+    FROM ({_STREAMS_SQL}) WHERE user_email IS NOT NULL
+), cohorts AS (
+    SELECT user_email, min(month) AS cohort_month FROM active GROUP BY user_email
+), counts AS (
+    SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS month_offset,
+           count(DISTINCT a.user_email) AS viewers
+    FROM active a JOIN cohorts c USING (user_email) GROUP BY 1, 2
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT counts.cohort_month, month_offset, viewers, cohort_size, CAST(viewers AS DOUBLE) / cohort_size AS retention
+FROM counts JOIN sizes USING (cohort_month)
+"""

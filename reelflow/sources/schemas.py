@@ -3,35 +3,76 @@
 Landed inputs are read with these schemas rather than inferred ones, which
 saves an inference pass over the files and keeps types stable when a file
 happens to hold only NULLs in some column.  Stored-table column order is part
-of the contract of each table.
+of the contract of each table.  Schemas are built from type objects, so they
+exist before any Spark session does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+STRING = StringType()
+INT = IntegerType()
+BIGINT = LongType()
+DOUBLE = DoubleType()
+TIMESTAMP = TimestampType()
+BOOLEAN = BooleanType()
+
+
+def struct(*fields: tuple[str, DataType]) -> StructType:
+    """A struct of nullable fields, in the order given."""
+    return StructType([StructField(name, data_type, True) for name, data_type in fields])
+
+
+def extend(schema: StructType, *fields: tuple[str, DataType]) -> StructType:
+    """``schema`` with further nullable fields appended."""
+    return StructType(list(schema.fields) + list(struct(*fields).fields))
+
 
 # Landed inputs, as they arrive.
-MOVIE_CATALOG = StructType.fromDDL(
-    "title STRING, duration_mins INT, original_language STRING, size_mb INT"
-)
-VIEWING_SESSIONS = StructType.fromDDL(
-    "movie_title STRING, user_email STRING, size_mb DOUBLE, start_at TIMESTAMP, "
-    "end_at TIMESTAMP, ingested_at TIMESTAMP"
+MOVIE_CATALOG = struct(("title", STRING), ("duration_mins", INT), ("original_language", STRING), ("size_mb", INT))
+VIEWING_SESSIONS = struct(
+    ("movie_title", STRING),
+    ("user_email", STRING),
+    ("size_mb", DOUBLE),
+    ("start_at", TIMESTAMP),
+    ("end_at", TIMESTAMP),
+    ("ingested_at", TIMESTAMP),
 )
-AUTHOR_FEED = StructType.fromDDL(
-    "name STRING, life STRUCT<birth_date: STRING, died_at: STRING>, "
-    "nationalities ARRAY<STRUCT<id: STRING, label: STRING, slug: STRING>>, "
-    "delivered_at TIMESTAMP"
+NATIONALITY = struct(("id", STRING), ("label", STRING), ("slug", STRING))
+AUTHOR_FEED = struct(
+    ("name", STRING),
+    ("life", struct(("birth_date", STRING), ("died_at", STRING))),
+    ("nationalities", ArrayType(NATIONALITY, True)),
+    ("delivered_at", TIMESTAMP),
 )
-BOOK_FEED = StructType.fromDDL(
-    "name STRING, author STRING, edition STRUCT<pages: STRING, publisher: STRING>, "
-    "delivered_at TIMESTAMP"
+BOOK_FEED = struct(
+    ("name", STRING),
+    ("author", STRING),
+    ("edition", struct(("pages", STRING), ("publisher", STRING))),
+    ("delivered_at", TIMESTAMP),
 )
-REVIEW_FEED = StructType.fromDDL(
-    "created STRING, updated STRING, score STRUCT<rate: STRING, label: STRING>, "
-    "text STRING, movies ARRAY<STRUCT<id: BIGINT, title: STRING>>, "
-    "books ARRAY<STRUCT<id: STRING, metadata: STRUCT<pages: STRING, title: STRING>>>, "
-    "delivered_at TIMESTAMP"
+REVIEWED_MOVIE = struct(("id", BIGINT), ("title", STRING))
+REVIEWED_BOOK = struct(("id", STRING), ("metadata", struct(("pages", STRING), ("title", STRING))))
+REVIEW_FEED = struct(
+    ("created", STRING),
+    ("updated", STRING),
+    ("score", struct(("rate", STRING), ("label", STRING))),
+    ("text", STRING),
+    ("movies", ArrayType(REVIEWED_MOVIE, True)),
+    ("books", ArrayType(REVIEWED_BOOK, True)),
+    ("delivered_at", TIMESTAMP),
 )
 
 LANDED = {
@@ -42,23 +83,41 @@ LANDED = {
     "review_feed": REVIEW_FEED,
 }
 
-# Stored tables, in declared column order.
-MOVIES = StructType.fromDDL(
-    "title STRING, duration_mins INT, original_language STRING, size_mb INT"
-)
-STREAMS = StructType.fromDDL(
-    "movie_title STRING, user_email STRING, size_mb DOUBLE, start_at TIMESTAMP, "
-    "end_at TIMESTAMP, watch_duration_mins INT, movie_duration_mins INT, "
-    "perc_watch_stream DOUBLE"
+# Flattened review records: struct leaves of the feed, arrays whole.
+FLAT_REVIEWS = struct(
+    ("created", STRING),
+    ("updated", STRING),
+    ("rate", STRING),
+    ("label", STRING),
+    ("text", STRING),
+    ("movies", ArrayType(REVIEWED_MOVIE, True)),
+    ("books", ArrayType(REVIEWED_BOOK, True)),
+    ("delivered_at", TIMESTAMP),
 )
-BOOKS = StructType.fromDDL("author STRING, name STRING, pages BIGINT, publisher STRING")
-REVIEWS = StructType.fromDDL(
-    "text STRING, movie_title STRING, book_name STRING, created_at TIMESTAMP, "
-    "updated_at TIMESTAMP, label STRING, rate INT"
+
+# Stored tables, in declared column order.
+MOVIES = struct(("title", STRING), ("duration_mins", INT), ("original_language", STRING), ("size_mb", INT))
+STREAMS = struct(
+    ("movie_title", STRING),
+    ("user_email", STRING),
+    ("size_mb", DOUBLE),
+    ("start_at", TIMESTAMP),
+    ("end_at", TIMESTAMP),
+    ("watch_duration_mins", INT),
+    ("movie_duration_mins", INT),
+    ("perc_watch_stream", DOUBLE),
 )
-AUTHORS = StructType.fromDDL(
-    "name STRING, birth_date TIMESTAMP, died_at TIMESTAMP, nationalities STRING"
+BOOKS = struct(("author", STRING), ("name", STRING), ("pages", BIGINT), ("publisher", STRING))
+REVIEWS = struct(
+    ("text", STRING),
+    ("movie_title", STRING),
+    ("book_name", STRING),
+    ("created_at", TIMESTAMP),
+    ("updated_at", TIMESTAMP),
+    ("label", STRING),
+    ("rate", INT),
 )
+AUTHORS = struct(("name", STRING), ("birth_date", TIMESTAMP), ("died_at", TIMESTAMP), ("nationalities", STRING))
 
 STORED = {
     "movies": MOVIES,
@@ -83,3 +142,24 @@ MERGE_KEYS = {
     "reviews": ["movie_title", "created_at"],
     "authors": ["name"],
 }
+
+# Reports and logs.
+QUALITY_REPORT = struct(
+    ("table_name", STRING), ("check_name", STRING), ("column_name", STRING), ("violations", BIGINT), ("passed", BOOLEAN)
+)
+KEY_SAMPLE = struct(("table_name", STRING), ("column_name", STRING), ("sample_position", INT), ("key_value", STRING))
+LOAD_LOG = struct(
+    ("table_name", STRING), ("delivered_at", TIMESTAMP), ("status", STRING), ("source_rows", BIGINT), ("rows_after", BIGINT)
+)
+COMMIT_LOG = struct(
+    ("table_name", STRING),
+    ("version", BIGINT),
+    ("location", STRING),
+    ("committed_at", TIMESTAMP),
+    ("last_delivery", TIMESTAMP),
+    ("run_id", STRING),
+    ("note", STRING),
+)
+QUARANTINED_SESSIONS = extend(VIEWING_SESSIONS, ("reason", STRING))
+HOURLY_VIEWING = struct(("window_start", TIMESTAMP), ("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", BIGINT))
+HOURLY_VIEWING_STATE = struct(("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", ArrayType(STRING, True)))

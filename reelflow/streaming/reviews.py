@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reelflow.operators.tables import empty_frame
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.plans.loads import LOAD_LOG, media_store
 from reelflow.plans.vendor import conform_reviews, flatten_feed, normalize_reviews
@@ -19,13 +19,7 @@ from reelflow.sources import schemas, stream_landed
 from reelflow.streaming.sessions import read_sink, start_parquet_sink
 from reelflow.workspace import new_run_dir
 
-# Flattened review records: struct leaves of the feed, arrays whole.
-FLAT_REVIEWS = StructType.fromDDL(
-    "created STRING, updated STRING, rate STRING, label STRING, text STRING, "
-    "movies ARRAY<STRUCT<id: BIGINT, title: STRING>>, "
-    "books ARRAY<STRUCT<id: STRING, metadata: STRUCT<pages: STRING, title: STRING>>>, "
-    "delivered_at TIMESTAMP"
-)
+FLAT_REVIEWS = schemas.FLAT_REVIEWS
 
 
 def land_flat_reviews(
@@ -45,13 +39,13 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     a failure is recognised and not applied twice.
     """
     marker = f"{query_id}:{batch_id}"
-    done = store.commits().where(F.col("run_id") == marker).limit(1).count()
-    if done:
+    store.refresh()
+    if store.committed_run(marker):
         return
-    target = store.read("reviews") if store.exists("reviews") else store.spark.createDataFrame([], schemas.REVIEWS)
+    target = store.read("reviews") if store.exists("reviews") else empty_frame(store.spark, schemas.REVIEWS)
     result, outcome = replay_upserts(target, batch, schemas.MERGE_KEYS["reviews"])
     log_rows = outcome.rows("reviews")
-    previous = store.read("load_log") if store.exists("load_log") else store.spark.createDataFrame([], LOAD_LOG)
+    previous = store.read("load_log") if store.exists("load_log") else empty_frame(store.spark, LOAD_LOG)
     log = previous.unionByName(store.spark.createDataFrame(log_rows, LOAD_LOG))
     last = outcome.deliveries[-1] if outcome.deliveries else None
     store.commit({"reviews": result, "load_log": log}, last_delivery=last, run_id=marker, note="stream upsert")
@@ -88,4 +82,4 @@ def stream_review_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-review-upsert")
     store = media_store(spark, f"{run}/tables")
     start_review_upsert(spark, source_dir, store, f"{run}/checkpoint").awaitTermination()
-    return store.read("reviews") if store.exists("reviews") else spark.createDataFrame([], schemas.REVIEWS)
+    return store.read("reviews") if store.exists("reviews") else empty_frame(spark, schemas.REVIEWS)

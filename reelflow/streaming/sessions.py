@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from reelflow.operators.tables import empty_frame
 from reelflow.functions import utc_hour_start, whole_minutes_between
 from reelflow.operators import enrich_with_runtime
 from reelflow.plans.catalog import SESSION_TUPLE, normalize_movies
@@ -25,8 +26,8 @@ from reelflow.workspace import new_run_dir, path_exists
 
 STREAMS = schemas.STREAMS
 FIRST_LANDINGS = schemas.VIEWING_SESSIONS
-HOURLY = StructType.fromDDL("window_start TIMESTAMP, sessions BIGINT, watch_minutes BIGINT, viewers BIGINT")
-HOURLY_STATE = StructType.fromDDL("sessions BIGINT, watch_minutes BIGINT, viewers ARRAY<STRING>")
+HOURLY = schemas.HOURLY_VIEWING
+HOURLY_STATE = schemas.HOURLY_VIEWING_STATE
 LATE_AFTER = dt.timedelta(hours=24)
 WINDOW = dt.timedelta(hours=1)
 
@@ -40,7 +41,7 @@ def start_parquet_sink(frame: DataFrame, sink: str, checkpoint: str, available_n
 def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Committed rows of a Parquet sink (empty when nothing was committed)."""
     if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(sink)
 
 
@@ -187,7 +188,7 @@ def enriched_with_landing(sessions: DataFrame, movies: DataFrame) -> DataFrame:
 def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still open in the query's state: totals so far, not final."""
     if not path_exists(spark, f"{checkpoint}/state"):
-        return spark.createDataFrame([], HOURLY)
+        return empty_frame(spark, HOURLY)
     state = spark.read.format("statestore").load(checkpoint)
     return state.select(
         F.col("key.window_start").alias("window_start"),
