@@ -231,3 +231,26 @@ def stream_hourly_viewing_job(spark: SparkSession, source_dir: str) -> DataFrame
     )
     query.awaitTermination()
     return read_sink(spark, f"{run}/hourly", HOURLY).unionByName(open_hourly_windows(spark, f"{run}/checkpoint"))
+
+
+# SQL statements of the final results, for DuckDB over the landed tables.
+
+FIRST_LANDINGS_SQL = """
+SELECT movie_title, user_email, size_mb, start_at, end_at, min(ingested_at) AS ingested_at
+FROM viewing_sessions GROUP BY movie_title, user_email, size_mb, start_at, end_at
+"""
+
+HOURLY_VIEWING_SQL = """
+WITH movies AS (SELECT lower(title) AS title, duration_mins FROM movie_catalog),
+enriched AS (
+    SELECT s.user_email, s.ingested_at,
+           timezone('UTC', date_trunc('hour', s.start_at AT TIME ZONE 'UTC')) AS window_start,
+           CAST(trunc((floor(epoch_us(s.end_at) / 1000000.0) - floor(epoch_us(s.start_at) / 1000000.0)) / 60.0)
+                AS INTEGER) AS watch_duration_mins
+    FROM viewing_sessions s JOIN movies m ON lower(s.movie_title) = m.title
+)
+SELECT window_start, count(*) AS sessions, sum(watch_duration_mins) AS watch_minutes,
+       count(DISTINCT user_email) AS viewers
+FROM enriched WHERE ingested_at < window_start + INTERVAL 25 HOURS
+GROUP BY window_start
+"""
