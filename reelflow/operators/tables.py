@@ -29,6 +29,20 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def rows_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small DataFrame of literal rows (metadata such as commit or log
+    rows), planned inside the JVM without a Python data source."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    )
+
+
 class SchemaMismatch(ValueError):
     """A DataFrame lacks columns, or has extra ones, for its target table."""
 
@@ -117,10 +131,9 @@ class TableStore:
         return self.spark.read.schema(self.schemas[name]).parquet(latest["location"])
 
     def create(self, names=None) -> None:
-        """Create (or replace) tables as empty, typed tables."""
-        for name in names or list(self.schemas):
-            empty = empty_frame(self.spark, self.schemas[name])
-            self.commit({name: empty}, note="create")
+        """Create (or replace) tables as empty, typed tables, in one commit."""
+        names = names or list(self.schemas)
+        self.commit({name: empty_frame(self.spark, self.schemas[name]) for name in names}, note="create")
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh version directory, conformed to the table.
@@ -153,7 +166,7 @@ class TableStore:
             (name, versions[name], location, now, last_delivery, run_id, note)
             for name, location in staged.items()
         ]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        rows_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commit_path
         )
         self._log = None

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators.tables import empty_frame
+from reelflow.operators.tables import empty_frame, rows_frame
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.operators.merge import ReplayOutcome
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
@@ -114,7 +114,7 @@ def load_vendor_feeds(
     if not deliveries:
         return _current(store, "load_log")
     log_rows = [row for name in VENDOR_ORDER for row in outcomes[name].rows(name)]
-    log = _current(store, "load_log").unionByName(store.spark.createDataFrame(log_rows, LOAD_LOG))
+    log = _current(store, "load_log").unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
     store.commit({**results, "load_log": log}, last_delivery=deliveries[-1], run_id=uuid.uuid4().hex, note="vendor load")
     return store.read("load_log")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators.tables import empty_frame
+from reelflow.operators.tables import empty_frame, rows_frame
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.plans.loads import LOAD_LOG, media_store
 from reelflow.plans.vendor import conform_reviews, flatten_feed, normalize_reviews
@@ -46,7 +46,7 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     result, outcome = replay_upserts(target, batch, schemas.MERGE_KEYS["reviews"])
     log_rows = outcome.rows("reviews")
     previous = store.read("load_log") if store.exists("load_log") else empty_frame(store.spark, LOAD_LOG)
-    log = previous.unionByName(store.spark.createDataFrame(log_rows, LOAD_LOG))
+    log = previous.unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
     last = outcome.deliveries[-1] if outcome.deliveries else None
     store.commit({"reviews": result, "load_log": log}, last_delivery=last, run_id=marker, note="stream upsert")
 
