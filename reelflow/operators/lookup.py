@@ -33,12 +33,12 @@ def enrich_with_runtime(
     size allows, so the session side is never shuffled for the join, and
     otherwise shuffles with adaptive skew splitting for hot titles.
     """
-    runtimes = movies.select(
+    runtimes = movies.where(F.col("title").isNotNull()).select(
         F.col("title").alias("movie_title"),
         F.col("duration_mins").alias("movie_duration_mins"),
         *catalog_columns,
     )
-    prepared = sessions.select(
+    prepared = sessions.where(F.col("movie_title").isNotNull()).select(
         F.lower("movie_title").alias("movie_title"),
         "user_email",
         "size_mb",

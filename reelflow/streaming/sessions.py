@@ -97,12 +97,17 @@ def dedupe_session_stream(sessions: DataFrame) -> DataFrame:
     """
 
     def first_landing(key, batches, state: GroupState):
-        rows = [batch for batch in batches if len(batch)]
-        if state.exists or not rows:
+        if state.exists:
             return
-        frame = pd.concat(rows, ignore_index=True) if len(rows) > 1 else rows[0]
-        state.update((True,))
-        yield frame.loc[[frame["ingested_at"].idxmin()]]
+        earliest = None
+        for batch in batches:
+            if len(batch) > 1:
+                batch = batch.iloc[[int(batch["ingested_at"].values.argmin())]]
+            if len(batch) and (earliest is None or batch["ingested_at"].iat[0] < earliest["ingested_at"].iat[0]):
+                earliest = batch
+        if earliest is not None:
+            state.update((True,))
+            yield earliest
 
     return sessions.groupBy(*SESSION_TUPLE).applyInPandasWithState(
         first_landing,
