@@ -20,7 +20,7 @@ from reelflow.operators import TableStore, replay_upserts
 from reelflow.operators.merge import ReplayOutcome
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
 from reelflow.plans.vendor import conformed_authors, conformed_books, conformed_reviews
-from reelflow.sources import read_landed, schemas
+from reelflow.sources import read_csv, read_json, read_landed, schemas
 from reelflow.workspace import new_run_dir
 
 LOAD_LOG = schemas.LOAD_LOG
@@ -223,3 +223,30 @@ def quarantine_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_sessions(
         store, read_landed(spark, source_dir, "viewing_sessions"), read_landed(spark, source_dir, "movie_catalog")
     )
+
+
+def refresh_from_csv(store: TableStore, catalog_csv: str, sessions_csv: str) -> DataFrame:
+    """Full refresh from CSV exports with a header line (files, folders or
+    globs), read with the declared schemas: quoted commas, non-ASCII titles,
+    empty fields as NULL and timestamps with offsets are read as such."""
+    spark = store.spark
+    return refresh_movies_and_streams(
+        store,
+        read_csv(spark, catalog_csv, schemas.MOVIE_CATALOG),
+        read_csv(spark, sessions_csv, schemas.VIEWING_SESSIONS),
+    )
+
+
+def load_vendor_feeds_from_json(
+    store: TableStore, books_json: str, reviews_json: str, authors_json: str, multi_line: bool = False
+) -> DataFrame:
+    """Vendor load from JSON documents read with the declared feed schemas:
+    one record per line (``multi_line=False``, split across tasks) or one
+    array of records per file."""
+    spark = store.spark
+    return load_vendor_feeds(
+        store,
+        read_json(spark, books_json, schemas.BOOK_FEED, multi_line),
+        read_json(spark, reviews_json, schemas.REVIEW_FEED, multi_line),
+        read_json(spark, authors_json, schemas.AUTHOR_FEED, multi_line),
+    )
