@@ -13,9 +13,9 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelflow.operators.tables import empty_frame
 from reelflow.functions import utc_hour_start, whole_minutes_between
@@ -86,35 +86,58 @@ def refresh_streams_incrementally(
 # De-duplication.
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keyed state that grows with every distinct key ever seen belongs in
+    RocksDB (on local disk, checkpointed to the shared folder), not in the
+    executor heap.  Set for the session when another provider is in use;
+    it applies to queries started afterwards."""
+    if "RocksDB" not in (spark.conf.get(STATE_PROVIDER_KEY, "") or ""):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
+def _first_landing_processor():
+    class FirstLanding(StatefulProcessor):
+        """Emits the earliest landed copy of a session tuple, once."""
+
+        def init(self, handle):
+            self.seen = handle.getValueState("seen", StructType([StructField("seen", BooleanType(), True)]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            if self.seen.exists():
+                return
+            earliest = None
+            for row in rows:
+                if earliest is None or row["ingested_at"] < earliest["ingested_at"]:
+                    earliest = row
+            if earliest is not None:
+                self.seen.update((True,))
+                yield earliest
+
+        def close(self):
+            pass
+
+    return FirstLanding()
+
+
 def dedupe_session_stream(sessions: DataFrame) -> DataFrame:
     """Emit each distinct session tuple (NULL equal to NULL) once, with the
     earliest landing of its copies; later copies are dropped.
 
-    The stateful operator keeps one flag per tuple ever seen; copies landing
-    in the same micro-batch are reduced to the earliest one.  Exact
-    de-duplication has to remember every tuple, so a RocksDB state store is
-    the right provider at scale.
+    The stateful processor keeps one flag per tuple ever seen, in the RocksDB
+    state store (see ``use_rocksdb_state_store``); copies landing in the same
+    micro-batch are reduced to the earliest one, so the result does not
+    depend on micro-batch boundaries.
     """
-
-    def first_landing(key, batches, state: GroupState):
-        if state.exists:
-            return
-        earliest = None
-        for batch in batches:
-            if len(batch) > 1:
-                batch = batch.iloc[[int(batch["ingested_at"].values.argmin())]]
-            if len(batch) and (earliest is None or batch["ingested_at"].iat[0] < earliest["ingested_at"].iat[0]):
-                earliest = batch
-        if earliest is not None:
-            state.update((True,))
-            yield earliest
-
-    return sessions.groupBy(*SESSION_TUPLE).applyInPandasWithState(
-        first_landing,
+    use_rocksdb_state_store(sessions.sparkSession)
+    return sessions.groupBy(*SESSION_TUPLE).transformWithState(
+        _first_landing_processor(),
         outputStructType=FIRST_LANDINGS,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        outputMode="Append",
+        timeMode="None",
     )
 
 
