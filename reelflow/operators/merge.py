@@ -38,6 +38,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.operators.tables import materialize
+
 _SEQ = "_delivery"
 _FIRST = "_first_delivery"
 _LAST = "_last_delivery"
@@ -80,15 +82,6 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the source once to the shared checkpoint folder, when one is
-    set: the replay reads it several times, and this also cuts its lineage
-    (parsing, explodes) so a lost executor does not recompute it."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def resolve_outcomes(
     deliveries: Sequence,
     repeated_in_table: set,
@@ -134,7 +127,7 @@ def replay_upserts(
     columns = target.columns
     keys = list(keys)
     skipped = set(skipped)
-    src = _materialize(source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ)))
+    src = materialize(source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ)))
 
     active = src.where(~F.col(_SEQ).isin(list(skipped))) if skipped else src
     keyed = active.where(~_any_null(keys))

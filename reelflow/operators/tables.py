@@ -43,6 +43,15 @@ def rows_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> Da
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder, when one
+    is set, and continue from the written copy: for inputs read several
+    times, and to cut long lineage so a lost executor does not recompute it."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 class SchemaMismatch(ValueError):
     """A DataFrame lacks columns, or has extra ones, for its target table."""
 

@@ -16,10 +16,11 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.operators.tables import materialize
 from reelflow.plans.vendor import conformed_reviews, latest_review_versions
 from reelflow.sources import read_landed
 
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def review_tokens(text: Column, label: Column) -> Column:
@@ -44,7 +45,7 @@ def fit_rate_model(training: DataFrame) -> PipelineModel:
                 featuresCol="features",
                 labelCol="target",
                 family="multinomial",
-                maxIter=60,
+                maxIter=30,
                 regParam=0.002,
                 elasticNetParam=0.0,
             ),
@@ -56,14 +57,14 @@ def fit_rate_model(training: DataFrame) -> PipelineModel:
 def impute_review_rate(latest: DataFrame) -> DataFrame:
     """One row per current review row: key, stored rate, held_out and an
     integer predicted rate 1-5 (never NULL)."""
-    rows = latest.select(
+    rows = materialize(latest.select(
         "movie_title",
         "book_name",
         "created_at",
         "rate",
         held_out(F.col("created_at")).alias("held_out"),
         review_tokens(F.col("text"), F.col("label")).alias("tokens"),
-    )
+    ))
     training = rows.where(~F.col("held_out") & F.col("rate").between(1, 5))
     model = fit_rate_model(training)
     predicted = model.transform(rows)
