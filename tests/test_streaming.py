@@ -39,22 +39,27 @@ def land_in_parts(spark, source_dir, name, target_dir, parts=PARTS, order="inges
     )
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def source(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def landed_parts(spark, small_dir):
+def landed_parts(spark, source):
     target = new_run_dir(spark, "test-landing")
-    land_in_parts(spark, small_dir, "viewing_sessions", target)
-    land_in_parts(spark, small_dir, "review_feed", target, order="delivered_at")
+    land_in_parts(spark, source, "viewing_sessions", target)
+    land_in_parts(spark, source, "review_feed", target, order="delivered_at")
     return target
 
 
-def test_enrichment_stream_in_parts_with_restart(spark, landed_parts, small_dir):
+def test_enrichment_stream_in_parts_with_restart(spark, landed_parts, source):
     run = new_run_dir(spark, "test-stream-enrich")
     for max_files in (2, 1):
         session_streams.start_enrich_sessions(
             spark, landed_parts, f"{run}/streams", f"{run}/checkpoint", available_now=True, max_files_per_trigger=max_files
         ).awaitTermination()
     result = session_streams.read_sink(spark, f"{run}/streams", schemas.STREAMS)
-    expected = catalog.enrich_sessions_job(spark, small_dir)
+    expected = catalog.enrich_sessions_job(spark, source)
     assert multiset(map(tuple, result.collect())) == multiset(map(tuple, expected.collect()))
 
 
@@ -76,7 +81,7 @@ def test_incremental_refresh_appends_only_new_rows(spark, small_dir):
     assert multiset(map(tuple, final.collect())) == multiset(map(tuple, expected.collect()))
 
 
-def test_dedupe_stream_matches_first_landings(spark, landed_parts, small_dir):
+def test_dedupe_stream_matches_first_landings(spark, landed_parts, source):
     run = new_run_dir(spark, "test-stream-dedupe")
     for max_files in (2, 1):
         sessions = stream_landed(spark, landed_parts, "viewing_sessions", max_files)
@@ -84,10 +89,10 @@ def test_dedupe_stream_matches_first_landings(spark, landed_parts, small_dir):
             session_streams.dedupe_session_stream(sessions), f"{run}/out", f"{run}/checkpoint", True
         ).awaitTermination()
     result = session_streams.read_sink(spark, f"{run}/out", schemas.VIEWING_SESSIONS)
-    assert_same_rows(result, small_dir, session_streams.FIRST_LANDINGS_SQL)
+    assert_same_rows(result, source, session_streams.FIRST_LANDINGS_SQL)
 
 
-def test_hourly_stream_matches_batch_rule(spark, landed_parts, small_dir):
+def test_hourly_stream_matches_batch_rule(spark, landed_parts, source):
     run = new_run_dir(spark, "test-stream-hourly")
     movies = catalog.normalize_movies(read_landed(spark, landed_parts, "movie_catalog"))
     for max_files in (2, 1):
@@ -96,11 +101,11 @@ def test_hourly_stream_matches_batch_rule(spark, landed_parts, small_dir):
         session_streams.start_parquet_sink(stream, f"{run}/hourly", f"{run}/checkpoint", True).awaitTermination()
     closed = session_streams.read_sink(spark, f"{run}/hourly", schemas.HOURLY_VIEWING)
     result = closed.unionByName(session_streams.open_hourly_windows(spark, f"{run}/checkpoint"))
-    assert_same_rows(result, small_dir, session_streams.HOURLY_VIEWING_SQL)
+    assert_same_rows(result, source, session_streams.HOURLY_VIEWING_SQL)
     assert closed.count() > 0
 
 
-def test_review_landing_and_upsert_streams(spark, landed_parts, small_dir):
+def test_review_landing_and_upsert_streams(spark, landed_parts, source):
     from reelflow.plans import loads
 
     run = new_run_dir(spark, "test-stream-reviews")
@@ -109,12 +114,12 @@ def test_review_landing_and_upsert_streams(spark, landed_parts, small_dir):
             spark, landed_parts, f"{run}/landing", f"{run}/checkpoint", True, max_files
         ).awaitTermination()
     landed = session_streams.read_sink(spark, f"{run}/landing", review_streams.FLAT_REVIEWS)
-    assert_same_rows(landed, small_dir, vendor.FLAT_REVIEW_FEED_SQL)
+    assert_same_rows(landed, source, vendor.FLAT_REVIEW_FEED_SQL)
 
     store = loads.media_store(spark, f"{run}/tables")
     for max_files in (1, 3):
         review_streams.start_review_upsert(
             spark, landed_parts, store, f"{run}/upsert-checkpoint", True, max_files
         ).awaitTermination()
-    expected = loads.replay_review_deliveries_job(spark, small_dir)
+    expected = loads.replay_review_deliveries_job(spark, source)
     assert Counter(map(tuple, store.read("reviews").collect())) == Counter(map(tuple, expected.collect()))
