@@ -158,3 +158,77 @@ def catalog_expansion_candidates_job(spark: SparkSession, source_dir: str) -> Da
 def orphan_key_samples_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = build_media_tables(spark, source_dir)
     return orphan_key_samples(store.read("movies"), store.read("books"), store.read("reviews"), store.read("authors"))
+
+
+# SQL statements of the same results, for DuckDB over the stored tables
+# (movies, streams, books, reviews, authors) registered as views.
+
+
+def _not_null_sql(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'not_null' AS check_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS violations FROM {table}"
+    )
+
+
+def _foreign_key_sql(table: str, column: str, parent: str, parent_column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'foreign_key' AS check_name, '{column}' AS column_name, count(*) AS violations "
+        f"FROM {table} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})"
+    )
+
+
+AUDIT_MEDIA_TABLES_SQL = "SELECT *, violations = 0 AS passed FROM (" + " UNION ALL ".join(
+    [_not_null_sql("books", c) for c in BOOK_COLUMNS]
+    + [_foreign_key_sql("books", "author", "authors", "name")]
+    + [_not_null_sql("authors", c) for c in AUTHOR_COLUMNS]
+    + [_not_null_sql("reviews", c) for c in REVIEW_COLUMNS]
+    + [
+        _foreign_key_sql("reviews", "book_name", "books", "name"),
+        _foreign_key_sql("reviews", "movie_title", "movies", "title"),
+    ]
+) + ")"
+
+TABLES_NOT_EMPTY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM {name}" for name in STORED_TABLES
+)
+
+ORPHAN_BOOK_AUTHORS_SQL = """
+SELECT author, count(*) AS book_rows FROM books b
+WHERE NOT EXISTS (SELECT 1 FROM authors a WHERE a.name = b.author) GROUP BY author
+"""
+
+ORPHAN_REVIEW_BOOKS_SQL = """
+SELECT book_name, count(*) AS review_rows FROM reviews r
+WHERE NOT EXISTS (SELECT 1 FROM books b WHERE b.name = r.book_name) GROUP BY book_name
+"""
+
+CATALOG_EXPANSION_CANDIDATES_SQL = """
+WITH orphans AS (
+    SELECT movie_title, count(*) AS review_rows, count(DISTINCT text) AS distinct_texts FROM reviews r
+    WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.title = r.movie_title) GROUP BY movie_title
+)
+SELECT movie_title, review_rows, distinct_texts,
+       CAST(row_number() OVER (ORDER BY review_rows DESC, movie_title ASC NULLS LAST) AS INTEGER) AS candidate_rank
+FROM orphans
+"""
+
+
+def _sample_sql(table: str, column: str, parent: str, parent_column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(sample_position AS INTEGER) AS sample_position,
+       CAST(value AS VARCHAR) AS key_value
+FROM (
+    SELECT value, row_number() OVER (ORDER BY value ASC NULLS FIRST) AS sample_position
+    FROM (SELECT DISTINCT {column} AS value FROM {table} c
+          WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column}))
+) WHERE sample_position <= 20"""
+
+
+ORPHAN_KEY_SAMPLES_SQL = " UNION ALL ".join(
+    [
+        _sample_sql("books", "author", "authors", "name"),
+        _sample_sql("reviews", "book_name", "books", "name"),
+        _sample_sql("reviews", "movie_title", "movies", "title"),
+    ]
+)
