@@ -20,6 +20,7 @@ def enrich_with_runtime(
     sessions: DataFrame,
     movies: DataFrame,
     catalog_columns: Sequence[str] = (),
+    session_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Join sessions to catalog runtimes and derive minutes watched and ratio.
 
@@ -27,7 +28,8 @@ def enrich_with_runtime(
     title is lower-cased and must equal a catalog title exactly; unmatched
     and NULL titles drop out, and catalog titles that are equal multiply the
     session.  The session's own ``size_mb`` is kept.  ``catalog_columns``
-    carries further catalog columns along (e.g. ``original_language``).
+    and ``session_columns`` carry further columns along (e.g.
+    ``original_language``, ``ingested_at``).
 
     An inner equi-join on one key: Spark broadcasts the catalog side when its
     size allows, so the session side is never shuffled for the join, and
@@ -45,6 +47,7 @@ def enrich_with_runtime(
         "start_at",
         "end_at",
         whole_minutes_between(F.col("start_at"), F.col("end_at")).alias("watch_duration_mins"),
+        *session_columns,
     )
     joined = prepared.join(runtimes, "movie_title", "inner")
     return joined.select(
@@ -57,4 +60,5 @@ def enrich_with_runtime(
         "movie_duration_mins",
         watch_ratio(F.col("watch_duration_mins"), F.col("movie_duration_mins")).alias("perc_watch_stream"),
         *catalog_columns,
+        *session_columns,
     )

@@ -113,8 +113,8 @@ def unmatched_session_titles(sessions: DataFrame, catalog: DataFrame) -> DataFra
 def landing_latency_profile(sessions: DataFrame) -> DataFrame:
     """Per UTC landing day: rows landed, rows landing over 24 hours after the
     session's later endpoint, and the largest lag in hours."""
-    reference = F.greatest(F.col("start_at"), F.col("end_at"))
-    lag_micros = F.unix_micros("ingested_at") - F.unix_micros(reference)
+    later_end = F.greatest(F.col("start_at"), F.col("end_at"))
+    lag_micros = F.unix_micros("ingested_at") - F.unix_micros(later_end)
     return (
         sessions.select(utc_date(F.col("ingested_at")).alias("landing_date"), lag_micros.alias("_lag"))
         .groupBy("landing_date")

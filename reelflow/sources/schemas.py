@@ -3,7 +3,7 @@
 Landed inputs are read with these schemas rather than inferred ones, which
 saves an inference pass over the files and keeps types stable when a file
 happens to hold only NULLs in some column.  Stored-table column order is part
-of the contract of each table.  Schemas are built from type objects, so they
+of each table's definition.  Schemas are built from type objects, so they
 exist before any Spark session does.
 """
 

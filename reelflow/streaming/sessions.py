@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from reelflow.operators.tables import empty_frame
-from reelflow.functions import utc_hour_start, whole_minutes_between
+from reelflow.functions import utc_hour_start
 from reelflow.operators import enrich_with_runtime
+from reelflow.operators.tables import empty_frame
 from reelflow.plans.catalog import SESSION_TUPLE, normalize_movies
 from reelflow.sources import read_landed, schemas, stream_landed
 from reelflow.workspace import new_run_dir, path_exists
@@ -33,6 +33,8 @@ WINDOW = dt.timedelta(hours=1)
 
 
 def start_parquet_sink(frame: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start appending ``frame`` to a Parquet sink with its checkpoint: once
+    over everything available (``available_now``), or every 10 seconds."""
     writer = frame.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.outputMode("append").start()
@@ -202,15 +204,7 @@ def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
 def enriched_with_landing(sessions: DataFrame, movies: DataFrame) -> DataFrame:
     """Enriched sessions (matched to the catalog, whole minutes watched)
     that keep their landing time."""
-    runtimes = movies.select(F.col("title").alias("movie_title"), F.col("duration_mins").alias("movie_duration_mins"))
-    prepared = sessions.select(
-        F.lower("movie_title").alias("movie_title"),
-        "user_email",
-        "start_at",
-        "ingested_at",
-        whole_minutes_between(F.col("start_at"), F.col("end_at")).alias("watch_duration_mins"),
-    )
-    return prepared.join(runtimes, "movie_title", "inner")
+    return enrich_with_runtime(sessions, movies, session_columns=["ingested_at"])
 
 
 def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
