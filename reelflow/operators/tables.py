@@ -139,10 +139,12 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.schema(self.schemas[name]).parquet(latest["location"])
 
-    def create(self, names=None) -> None:
-        """Create (or replace) tables as empty, typed tables, in one commit."""
+    def create(self, names=None, descriptions: dict[str, str] | None = None) -> None:
+        """Create (or replace) tables as empty, typed tables, in one commit;
+        each table's description is kept in its commit row."""
         names = names or list(self.schemas)
-        self.commit({name: empty_frame(self.spark, self.schemas[name]) for name in names}, note="create")
+        notes = {name: (descriptions or {}).get(name, "create") for name in names}
+        self.commit({name: empty_frame(self.spark, self.schemas[name]) for name in names}, note=notes)
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh version directory, conformed to the table.
@@ -158,7 +160,7 @@ class TableStore:
         frames: dict[str, DataFrame],
         last_delivery: dt.datetime | None = None,
         run_id: str | None = None,
-        note: str | None = None,
+        note: str | dict[str, str] | None = None,
     ) -> dict[str, str]:
         """Replace several tables together.
 
@@ -171,8 +173,9 @@ class TableStore:
             latest = self.latest(name)
             versions[name] = 1 if latest is None else latest["version"] + 1
         now = dt.datetime.now(dt.timezone.utc)
+        notes = note if isinstance(note, dict) else {name: note for name in staged}
         rows = [
-            (name, versions[name], location, now, last_delivery, run_id, note)
+            (name, versions[name], location, now, last_delivery, run_id, notes.get(name))
             for name, location in staged.items()
         ]
         rows_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(

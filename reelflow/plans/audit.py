@@ -116,7 +116,7 @@ def orphan_key_samples(
 
 
 def audit_media_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = build_media_tables(spark, source_dir)
+    store = build_media_tables(spark, source_dir, streams=False)
     return audit_media_tables(store.read("movies"), store.read("books"), store.read("reviews"), store.read("authors"))
 
 
@@ -131,7 +131,7 @@ def audit_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = build_media_tables(spark, source_dir)
+    store = build_media_tables(spark, source_dir, streams=False)
     return audit_reviews(store.read("reviews"), store.read("books"), store.read("movies"))
 
 
@@ -151,12 +151,12 @@ def orphan_review_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_expansion_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = build_media_tables(spark, source_dir)
+    store = build_media_tables(spark, source_dir, streams=False)
     return catalog_expansion_candidates(store.read("reviews"), store.read("movies"))
 
 
 def orphan_key_samples_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = build_media_tables(spark, source_dir)
+    store = build_media_tables(spark, source_dir, streams=False)
     return orphan_key_samples(store.read("movies"), store.read("books"), store.read("reviews"), store.read("authors"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelflow.functions import utc_date
 from reelflow.operators import enrich_with_runtime, lowercase_columns
 from reelflow.sources import read_landed
+from reelflow.plans.sql_text import utc_wall_clock
 
 SESSION_TUPLE = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 MICROS_PER_HOUR = 3_600_000_000
@@ -168,7 +169,8 @@ NORMALIZED_MOVIES_SQL = """
 SELECT lower(title) AS title, duration_mins, original_language, size_mb FROM movie_catalog
 """
 
-ENRICHED_SESSIONS_SQL = f"""
+ENRICHED_SESSIONS_SQL = utc_wall_clock(
+    f"""
 WITH movies AS (SELECT lower(title) AS title, duration_mins FROM movie_catalog),
 joined AS (
     SELECT lower(s.movie_title) AS movie_title, s.user_email, s.size_mb, s.start_at, s.end_at,
@@ -179,14 +181,19 @@ joined AS (
 SELECT movie_title, user_email, size_mb, start_at, end_at, watch_duration_mins, movie_duration_mins,
        CAST(watch_duration_mins AS DOUBLE) / NULLIF(movie_duration_mins, 0) AS perc_watch_stream
 FROM joined
-"""
+""",
+    ['start_at', 'end_at'],
+)
 
-DISTINCT_SESSIONS_SQL = """
+DISTINCT_SESSIONS_SQL = utc_wall_clock(
+    """
 SELECT movie_title, user_email, size_mb, start_at, end_at,
        min(ingested_at) AS first_ingested_at, count(*) AS copies
 FROM viewing_sessions
 GROUP BY movie_title, user_email, size_mb, start_at, end_at
-"""
+""",
+    ['start_at', 'end_at', 'first_ingested_at'],
+)
 
 CATALOG_TITLE_COLLISIONS_SQL = """
 SELECT lower(title) AS title_key, count(*) AS catalog_rows, count(DISTINCT title) AS spellings,
@@ -219,7 +226,8 @@ SELECT landing_date, count(*) AS landed_rows, count(*) FILTER (WHERE lag > 86400
 FROM lags GROUP BY landing_date
 """
 
-QUARANTINED_SESSIONS_SQL = """
+QUARANTINED_SESSIONS_SQL = utc_wall_clock(
+    """
 WITH keys AS (SELECT DISTINCT lower(title) AS k FROM movie_catalog WHERE title IS NOT NULL)
 SELECT movie_title, user_email, size_mb, start_at, end_at, ingested_at,
        CASE WHEN movie_title IS NULL THEN 'missing_title'
@@ -228,4 +236,6 @@ SELECT movie_title, user_email, size_mb, start_at, end_at, ingested_at,
             WHEN end_at < start_at THEN 'negative_duration'
        END AS reason
 FROM viewing_sessions
-"""
+""",
+    ['start_at', 'end_at', 'ingested_at'],
+)

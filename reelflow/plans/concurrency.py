@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from reelflow.functions import day_start, utc_date
 from reelflow.plans.catalog import distinct_sessions
 from reelflow.sources import read_landed
+from reelflow.plans.sql_text import utc_wall_clock
 
 BUCKET_MICROS = 60_000_000
 
@@ -111,7 +112,8 @@ def shared_account_candidates_job(spark: SparkSession, source_dir: str) -> DataF
 
 # SQL statement of the same result, for DuckDB over the landed tables: a
 # sweep over all interval changes of each day.
-PEAK_CONCURRENT_VIEWERS_SQL = """
+PEAK_CONCURRENT_VIEWERS_SQL = utc_wall_clock(
+    """
 WITH intervals AS (
     SELECT DISTINCT movie_title, user_email, size_mb, start_at, end_at FROM viewing_sessions
     WHERE end_at IS NOT NULL AND end_at > start_at
@@ -135,9 +137,12 @@ WITH intervals AS (
 )
 SELECT view_date, CAST(peak AS BIGINT) AS peak_sessions, min(instant) AS peak_at
 FROM peaks WHERE open_sessions = peak GROUP BY view_date, peak
-"""
+""",
+    ['peak_at'],
+)
 
-SHARED_ACCOUNT_CANDIDATES_SQL = """
+SHARED_ACCOUNT_CANDIDATES_SQL = utc_wall_clock(
+    """
 WITH intervals AS (
     SELECT DISTINCT movie_title, user_email, size_mb, start_at, end_at FROM viewing_sessions
     WHERE end_at IS NOT NULL AND end_at > start_at AND user_email IS NOT NULL
@@ -170,4 +175,6 @@ SELECT o.user_email, CAST(o.peak_sessions AS BIGINT) AS peak_sessions,
            AS peak_at,
        o.overlap_days
 FROM overall o WHERE o.peak_sessions >= 2
-"""
+""",
+    ['peak_at'],
+)

@@ -42,8 +42,9 @@ def media_store(spark: SparkSession, root: str) -> TableStore:
 
 
 def create_media_tables(store: TableStore) -> None:
-    """Create (or replace) the five stored tables, empty and typed."""
-    store.create(list(schemas.STORED))
+    """Create (or replace) the five stored tables, empty and typed, each
+    with its description."""
+    store.create(list(schemas.STORED), schemas.DESCRIPTIONS)
 
 
 def refresh_movies_and_streams(store: TableStore, catalog: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -149,18 +150,21 @@ def split_sessions(store: TableStore, sessions: DataFrame, catalog: DataFrame) -
 
 
 def build_media_tables(
-    spark: SparkSession, source_dir: str, root: str | None = None, refresh: bool = True
+    spark: SparkSession, source_dir: str, root: str | None = None, refresh: bool = True, streams: bool = True
 ) -> TableStore:
     """Create the stored tables, run the full refresh (unless ``refresh`` is
-    false) and the vendor load."""
+    false) and the vendor load.  With ``streams`` false the refresh stores
+    only the movies table, for callers that never read streams."""
     store = media_store(spark, root or new_run_dir(spark, "media"))
     create_media_tables(store)
-    if refresh:
+    if refresh and streams:
         refresh_movies_and_streams(
             store,
             read_landed(spark, source_dir, "movie_catalog"),
             read_landed(spark, source_dir, "viewing_sessions"),
         )
+    elif refresh:
+        store.overwrite("movies", normalize_movies(read_landed(spark, source_dir, "movie_catalog")), note="refresh")
     load_vendor_feeds(
         store,
         read_landed(spark, source_dir, "book_feed"),

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from reelflow.functions import INSTANT_PATTERN, parse_instant, parse_whole_number
 from reelflow.operators import explode_pairs, flatten_structs, join_array_field, lowercase_columns, null_profile
 from reelflow.sources import read_landed
+from reelflow.plans.sql_text import utc_wall_clock
 
 REVIEW_KEY = ["movie_title", "book_name", "created_at"]
 
@@ -442,25 +443,38 @@ def whole_number_sql(column: str, data_type: str) -> str:
     return f"TRY_CAST(trunc(TRY_CAST(trim({column}) AS DECIMAL(38,10))) AS {data_type})"
 
 
-FLAT_AUTHOR_FEED_SQL = """
+FLAT_AUTHOR_FEED_SQL = utc_wall_clock(
+    """
 SELECT name, life.birth_date AS birth_date, life.died_at AS died_at, nationalities, delivered_at FROM author_feed
-"""
+""",
+    ['delivered_at'],
+)
 
-FLAT_BOOK_FEED_SQL = """
+FLAT_BOOK_FEED_SQL = utc_wall_clock(
+    """
 SELECT name, author, edition.pages AS pages, edition.publisher AS publisher, delivered_at FROM book_feed
-"""
+""",
+    ['delivered_at'],
+)
 
-FLAT_REVIEW_FEED_SQL = """
+FLAT_REVIEW_FEED_SQL = utc_wall_clock(
+    """
 SELECT created, updated, score.rate AS rate, score.label AS label, text, movies, books, delivered_at FROM review_feed
-"""
+""",
+    ['delivered_at'],
+)
 
-NORMALIZED_BOOKS_SQL = """
+NORMALIZED_BOOKS_SQL = utc_wall_clock(
+    """
 SELECT lower(author) AS author, lower(name) AS name, edition.pages AS pages,
        lower(edition.publisher) AS publisher, delivered_at
 FROM book_feed
-"""
+""",
+    ['delivered_at'],
+)
 
-NORMALIZED_REVIEWS_SQL = """
+NORMALIZED_REVIEWS_SQL = utc_wall_clock(
+    """
 WITH movie_rows AS (
     SELECT created, updated, score, text, books, delivered_at, unnest(movies) AS movie FROM review_feed
 ), kept AS (
@@ -471,30 +485,41 @@ WITH movie_rows AS (
 SELECT created AS created_at, lower(book.metadata.title) AS book_name, lower(movie.title) AS movie_title,
        updated AS updated_at, score.rate AS rate, score.label AS label, text, delivered_at
 FROM pairs
-"""
+""",
+    ['delivered_at'],
+)
 
-NORMALIZED_AUTHORS_SQL = """
+NORMALIZED_AUTHORS_SQL = utc_wall_clock(
+    """
 SELECT life.birth_date AS birth_date, life.died_at AS died_at, lower(name) AS name,
        coalesce(array_to_string(list_transform(nationalities, lambda x: x.slug), ','), '') AS nationalities,
        delivered_at
 FROM author_feed
-"""
+""",
+    ['delivered_at'],
+)
 
 CONFORMED_BOOKS_SQL = f"""
 SELECT author, name, {whole_number_sql("pages", "BIGINT")} AS pages, publisher, delivered_at
 FROM ({NORMALIZED_BOOKS_SQL})
 """
 
-CONFORMED_REVIEWS_SQL = f"""
+CONFORMED_REVIEWS_SQL = utc_wall_clock(
+    f"""
 SELECT text, movie_title, book_name, {instant_sql("created_at")} AS created_at,
        {instant_sql("updated_at")} AS updated_at, label, {whole_number_sql("rate", "INTEGER")} AS rate, delivered_at
 FROM ({NORMALIZED_REVIEWS_SQL})
-"""
+""",
+    ['created_at', 'updated_at'],
+)
 
-CONFORMED_AUTHORS_SQL = f"""
+CONFORMED_AUTHORS_SQL = utc_wall_clock(
+    f"""
 SELECT name, {instant_sql("birth_date")} AS birth_date, {instant_sql("died_at")} AS died_at, nationalities, delivered_at
 FROM ({NORMALIZED_AUTHORS_SQL})
-"""
+""",
+    ['birth_date', 'died_at'],
+)
 
 
 def _rejects_sql(table: str, column: str, source: str, relation: str, parsed: str) -> str:
@@ -535,13 +560,13 @@ LEFT JOIN (
 ) s ON r.delivered_at = s.delivered_at"""
 
 
-DELIVERY_PROFILE_SQL = " UNION ALL ".join(
+DELIVERY_PROFILE_SQL = utc_wall_clock(" UNION ALL ".join(
     [
         _delivery_sql("authors", "author_feed", ["lower(name)"]),
         _delivery_sql("books", "book_feed", ["lower(name)", "lower(author)"]),
         _delivery_sql("reviews", "review_feed", [instant_sql("created"), "movies"]),
     ]
-)
+), ["delivered_at"])
 
 REVIEW_KEY_CONFLICTS_SQL = f"""
 WITH grouped AS (

@@ -10,6 +10,7 @@ from reelflow.functions import iso_weekday, utc_date, utc_hour_of_day, utc_month
 from reelflow.operators import enrich_with_runtime
 from reelflow.plans.catalog import enrich_sessions, normalize_movies
 from reelflow.sources import read_landed
+from reelflow.plans.sql_text import utc_wall_clock
 
 
 def _minutes_sum() -> F.Column:
@@ -263,12 +264,15 @@ SELECT original_language, CAST(movie_rank AS INTEGER) AS movie_rank, movie_title
 FROM ranked WHERE movie_rank <= 10
 """
 
-USER_WATCH_PROFILE_SQL = f"""
+USER_WATCH_PROFILE_SQL = utc_wall_clock(
+    f"""
 SELECT user_email, count(*) AS sessions, count(DISTINCT movie_title) AS movies,
        sum(watch_duration_mins) AS watch_minutes, min(start_at) AS first_start, max(start_at) AS last_start,
        avg(perc_watch_stream) AS avg_ratio
 FROM ({_STREAMS_SQL}) WHERE user_email IS NOT NULL GROUP BY user_email
-"""
+""",
+    ['first_start', 'last_start'],
+)
 
 WATCH_COMPLETION_BANDS_SQL = f"""
 WITH banded AS (

@@ -23,6 +23,7 @@ from reelflow.operators.tables import empty_frame
 from reelflow.plans.catalog import SESSION_TUPLE, normalize_movies
 from reelflow.sources import read_landed, schemas, stream_landed
 from reelflow.workspace import new_run_dir, path_exists
+from reelflow.plans.sql_text import utc_wall_clock
 
 STREAMS = schemas.STREAMS
 FIRST_LANDINGS = schemas.VIEWING_SESSIONS
@@ -257,12 +258,16 @@ def stream_hourly_viewing_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # SQL statements of the final results, for DuckDB over the landed tables.
 
-FIRST_LANDINGS_SQL = """
+FIRST_LANDINGS_SQL = utc_wall_clock(
+    """
 SELECT movie_title, user_email, size_mb, start_at, end_at, min(ingested_at) AS ingested_at
 FROM viewing_sessions GROUP BY movie_title, user_email, size_mb, start_at, end_at
-"""
+""",
+    ['start_at', 'end_at', 'ingested_at'],
+)
 
-HOURLY_VIEWING_SQL = """
+HOURLY_VIEWING_SQL = utc_wall_clock(
+    """
 WITH movies AS (SELECT lower(title) AS title, duration_mins FROM movie_catalog),
 enriched AS (
     SELECT s.user_email, s.ingested_at,
@@ -275,4 +280,6 @@ SELECT window_start, count(*) AS sessions, sum(watch_duration_mins) AS watch_min
        count(DISTINCT user_email) AS viewers
 FROM enriched WHERE ingested_at < window_start + INTERVAL 25 HOURS
 GROUP BY window_start
-"""
+""",
+    ['window_start'],
+)
