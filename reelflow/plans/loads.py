@@ -137,7 +137,7 @@ def split_sessions(store: TableStore, sessions: DataFrame, catalog: DataFrame) -
     """Validate landed sessions: accepted rows go to ``accepted_sessions``,
     rejected rows with their reason to ``quarantined_sessions``, in one
     commit.  Returns every row with its reason (NULL when accepted)."""
-    tagged = quarantine_sessions(sessions, catalog)
+    tagged = quarantine_sessions(sessions, catalog).persist()
     store.commit(
         {
             "accepted_sessions": tagged.where(F.col("reason").isNull()).drop("reason"),
@@ -145,6 +145,7 @@ def split_sessions(store: TableStore, sessions: DataFrame, catalog: DataFrame) -
         },
         note="quarantine",
     )
+    tagged.unpersist()
     accepted = store.read("accepted_sessions").withColumn("reason", F.lit(None).cast("string"))
     return accepted.unionByName(store.read("quarantined_sessions"))
 

@@ -182,6 +182,30 @@ def feed_conformance_rejects(book_feed: DataFrame, review_feed: DataFrame, autho
     return books.unionByName(reviews).unionByName(authors)
 
 
+def exact_repeats_per_delivery(rows: DataFrame) -> DataFrame:
+    """Per delivery: records minus distinct records, computed exactly while
+    shuffling whole rows only where they may repeat.
+
+    Identical rows have identical hashes, so a row whose 64-bit hash occurs
+    once in its delivery is certainly distinct.  Only (delivery, hash) pairs
+    are shuffled for everything; full rows are compared only for hashes that
+    occur twice or more, a small set that Spark may broadcast.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))
+    repeated = (
+        hashed.groupBy("delivered_at", "_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("delivered_at", "_hash")
+    )
+    suspects = hashed.join(repeated, ["delivered_at", "_hash"], "left_semi").drop("_hash")
+    copies = suspects.groupBy("delivered_at").agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = suspects.distinct().groupBy("delivered_at").agg(F.count(F.lit(1)).alias("_distinct"))
+    return copies.join(distinct, "delivered_at").select(
+        "delivered_at", (F.col("_rows") - F.col("_distinct")).alias("exact_repeats")
+    )
+
+
 def _delivery_counts(feed_name: str, rows: DataFrame, key_columns: list) -> DataFrame:
     keyed = rows.select(*[c.alias(f"k{i}") for i, c in enumerate(key_columns)], "delivered_at")
     key_names = [f"k{i}" for i in range(len(key_columns))]
@@ -195,16 +219,15 @@ def _delivery_counts(feed_name: str, rows: DataFrame, key_columns: list) -> Data
         .agg(F.sum("n").alias("resent"))
     )
     records = rows.groupBy("delivered_at").agg(F.count(F.lit(1)).alias("records"))
-    distinct_rows = rows.distinct().groupBy("delivered_at").agg(F.count(F.lit(1)).alias("distinct_rows"))
     return (
-        records.join(distinct_rows, "delivered_at")
-        .join(resent, "delivered_at", "left")
+        records.join(resent, "delivered_at", "left")
+        .join(exact_repeats_per_delivery(rows), "delivered_at", "left")
         .select(
             F.lit(feed_name).alias("feed"),
             "delivered_at",
             "records",
             F.coalesce("resent", F.lit(0)).cast("bigint").alias("resent"),
-            (F.col("records") - F.col("distinct_rows")).alias("exact_repeats"),
+            F.coalesce("exact_repeats", F.lit(0)).cast("bigint").alias("exact_repeats"),
         )
     )
 
