@@ -47,9 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder, when one
     is set, and continue from the written copy: for inputs read several
     times, and to cut long lineage so a lost executor does not recompute it."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            return df
+        context.setCheckpointDir(shared)
+    return df.checkpoint(eager=True)
 
 
 class SchemaMismatch(ValueError):

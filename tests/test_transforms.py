@@ -178,3 +178,10 @@ def test_csv_exports_read_with_schema(spark, tmp_path):
 def test_normalize_is_idempotent(spark, small_dir):
     once = catalog.normalize_movies(read_landed(spark, small_dir, "movie_catalog"))
     assert sorted(map(repr, catalog.normalize_movies(once).collect())) == sorted(map(repr, once.collect()))
+
+
+def test_shuffle_partitions_grow_with_input():
+    from reelflow import settings
+
+    assert settings.shuffle_partitions_for(1) == 200
+    assert settings.shuffle_partitions_for(100 * 1024**4) == 100 * 1024**4 // settings.PARTITION_BYTES
