@@ -56,6 +56,13 @@ def approx_daily_distinct_viewers(sessions: DataFrame) -> DataFrame:
     )
 
 
+def approx_monthly_distinct_viewers(sessions: DataFrame) -> DataFrame:
+    """Per UTC month of session start: exact sessions and estimated distinct
+    viewers, from the daily sketches merged per month."""
+    daily = daily_viewer_sketches(sessions).withColumn("month_start", F.trunc("view_date", "month"))
+    return merge_viewer_sketches(daily, "month_start")
+
+
 def approx_watch_ratio_quantiles(streams: DataFrame) -> DataFrame:
     """Per movie with known ratios: their number, and approximate median and
     90th percentile from a bounded-size quantile sketch."""
@@ -81,5 +88,9 @@ def approx_daily_distinct_viewers_job(spark: SparkSession, source_dir: str) -> D
     return approx_daily_distinct_viewers(read_landed(spark, source_dir, "viewing_sessions"))
 
 
+def approx_monthly_distinct_viewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_monthly_distinct_viewers(read_landed(spark, source_dir, "viewing_sessions"))
+
+
 def approx_watch_ratio_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_watch_ratio_quantiles(_streams(spark, source_dir))

@@ -38,11 +38,13 @@ def test_distinct_viewers_per_day_and_rollup(spark, medium_dir):
     rows = est.join(exact, "view_date").collect()
     assert len(rows) == exact.count()
     _within([(r["approx_viewers"], r["viewers"]) for r in rows], 0.05, 0.15)
-    monthly = approx.merge_viewer_sketches(
-        approx.daily_viewer_sketches(sessions).withColumn("month", F.trunc("view_date", "month")), "month"
+    monthly = approx.approx_monthly_distinct_viewers(sessions)
+    exact_month = sessions.groupBy(F.trunc(day, "month").alias("month_start")).agg(
+        F.countDistinct("user_email").alias("viewers"), F.count(F.lit(1)).alias("n")
     )
-    exact_month = sessions.groupBy(F.trunc(day, "month").alias("month")).agg(F.countDistinct("user_email").alias("viewers"))
-    rows = monthly.join(exact_month, "month").collect()
+    rows = monthly.join(exact_month, "month_start").collect()
+    assert len(rows) == exact_month.count()
+    assert all(r["sessions"] == r["n"] for r in rows)
     _within([(r["approx_viewers"], r["viewers"]) for r in rows], 0.05, 0.15)
 
 
