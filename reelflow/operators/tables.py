@@ -6,14 +6,21 @@ first fills a fresh version directory and only then appends a commit row,
 so a failed or interrupted write leaves the previous version readable, and
 a rerun of an overwrite replaces rather than appends.  Readers always open
 the latest committed version.
+
+A table may declare a layout: a column expression over its key that splits
+it into parts (say, the month of a creation time).  A version then lists
+its part directories, and a merge can rewrite only the parts its keys touch
+while the new version reuses the directories of all other parts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,10 +95,17 @@ def conform(df: DataFrame, schema: StructType, allow_extra: bool = True) -> Data
 class TableStore:
     """Versioned Parquet tables under one shared root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, StructType],
+        layouts: dict[str, Callable[[], Column]] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self.layouts = dict(layouts or {})
         self._log: list | None = None
 
     @property
@@ -136,12 +150,31 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version of a table, with its declared schema."""
+    def parts(self, name: str) -> dict[str, str] | None:
+        """Part id -> directory of the latest version of a laid-out table."""
+        latest = self.latest(name)
+        if latest is None or latest["parts"] is None:
+            return None
+        return json.loads(latest["parts"])
+
+    def locations(self, name: str) -> list[str]:
+        """Directories holding the latest version's files."""
+        parts = self.parts(name)
+        return list(parts.values()) if parts is not None else [self.latest(name)["location"]]
+
+    def read(self, name: str, only_parts=None) -> DataFrame:
+        """The latest committed version of a table, with its declared schema;
+        ``only_parts`` limits a laid-out table to those part ids."""
         latest = self.latest(name)
         if latest is None:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.schema(self.schemas[name]).parquet(latest["location"])
+        parts = self.parts(name)
+        if parts is None:
+            return self.spark.read.schema(self.schemas[name]).parquet(latest["location"])
+        chosen = [loc for part, loc in parts.items() if only_parts is None or part in only_parts]
+        if not chosen:
+            return empty_frame(self.spark, self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*chosen)
 
     def create(self, names=None, descriptions: dict[str, str] | None = None) -> None:
         """Create (or replace) tables as empty, typed tables, in one commit;
@@ -150,14 +183,30 @@ class TableStore:
         notes = {name: (descriptions or {}).get(name, "create") for name in names}
         self.commit({name: empty_frame(self.spark, self.schemas[name]) for name in names}, note=notes)
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, keep_parts: dict[str, str] | None = None):
         """Write ``df`` to a fresh version directory, conformed to the table.
 
-        Returns the location; nothing is visible to readers until ``commit``.
+        Returns the location and, for a laid-out table, the version's parts:
+        the parts written now plus ``keep_parts`` from the previous version.
+        Nothing is visible to readers until ``commit``.
         """
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        conform(df, self.schemas[name], allow_extra=False).write.mode("errorifexists").parquet(location)
-        return location
+        conformed = conform(df, self.schemas[name], allow_extra=False)
+        layout = self.layouts.get(name)
+        if layout is None:
+            conformed.write.mode("errorifexists").parquet(location)
+            return location, None
+        conformed.withColumn("_part", layout()).write.mode("errorifexists").partitionBy("_part").parquet(location)
+        parts = dict(keep_parts or {})
+        parts.update({part: f"{location}/_part={part}" for part in self._written_parts(location)})
+        return location, parts
+
+    def _written_parts(self, location: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+        return [n.split("=", 1)[1] for n in names if n.startswith("_part=")]
 
     def commit(
         self,
@@ -165,13 +214,17 @@ class TableStore:
         last_delivery: dt.datetime | None = None,
         run_id: str | None = None,
         note: str | dict[str, str] | None = None,
+        keep_parts: dict[str, dict[str, str]] | None = None,
     ) -> dict[str, str]:
         """Replace several tables together.
 
         Every table is staged first; then one commit-log append makes all of
-        them visible at once.  If staging fails, no table changes.
+        them visible at once.  If staging fails, no table changes.  For a
+        laid-out table, ``keep_parts`` names the previous version's parts
+        that the new version reuses unchanged.
         """
-        staged = {name: self.stage(name, df) for name, df in frames.items()}
+        written = {name: self.stage(name, df, (keep_parts or {}).get(name)) for name, df in frames.items()}
+        staged = {name: location for name, (location, _) in written.items()}
         versions = {}
         for name in staged:
             latest = self.latest(name)
@@ -179,7 +232,16 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         notes = note if isinstance(note, dict) else {name: note for name in staged}
         rows = [
-            (name, versions[name], location, now, last_delivery, run_id, notes.get(name))
+            (
+                name,
+                versions[name],
+                location,
+                now,
+                last_delivery,
+                run_id,
+                notes.get(name),
+                None if written[name][1] is None else json.dumps(written[name][1], sort_keys=True),
+            )
             for name, location in staged.items()
         ]
         rows_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(

@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators.tables import empty_frame, rows_frame
+from reelflow.functions import utc_month_start
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.operators.merge import ReplayOutcome
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
@@ -36,9 +37,41 @@ MEDIA_SCHEMAS = {
 VENDOR_ORDER = ["books", "reviews", "authors"]
 
 
+def review_month() -> Column:
+    """Layout of the stored reviews: the UTC month of creation.  New
+    deliveries carry mostly recent reviews, so a load rewrites only the few
+    months its rows fall in."""
+    return F.coalesce(utc_month_start(F.col("created_at")).cast("string"), F.lit("none"))
+
+
+MEDIA_LAYOUTS = {"reviews": review_month}
+
+
 def media_store(spark: SparkSession, root: str) -> TableStore:
-    """The media tables under ``root``."""
-    return TableStore(spark, root, MEDIA_SCHEMAS)
+    """The media tables under ``root``; reviews are laid out by month."""
+    return TableStore(spark, root, MEDIA_SCHEMAS, MEDIA_LAYOUTS)
+
+
+def merge_pending(
+    store: TableStore, name: str, source: DataFrame, keys, skipped=(), deliveries=()
+) -> tuple[DataFrame, ReplayOutcome, dict | None]:
+    """Replay ``source`` into table ``name`` over only the parts its rows
+    touch.  Returns the merged rows of those parts, the outcomes (with row
+    counts of the whole table) and the untouched parts to keep."""
+    layout = store.layouts.get(name)
+    parts = store.parts(name) if store.exists(name) else None
+    if layout is None or parts is None:
+        result, outcome = replay_upserts(_current(store, name), source, keys, skipped=skipped, deliveries=deliveries)
+        return result, outcome, None
+    touched = {row[0] for row in source.select(layout().alias("_part")).distinct().collect()}
+    keep = {part: location for part, location in parts.items() if part not in touched}
+    result, outcome = replay_upserts(
+        store.read(name, only_parts=touched), source, keys, skipped=skipped, deliveries=deliveries
+    )
+    untouched_rows = store.read(name, only_parts=set(keep)).count() if keep else 0
+    for delivery in outcome.rows_after:
+        outcome.rows_after[delivery] += untouched_rows
+    return result, outcome, keep
 
 
 def create_media_tables(store: TableStore) -> None:
@@ -99,24 +132,29 @@ def load_vendor_feeds(
     all_deliveries = {row["delivered_at"] for row in union.distinct().collect()}
     results: dict[str, DataFrame] = {}
     outcomes: dict[str, ReplayOutcome] = {}
+    kept: dict[str, dict] = {}
     not_applied: set = set()
     for name in VENDOR_ORDER:
-        result, outcome = replay_upserts(
-            _current(store, name),
-            sources[name],
-            schemas.MERGE_KEYS[name],
-            skipped=not_applied,
-            deliveries=all_deliveries,
+        result, outcome, keep = merge_pending(
+            store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied, deliveries=all_deliveries
         )
         results[name] = result
         outcomes[name] = outcome
+        if keep is not None:
+            kept[name] = keep
         not_applied = not_applied | outcome.failed | {d for d in outcome.deliveries if outcome.status[d] == "skipped"}
     deliveries = sorted(set().union(*[o.deliveries for o in outcomes.values()]))
     if not deliveries:
         return _current(store, "load_log")
     log_rows = [row for name in VENDOR_ORDER for row in outcomes[name].rows(name)]
     log = _current(store, "load_log").unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
-    store.commit({**results, "load_log": log}, last_delivery=deliveries[-1], run_id=uuid.uuid4().hex, note="vendor load")
+    store.commit(
+        {**results, "load_log": log},
+        last_delivery=deliveries[-1],
+        run_id=uuid.uuid4().hex,
+        note="vendor load",
+        keep_parts=kept,
+    )
     return store.read("load_log")
 
 
@@ -125,11 +163,14 @@ def replay_deliveries(store: TableStore, name: str, source: DataFrame, keys=None
     delivery order and commit; a restart resumes after the last applied
     delivery.  Returns the stored table."""
     after = _last_delivery(store, [name])
-    result, outcome = replay_upserts(
-        _current(store, name), _pending(source, after), keys or schemas.MERGE_KEYS[name]
-    )
+    result, outcome, keep = merge_pending(store, name, _pending(source, after), keys or schemas.MERGE_KEYS[name])
     if outcome.deliveries:
-        store.commit({name: result}, last_delivery=outcome.deliveries[-1], note=f"replay {name}")
+        store.commit(
+            {name: result},
+            last_delivery=outcome.deliveries[-1],
+            note=f"replay {name}",
+            keep_parts=None if keep is None else {name: keep},
+        )
     return store.read(name) if store.exists(name) else _current(store, name)
 
 

@@ -159,6 +159,7 @@ COMMIT_LOG = struct(
     ("last_delivery", TIMESTAMP),
     ("run_id", STRING),
     ("note", STRING),
+    ("parts", STRING),
 )
 QUARANTINED_SESSIONS = extend(VIEWING_SESSIONS, ("reason", STRING))
 HOURLY_VIEWING = struct(("window_start", TIMESTAMP), ("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", BIGINT))

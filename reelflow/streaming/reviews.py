@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators.tables import empty_frame, rows_frame
-from reelflow.operators import TableStore, replay_upserts
-from reelflow.plans.loads import LOAD_LOG, media_store
+from reelflow.operators import TableStore
+from reelflow.plans.loads import LOAD_LOG, media_store, merge_pending
 from reelflow.plans.vendor import conform_reviews, flatten_feed, normalize_reviews
 from reelflow.sources import schemas, stream_landed
 from reelflow.streaming.sessions import read_sink, start_parquet_sink
@@ -42,13 +42,18 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     store.refresh()
     if store.committed_run(marker):
         return
-    target = store.read("reviews") if store.exists("reviews") else empty_frame(store.spark, schemas.REVIEWS)
-    result, outcome = replay_upserts(target, batch, schemas.MERGE_KEYS["reviews"])
+    result, outcome, keep = merge_pending(store, "reviews", batch, schemas.MERGE_KEYS["reviews"])
     log_rows = outcome.rows("reviews")
     previous = store.read("load_log") if store.exists("load_log") else empty_frame(store.spark, LOAD_LOG)
     log = previous.unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
     last = outcome.deliveries[-1] if outcome.deliveries else None
-    store.commit({"reviews": result, "load_log": log}, last_delivery=last, run_id=marker, note="stream upsert")
+    store.commit(
+        {"reviews": result, "load_log": log},
+        last_delivery=last,
+        run_id=marker,
+        note="stream upsert",
+        keep_parts=None if keep is None else {"reviews": keep},
+    )
 
 
 def start_review_upsert(

@@ -184,3 +184,19 @@ def test_failed_write_keeps_previous_version(spark):
         store.overwrite("movies", broken)
     assert [tuple(r) for r in store.read("movies").collect()] == [("t", 100, "English", 5)]
     assert empty_frame(spark, schemas.MOVIES).count() == 0
+
+
+def test_incremental_load_rewrites_only_touched_months(spark, small_dir):
+    books = read_landed(spark, small_dir, "book_feed")
+    reviews = read_landed(spark, small_dir, "review_feed")
+    authors = read_landed(spark, small_dir, "author_feed")
+    last = max(r[0] for r in reviews.select("delivered_at").distinct().collect())
+    store = loads.media_store(spark, new_run_dir(spark, "test-touched-months"))
+    loads.create_media_tables(store)
+    loads.load_vendor_feeds(store, *[f.where(F.col("delivered_at") < F.lit(last)) for f in (books, reviews, authors)])
+    before = store.parts("reviews")
+    loads.load_vendor_feeds(store, books, reviews, authors)
+    after = store.parts("reviews")
+    reused = {part for part, location in after.items() if before.get(part) == location}
+    assert reused, "an incremental load should keep the directories of months it does not touch"
+    assert set(before) <= set(after)

@@ -23,8 +23,8 @@ def _duck(store, source_dir, sql):
     for name in LANDED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(source_dir, name + '.parquet')}')")
     for name in audit.STORED_TABLES:
-        location = store.latest(name)["location"]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/*.parquet')")
+        files = [f"{location}/*.parquet" for location in store.locations(name)]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files!r})")
     result = con.sql(sql)
     return list(result.columns), result.fetchall()
 
@@ -68,13 +68,13 @@ class _ReplayStore:
 
     def __init__(self, store, frames):
         self.store = store
-        self.locations = {}
+        self.paths = {}
         for name, df in frames.items():
             path = f"{store.root}/replayed-{name}"
             df.write.mode("overwrite").parquet(path)
-            self.locations[name] = path
+            self.paths[name] = path
 
-    def latest(self, name):
-        if name in self.locations:
-            return {"location": self.locations[name]}
-        return self.store.latest(name)
+    def locations(self, name):
+        if name in self.paths:
+            return [self.paths[name]]
+        return self.store.locations(name)
