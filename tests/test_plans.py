@@ -18,6 +18,7 @@ def plan_of(df):
 
 
 def test_enrichment_is_one_join_without_python(spark, medium_dir):
+    spark.catalog.clearCache()
     plan = plan_of(catalog.enrich_sessions_job(spark, medium_dir))
     assert len(re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)) == 1
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -73,9 +74,9 @@ def test_store_writes_each_table_once_per_load(spark, small_dir, monkeypatch):
     staged = []
     original = TableStore.stage
 
-    def counting(self, name, df):
+    def counting(self, name, df, *rest):
         staged.append(name)
-        return original(self, name, df)
+        return original(self, name, df, *rest)
 
     monkeypatch.setattr(TableStore, "stage", counting)
     store = loads.media_store(spark, new_run_dir(spark, "test-plan-writes"))
