@@ -10,12 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from reelflow.functions import utc_hour_start
 from reelflow.operators import enrich_with_runtime
@@ -28,7 +26,6 @@ from reelflow.plans.sql_text import utc_wall_clock
 STREAMS = schemas.STREAMS
 FIRST_LANDINGS = schemas.VIEWING_SESSIONS
 HOURLY = schemas.HOURLY_VIEWING
-HOURLY_STATE = schemas.HOURLY_VIEWING_STATE
 LATE_AFTER = dt.timedelta(hours=24)
 WINDOW = dt.timedelta(hours=1)
 
@@ -147,6 +144,52 @@ def dedupe_session_stream(sessions: DataFrame) -> DataFrame:
 # Hourly totals with late-data cut-off.
 
 
+def _hourly_processor():
+    window, late_after = WINDOW, LATE_AFTER
+
+    class HourlyTotals(StatefulProcessor):
+        """Per hour window: running totals, the window's viewers as an
+        append-only list, and an event-time timer at the window's close."""
+
+        def init(self, handle):
+            self.handle = handle
+            self.totals = handle.getValueState(
+                "totals", StructType([StructField("sessions", LongType(), True), StructField("watch_minutes", LongType(), True)])
+            )
+            self.viewers = handle.getListState("viewers", StructType([StructField("user_email", StringType(), True)]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            window_start = key[0]
+            first = not self.totals.exists()
+            sessions, minutes = (0, None) if first else self.totals.get()
+            emails = set()
+            for row in rows:
+                sessions += 1
+                if row["watch_duration_mins"] is not None:
+                    minutes = (minutes or 0) + row["watch_duration_mins"]
+                if row["user_email"] is not None:
+                    emails.add(row["user_email"])
+            self.totals.update((sessions, minutes))
+            if emails:
+                self.viewers.appendList([(email,) for email in emails])
+            if first:
+                close = window_start + window + late_after
+                self.handle.registerTimer(int(close.timestamp() * 1000))
+            return iter([])
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            sessions, minutes = self.totals.get()
+            viewers = len({value[0] for value in self.viewers.get()})
+            self.totals.clear()
+            self.viewers.clear()
+            yield Row(window_start=key[0], sessions=sessions, watch_minutes=minutes, viewers=viewers)
+
+        def close(self):
+            pass
+
+    return HourlyTotals()
+
+
 def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
     """Hourly totals by session start.  A row counts only when it lands
     before its window's end plus 24 hours; a window is emitted once the
@@ -154,9 +197,12 @@ def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
 
     The cut-off is a row-level test on landing time, and landing order
     drives the watermark, so the result does not depend on how rows are
-    cut into micro-batches.  The per-window state holds the window's
-    distinct viewers, so viewer counts are exact.
+    cut into micro-batches.  Each window keeps its viewers as an append-only
+    list in the RocksDB state store (each micro-batch appends the window's
+    new e-mails in one call) and counts them once, when the window closes,
+    so viewer counts are exact and no state value is rewritten whole.
     """
+    use_rocksdb_state_store(enriched.sparkSession)
     window_start = utc_hour_start(F.col("start_at"))
     close = window_start + F.expr("INTERVAL 25 HOURS")
     counted = (
@@ -165,40 +211,8 @@ def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
         .where(F.col("ingested_at") < close)
         .select("window_start", "user_email", "watch_duration_mins", "ingested_at")
     )
-    window, late_after = WINDOW, LATE_AFTER
-
-    def hourly_totals(key, batches, state: GroupState):
-        window_start = pd.Timestamp(key[0])
-        if state.hasTimedOut:
-            sessions, minutes, viewers = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "window_start": [window_start],
-                    "sessions": [sessions],
-                    "watch_minutes": [minutes],
-                    "viewers": [len(viewers)],
-                }
-            )
-            return
-        sessions, minutes, viewers = state.get if state.exists else (0, None, [])
-        seen = set(viewers or [])
-        for batch in batches:
-            sessions += len(batch)
-            known = batch["watch_duration_mins"].dropna()
-            if len(known):
-                minutes = (minutes or 0) + int(known.sum())
-            seen.update(batch["user_email"].dropna().tolist())
-        state.update((sessions, minutes, sorted(seen)))
-        close = window_start + window + late_after
-        state.setTimeoutTimestamp(int(close.timestamp() * 1000))
-
-    return counted.groupBy("window_start").applyInPandasWithState(
-        hourly_totals,
-        outputStructType=HOURLY,
-        stateStructType=HOURLY_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    return counted.groupBy("window_start").transformWithState(
+        _hourly_processor(), outputStructType=HOURLY, outputMode="Append", timeMode="EventTime"
     )
 
 
@@ -212,12 +226,20 @@ def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still open in the query's state: totals so far, not final."""
     if not path_exists(spark, f"{checkpoint}/state"):
         return empty_frame(spark, HOURLY)
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
+    reader = spark.read.format("statestore")
+    totals = reader.option("stateVarName", "totals").load(checkpoint).select(
         F.col("key.window_start").alias("window_start"),
-        F.col("value.groupState.sessions").alias("sessions"),
-        F.col("value.groupState.watch_minutes").alias("watch_minutes"),
-        F.size("value.groupState.viewers").cast("bigint").alias("viewers"),
+        F.col("value.sessions").alias("sessions"),
+        F.col("value.watch_minutes").alias("watch_minutes"),
+    )
+    viewers = (
+        reader.option("stateVarName", "viewers")
+        .load(checkpoint)
+        .groupBy(F.col("key.window_start").alias("window_start"))
+        .agg(F.countDistinct("list_element.user_email").alias("viewers"))
+    )
+    return totals.join(viewers, "window_start", "left").select(
+        "window_start", "sessions", "watch_minutes", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers")
     )
 
 

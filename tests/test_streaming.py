@@ -123,3 +123,21 @@ def test_review_landing_and_upsert_streams(spark, landed_parts, source):
         ).awaitTermination()
     expected = loads.replay_review_deliveries_job(spark, source)
     assert Counter(map(tuple, store.read("reviews").collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_hourly_stream_reports_windows_still_open(spark, small_dir):
+    landing = new_run_dir(spark, "test-hourly-open-landing")
+    table = read_landed(spark, small_dir, "viewing_sessions")
+    early = table.withColumn("_part", F.ntile(5).over(Window.orderBy("ingested_at"))).where(F.col("_part") <= 2)
+    early.drop("_part").coalesce(1).write.parquet(f"{landing}/viewing_sessions.parquet")
+    read_landed(spark, small_dir, "movie_catalog").write.parquet(f"{landing}/movie_catalog.parquet")
+    run = new_run_dir(spark, "test-hourly-open")
+    movies = catalog.normalize_movies(read_landed(spark, landing, "movie_catalog"))
+    stream = session_streams.hourly_viewing_stream(
+        session_streams.enriched_with_landing(stream_landed(spark, landing, "viewing_sessions"), movies)
+    )
+    session_streams.start_parquet_sink(stream, f"{run}/hourly", f"{run}/checkpoint", True).awaitTermination()
+    still_open = session_streams.open_hourly_windows(spark, f"{run}/checkpoint")
+    assert still_open.count() > 0
+    closed = session_streams.read_sink(spark, f"{run}/hourly", schemas.HOURLY_VIEWING)
+    assert_same_rows(closed.unionByName(still_open), landing, session_streams.HOURLY_VIEWING_SQL)
