@@ -19,8 +19,9 @@ from reelflow.sources import read_landed
 DAILY_SKETCH_LG_K = 14
 # Relative standard deviation allowed per movie.
 MOVIE_RSD = 0.02
-# Rank accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketch: rank error at most n / accuracy, a
+# tenth of the 1 % allowed, with a sketch a tenth the size of the default.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_viewers(streams: DataFrame) -> DataFrame:
