@@ -3,12 +3,13 @@
 Jobs that store tables (full refreshes, vendor loads, streams) write under a
 shared folder that every executor can reach.  The folder comes from the
 session's ``spark.checkpoint.dir`` setting (or the directory set with
-``SparkContext.setCheckpointDir``); the library never picks a machine-local
-folder by itself.
+``SparkContext.setCheckpointDir``); the library picks a temporary folder
+only for a local-mode session, never on a cluster.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,17 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder of the session.
 
-    Raises ``RuntimeError`` when neither ``spark.checkpoint.dir`` nor a
-    checkpoint directory of the SparkContext is set.
+    A session in local mode without one gets a fresh temporary folder (on a
+    single machine every executor shares it).  Any other session without
+    ``spark.checkpoint.dir`` or a SparkContext checkpoint directory raises
+    ``RuntimeError``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelflow-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder shared by all executors) "
