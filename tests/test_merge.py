@@ -200,3 +200,18 @@ def test_incremental_load_rewrites_only_touched_months(spark, small_dir):
     reused = {part for part, location in after.items() if before.get(part) == location}
     assert reused, "an incremental load should keep the directories of months it does not touch"
     assert set(before) <= set(after)
+
+
+def test_refresh_rerun_replaces_and_create_discards(spark, small_dir):
+    store = loads.media_store(spark, new_run_dir(spark, "test-refresh-rerun"))
+    loads.create_media_tables(store)
+    catalog_rows = read_landed(spark, small_dir, "movie_catalog")
+    session_rows = read_landed(spark, small_dir, "viewing_sessions")
+    first = Counter(map(tuple, loads.refresh_movies_and_streams(store, catalog_rows, session_rows).collect()))
+    second = Counter(map(tuple, loads.refresh_movies_and_streams(store, catalog_rows, session_rows).collect()))
+    assert first == second
+    assert store.read("movies").count() == catalog_rows.count()
+    assert [f.name for f in store.read("streams").schema.fields] == schemas.STREAMS.names
+    loads.create_media_tables(store)
+    assert all(store.read(name).count() == 0 for name in schemas.STORED)
+    assert {r["note"] for r in store.commits().where(F.col("note") != "refresh").collect()} >= set(schemas.DESCRIPTIONS.values())
