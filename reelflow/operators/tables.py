@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from reelflow.sources import schemas
 from reelflow.workspace import path_exists
@@ -36,18 +36,25 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _json_value(value):
+    if isinstance(value, dt.datetime):
+        aware = value if value.tzinfo is not None else value.astimezone()
+        return aware.isoformat()
+    return value
+
+
 def rows_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
     """A small DataFrame of literal rows (metadata such as commit or log
-    rows), planned inside the JVM without a Python data source."""
+    rows), passed as one JSON text literal that the JVM parses: no Python
+    data source and one expression however many rows.  Naive datetimes are
+    read as local time, as ``createDataFrame`` reads them."""
     if not rows:
         return empty_frame(spark, schema)
-    structs = [
-        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, schema.fields)])
-        for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs))).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    text = json.dumps([{f.name: _json_value(v) for f, v in zip(schema.fields, row)} for row in rows])
+    parsed = F.from_json(
+        F.lit(text), ArrayType(schema), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
     )
+    return spark.range(1).select(F.inline(parsed)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def materialize(df: DataFrame) -> DataFrame:
