@@ -160,8 +160,9 @@ def _hourly_processor():
 
         def handleInputRows(self, key, rows, timerValues):
             window_start = key[0]
-            first = not self.totals.exists()
-            sessions, minutes = (0, None) if first else self.totals.get()
+            current = self.totals.get()
+            first = current is None
+            sessions, minutes = (0, None) if first else current
             emails = set()
             for row in rows:
                 sessions += 1
