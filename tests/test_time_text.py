@@ -107,3 +107,54 @@ def test_sql_reading_matches_the_rule():
         if want_micros != micros:
             mismatches.append((text, want, micros))
     assert not mismatches, mismatches[:10]
+
+
+def expected_whole_number(text, low=-(2**63), high=2**63 - 1):
+    import decimal
+
+    if text is None:
+        return None
+    stripped = text.strip(" ")
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", stripped):
+        return None
+    value = int(decimal.Decimal(stripped))
+    return value if low <= value <= high else None
+
+
+def generated_numbers(count, seed=11):
+    rng = random.Random(seed)
+    texts = []
+    for _ in range(count):
+        sign = rng.choice(["", "", "-", "+"])
+        whole = rng.choice(["0", "1", "4", "231", "9223372036854775807", "9223372036854775808", "99999999999999999999", ""])
+        fraction = rng.choice(["", "", ".5", ".999", ".", ".0001"])
+        text = sign + whole + fraction
+        if rng.random() < 0.2:
+            text = rng.choice([" ", "  "]) + text + rng.choice(["", " "])
+        if rng.random() < 0.1:
+            text = rng.choice(["unknown", "five", "", "4,5", "1 2"])
+        texts.append(text)
+    return texts + [None]
+
+
+def test_parse_whole_number_matches_the_rule(spark):
+    from reelflow.functions import parse_whole_number
+
+    texts = generated_numbers(400)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", parse_whole_number(F.col("t"), "bigint").alias("n")).collect()
+    mismatches = [(r["t"], expected_whole_number(r["t"]), r["n"]) for r in rows if expected_whole_number(r["t"]) != r["n"]]
+    assert not mismatches, mismatches[:10]
+
+
+def test_sql_number_reading_matches_the_rule():
+    import duckdb
+
+    from reelflow.plans.vendor import whole_number_sql
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (t VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?)", [(x,) for x in generated_numbers(400)])
+    rows = con.sql(f"SELECT t, {whole_number_sql('t', 'BIGINT')} FROM t").fetchall()
+    mismatches = [(t, expected_whole_number(t), n) for t, n in rows if expected_whole_number(t) != n]
+    assert not mismatches, mismatches[:10]
