@@ -4,7 +4,7 @@ window.
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
 task.  Here rows are range-partitioned on the order, numbered inside each
 partition, and shifted by the row counts of all earlier partitions; only
-one count per partition reaches the driver's plan as a small join side.
+one count per partition is broadcast back as a small join side.
 """
 
 from __future__ import annotations
