@@ -54,6 +54,7 @@ class ReplayOutcome:
     status: dict = field(default_factory=dict)
     source_rows: dict = field(default_factory=dict)
     rows_after: dict = field(default_factory=dict)
+    rows_before: int = 0
 
     @property
     def applied(self) -> list:
@@ -228,7 +229,7 @@ def replay_upserts(
             rows = row["rows"]
         else:
             growth[row[_SEQ]] = row["rows"]
-    outcome = ReplayOutcome(deliveries=deliveries, status=status)
+    outcome = ReplayOutcome(deliveries=deliveries, status=status, rows_before=rows)
     for delivery in deliveries:
         if status[delivery] == "loaded":
             rows += growth.get(delivery, 0)

@@ -10,7 +10,6 @@ the last committed delivery and never applies one twice.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +70,7 @@ def merge_pending(
     untouched_rows = store.read(name, only_parts=set(keep)).count() if keep else 0
     for delivery in outcome.rows_after:
         outcome.rows_after[delivery] += untouched_rows
+    outcome.rows_before += untouched_rows
     return result, outcome, keep
 
 
@@ -125,19 +125,12 @@ def load_vendor_feeds(
         "reviews": _pending(conformed_reviews(review_feed), after),
         "authors": _pending(conformed_authors(author_feed), after),
     }
-    feeds = {"books": book_feed, "reviews": review_feed, "authors": author_feed}
-    union = reduce(
-        lambda a, b: a.unionByName(b), [_pending(feeds[name], after).select("delivered_at") for name in VENDOR_ORDER]
-    )
-    all_deliveries = {row["delivered_at"] for row in union.distinct().collect()}
     results: dict[str, DataFrame] = {}
     outcomes: dict[str, ReplayOutcome] = {}
     kept: dict[str, dict] = {}
     not_applied: set = set()
     for name in VENDOR_ORDER:
-        result, outcome, keep = merge_pending(
-            store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied, deliveries=all_deliveries
-        )
+        result, outcome, keep = merge_pending(store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied)
         results[name] = result
         outcomes[name] = outcome
         if keep is not None:
@@ -146,7 +139,7 @@ def load_vendor_feeds(
     deliveries = sorted(set().union(*[o.deliveries for o in outcomes.values()]))
     if not deliveries:
         return _current(store, "load_log")
-    log_rows = [row for name in VENDOR_ORDER for row in outcomes[name].rows(name)]
+    log_rows = _load_log_rows(outcomes, deliveries)
     log = _current(store, "load_log").unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
     store.commit(
         {**results, "load_log": log},
@@ -158,6 +151,29 @@ def load_vendor_feeds(
     return store.read("load_log")
 
 
+def _load_log_rows(outcomes: dict[str, ReplayOutcome], deliveries: list) -> list[tuple]:
+    """One log row per table and delivery of any feed.  A delivery without
+    rows in a feed is an empty merge for that table (loaded, nothing
+    offered), or skipped when an earlier table of that delivery failed."""
+    rows = []
+    blocked: set = set()
+    for name in VENDOR_ORDER:
+        outcome = outcomes[name]
+        table_rows = outcome.rows_before
+        for delivery in deliveries:
+            if delivery in outcome.status:
+                status = outcome.status[delivery]
+                offered = outcome.source_rows[delivery]
+                table_rows = outcome.rows_after[delivery]
+            else:
+                status = "skipped" if delivery in blocked else "loaded"
+                offered = 0
+            rows.append((name, delivery, status, offered, table_rows))
+            if status != "loaded":
+                blocked.add(delivery)
+    return rows
+
+
 def replay_deliveries(store: TableStore, name: str, source: DataFrame, keys=None) -> DataFrame:
     """Upsert every pending delivery of ``source`` into table ``name`` in
     delivery order and commit; a restart resumes after the last applied
