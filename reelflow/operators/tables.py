@@ -203,7 +203,11 @@ class TableStore:
         if layout is None:
             conformed.write.mode("errorifexists").parquet(location)
             return location, None
-        conformed.withColumn("_part", layout()).write.mode("errorifexists").partitionBy("_part").parquet(location)
+        # Rebalancing on the part lets adaptive execution write each part from
+        # a few well-sized tasks (splitting a busy part) instead of one small
+        # file per task and part.
+        laid_out = conformed.withColumn("_part", layout()).hint("rebalance", "_part")
+        laid_out.write.mode("errorifexists").partitionBy("_part").parquet(location)
         parts = dict(keep_parts or {})
         parts.update({part: f"{location}/_part={part}" for part in self._written_parts(location)})
         return location, parts
