@@ -54,9 +54,13 @@ def fit_rate_model(training: DataFrame) -> PipelineModel:
     return pipeline.fit(training.withColumn("target", (F.col("rate") - 1).cast("double")))
 
 
-def impute_review_rate(latest: DataFrame) -> DataFrame:
+def impute_review_rate(latest: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """One row per current review row: key, stored rate, held_out and an
-    integer predicted rate 1-5 (never NULL)."""
+    integer predicted rate 1-5 (never NULL).
+
+    Without ``model`` one is fitted on the rows that are not held out and
+    carry a rate in 1-5; a fitted model can be saved with ``model.save`` and
+    passed in later runs (``PipelineModel.load``) to skip fitting."""
     rows = materialize(latest.select(
         "movie_title",
         "book_name",
@@ -65,8 +69,8 @@ def impute_review_rate(latest: DataFrame) -> DataFrame:
         held_out(F.col("created_at")).alias("held_out"),
         review_tokens(F.col("text"), F.col("label")).alias("tokens"),
     ))
-    training = rows.where(~F.col("held_out") & F.col("rate").between(1, 5))
-    model = fit_rate_model(training)
+    if model is None:
+        model = fit_rate_model(rows.where(~F.col("held_out") & F.col("rate").between(1, 5)))
     predicted = model.transform(rows)
     return predicted.select(
         "movie_title",

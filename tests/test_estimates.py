@@ -86,3 +86,19 @@ def test_rating_model_quality_on_held_out_rows(spark, medium_dir):
     left = {tuple(r[k] for k in key): r["predicted_rate"] for r in predicted.collect()}
     right = {tuple(r[k] for k in key): r["predicted_rate"] for r in again.collect()}
     assert left == right
+
+
+def test_saved_rating_model_gives_the_same_predictions(spark, small_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    latest = vendor.latest_review_versions(vendor.conformed_reviews(read_landed(spark, small_dir, "review_feed")))
+    rows = latest.select(
+        "rate", imputation.held_out(F.col("created_at")).alias("held_out"),
+        imputation.review_tokens(F.col("text"), F.col("label")).alias("tokens"),
+    )
+    model = imputation.fit_rate_model(rows.where(~F.col("held_out") & F.col("rate").between(1, 5)))
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    first = sorted(map(tuple, imputation.impute_review_rate(latest, model).collect()), key=repr)
+    second = sorted(map(tuple, imputation.impute_review_rate(latest, loaded).collect()), key=repr)
+    assert first == second
