@@ -70,3 +70,46 @@ def test_matched_and_orphan_rows_partition_the_child(spark, children, parents):
     matched = sum(1 for c in children if c is not None and c in set(parents))
     assert sum(orphans.values()) + matched == len(children)
     assert set(orphans) == {c for c in children if c is None or c not in set(parents)}
+
+
+def _brute_force_peaks(intervals):
+    """Per day: the most intervals open at one instant, and the first such instant."""
+    import datetime as dt
+
+    events = {}
+    for start, end in intervals:
+        day = start.date()
+        while dt.datetime.combine(day, dt.time()) < end:
+            midnight = dt.datetime.combine(day, dt.time())
+            candidates = {max(start, midnight)}
+            candidates |= {s for s, e in intervals if midnight <= s < midnight + dt.timedelta(days=1)}
+            events.setdefault(day, set()).update(candidates)
+            day += dt.timedelta(days=1)
+    peaks = {}
+    for day, instants in events.items():
+        best = None
+        for t in sorted(instants):
+            open_now = sum(1 for s, e in intervals if s <= t < e)
+            if best is None or open_now > best[0]:
+                best = (open_now, t)
+        peaks[day] = best
+    return peaks
+
+
+@SETTINGS
+@given(
+    spans=st.lists(
+        st.tuples(st.integers(0, 3 * 24 * 60), st.integers(1, 2 * 24 * 60)), min_size=1, max_size=8
+    )
+)
+def test_peak_concurrency_equals_brute_force(spark, spans):
+    import datetime as dt
+
+    from reelflow.plans.concurrency import peak_concurrency
+
+    base = dt.datetime(2026, 3, 1)
+    intervals = [(base + dt.timedelta(minutes=a), base + dt.timedelta(minutes=a + b)) for a, b in spans]
+    intervals.append((base + dt.timedelta(days=1) - dt.timedelta(microseconds=1), base + dt.timedelta(days=1)))
+    df = spark.createDataFrame(intervals, "start_at timestamp, end_at timestamp")
+    got = {r["view_date"]: (r["peak_sessions"], r["peak_at"]) for r in peak_concurrency(df).collect()}
+    assert got == _brute_force_peaks(intervals)
