@@ -113,3 +113,20 @@ def test_peak_concurrency_equals_brute_force(spark, spans):
     df = spark.createDataFrame(intervals, "start_at timestamp, end_at timestamp")
     got = {r["view_date"]: (r["peak_sessions"], r["peak_at"]) for r in peak_concurrency(df).collect()}
     assert got == _brute_force_peaks(intervals)
+
+
+@SETTINGS
+@given(scores=st.lists(st.integers(0, 4), min_size=0, max_size=40), with_null=st.booleans())
+def test_global_rank_follows_the_order(spark, scores, with_null):
+    from pyspark.sql import functions as F
+
+    from reelflow.operators.ranking import global_rank
+
+    rows = [(f"t{i:03d}", s) for i, s in enumerate(scores)]
+    if with_null:
+        rows.append((None, 2))
+    df = spark.createDataFrame(rows, "name string, score int")
+    ranked = global_rank(df, [F.col("score").desc(), F.col("name").asc_nulls_last()], "position", partitions=4)
+    got = {(r["name"], r["score"]): r["position"] for r in ranked.collect()}
+    expected_order = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert got == {row: i + 1 for i, row in enumerate(expected_order)}
