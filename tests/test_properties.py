@@ -130,3 +130,32 @@ def test_global_rank_follows_the_order(spark, scores, with_null):
     got = {(r["name"], r["score"]): r["position"] for r in ranked.collect()}
     expected_order = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert got == {row: i + 1 for i, row in enumerate(expected_order)}
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from([1, 2, 3]),
+            st.one_of(st.none(), st.sampled_from(["a", "b"])),
+            st.one_of(st.none(), st.lists(st.sampled_from(["x", "y"]), max_size=2)),
+        ),
+        max_size=12,
+    )
+)
+def test_exact_repeats_equal_counting(spark, rows):
+    import datetime as dt
+
+    from reelflow.plans.vendor import exact_repeats_per_delivery
+
+    base = dt.datetime(2026, 1, 5)
+    data = [(base + dt.timedelta(days=7 * d), text, tags) for d, text, tags in rows]
+    df = spark.createDataFrame(data, "delivered_at timestamp, text string, tags array<string>")
+    got = {r["delivered_at"]: r["exact_repeats"] for r in exact_repeats_per_delivery(df).collect()}
+    expected = {}
+    for delivery in {row[0] for row in data}:
+        copies = [(t, tuple(g) if g is not None else None) for d, t, g in data if d == delivery]
+        repeats = len(copies) - len(set(copies))
+        if repeats:
+            expected[delivery] = repeats
+    assert {d: n for d, n in got.items() if n} == expected
