@@ -293,14 +293,18 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
     the latest delivery, then greatest updated_at, rate, label, text (NULL
     lowest), with the number of deliveries carrying the key.
 
-    ``max`` over a struct picks the row in one partial aggregation, so a key
-    re-sent many times is combined on the map side.
+    ``max`` over a struct picks the row; a first aggregation per key and
+    delivery combines re-sent copies on the map side, and the second counts
+    the deliveries of each key without a distinct aggregate.
     """
-    pick = F.max(F.struct("delivered_at", "updated_at", "rate", "label", "text")).alias("_row")
-    latest = (
+    row = F.struct("delivered_at", "updated_at", "rate", "label", "text")
+    per_delivery = (
         reviews.where(F.col("movie_title").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy(*REVIEW_KEY)
-        .agg(pick, F.countDistinct("delivered_at").alias("versions"))
+        .groupBy(*REVIEW_KEY, "delivered_at")
+        .agg(F.max(row).alias("_row"))
+    )
+    latest = per_delivery.groupBy(*REVIEW_KEY).agg(
+        F.max("_row").alias("_row"), F.count(F.lit(1)).alias("versions")
     )
     return latest.select(
         *REVIEW_KEY,
