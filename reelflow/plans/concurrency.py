@@ -1,4 +1,5 @@
-"""Peak concurrent sessions per day, by a partitioned sweep line.
+"""Peak concurrent sessions per day (and per account, to find shared
+accounts), by a partitioned sweep line.
 
 Each session interval [start, end) becomes +1 at its start and -1 at its
 end, split at UTC midnights (an interval carried into a day starts there at
@@ -19,8 +20,8 @@ from pyspark.sql.window import Window
 
 from reelflow.functions import day_start, utc_date
 from reelflow.plans.catalog import distinct_sessions
-from reelflow.sources import read_landed
 from reelflow.plans.sql_text import utc_wall_clock
+from reelflow.sources import read_landed
 
 BUCKET_MICROS = 60_000_000
 
