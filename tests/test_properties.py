@@ -159,3 +159,47 @@ def test_exact_repeats_equal_counting(spark, rows):
         if repeats:
             expected[delivery] = repeats
     assert {d: n for d, n in got.items() if n} == expected
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["m1", "m2"]),
+            st.one_of(st.none(), st.sampled_from(["b1", "b2"])),
+            st.integers(0, 2),
+            st.one_of(st.none(), st.integers(0, 3)),
+            st.one_of(st.none(), st.integers(1, 5)),
+            st.one_of(st.none(), st.sampled_from(["neg", "POS"])),
+            st.one_of(st.none(), st.sampled_from(["a", "b"])),
+        ),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_latest_versions_pick_by_the_stated_order(spark, rows):
+    import datetime as dt
+
+    from reelflow.plans.vendor import latest_review_versions
+    from reelflow.sources import schemas as s
+
+    base = dt.datetime(2026, 1, 5)
+    data = [
+        (text, movie, book, base, None if upd is None else base + dt.timedelta(days=upd), label, rate,
+         base + dt.timedelta(days=7 * delivery))
+        for movie, book, delivery, upd, rate, label, text in rows
+    ]
+    schema = s.extend(s.REVIEWS, ("delivered_at", s.TIMESTAMP))
+    got = {(r["movie_title"], r["book_name"]): (r["delivered_at"], r["updated_at"], r["rate"], r["label"], r["text"], r["versions"])
+           for r in latest_review_versions(spark.createDataFrame(data, schema)).collect()}
+
+    def rank(row):
+        # NULL lowest in every position.
+        return tuple((value is not None, value) for value in (row[7], row[4], row[6], row[5], row[0]))
+
+    expected = {}
+    for key in {(r[1], r[2]) for r in data}:
+        group = [r for r in data if (r[1], r[2]) == key]
+        best = max(group, key=rank)
+        expected[key] = (best[7], best[4], best[6], best[5], best[0], len({r[7] for r in group}))
+    assert got == expected
