@@ -215,3 +215,18 @@ def test_refresh_rerun_replaces_and_create_discards(spark, small_dir):
     loads.create_media_tables(store)
     assert all(store.read(name).count() == 0 for name in schemas.STORED)
     assert {r["note"] for r in store.commits().where(F.col("note") != "refresh").collect()} >= set(schemas.DESCRIPTIONS.values())
+
+
+def test_vendor_load_with_an_empty_feed(spark, small_dir):
+    books = read_landed(spark, small_dir, "book_feed")
+    reviews = read_landed(spark, small_dir, "review_feed")
+    no_authors = empty_frame(spark, schemas.AUTHOR_FEED)
+    store = loads.media_store(spark, new_run_dir(spark, "test-empty-feed"))
+    loads.create_media_tables(store)
+    log = loads.load_vendor_feeds(store, books, reviews, no_authors).collect()
+    deliveries = {r[0] for r in books.select("delivered_at").union(reviews.select("delivered_at")).distinct().collect()}
+    assert len(log) == 3 * len(deliveries)
+    authors_rows = [r for r in log if r["table_name"] == "authors"]
+    assert all(r["source_rows"] == 0 and r["rows_after"] == 0 for r in authors_rows)
+    assert {r["status"] for r in authors_rows} <= {"loaded", "skipped"}
+    assert store.read("authors").count() == 0
