@@ -141,3 +141,13 @@ def test_hourly_stream_reports_windows_still_open(spark, small_dir):
     assert still_open.count() > 0
     closed = session_streams.read_sink(spark, f"{run}/hourly", schemas.HOURLY_VIEWING)
     assert_same_rows(closed.unionByName(still_open), landing, session_streams.HOURLY_VIEWING_SQL)
+
+
+def test_incremental_refresh_before_anything_landed(spark, small_dir):
+    landing = new_run_dir(spark, "test-empty-landing")
+    run = new_run_dir(spark, "test-empty-refresh")
+    read_landed(spark, small_dir, "movie_catalog").write.parquet(f"{landing}/movie_catalog.parquet")
+    spark.createDataFrame([], schemas.VIEWING_SESSIONS).write.parquet(f"{landing}/viewing_sessions.parquet")
+    result = session_streams.refresh_streams_incrementally(spark, landing, f"{run}/streams", f"{run}/checkpoint")
+    assert result.count() == 0
+    assert result.columns == schemas.STREAMS.names
