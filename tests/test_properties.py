@@ -203,3 +203,18 @@ def test_latest_versions_pick_by_the_stated_order(spark, rows):
         best = max(group, key=rank)
         expected[key] = (best[7], best[4], best[6], best[5], best[0], len({r[7] for r in group}))
     assert got == expected
+
+
+@SETTINGS
+@given(arrays=st.lists(st.one_of(st.none(), st.lists(st.one_of(st.none(), st.sampled_from(["a", "", "fr-ca", "a"])), max_size=4)), max_size=6))
+def test_joined_slugs_skip_nulls_and_keep_the_rest(spark, arrays):
+    from pyspark.sql import functions as F
+
+    from reelflow.operators import join_array_field
+
+    rows = [(i, None if a is None else [None if s is None else Row(id=None, label=None, slug=s) for s in a])
+            for i, a in enumerate(arrays)]
+    df = spark.createDataFrame(rows, "i int, nationalities array<struct<id: string, label: string, slug: string>>")
+    got = {r["i"]: r["joined"] for r in df.select("i", join_array_field(F.col("nationalities"), "slug").alias("joined")).collect()}
+    expected = {i: ",".join(s for s in (a or []) if s is not None) for i, a in enumerate(arrays)}
+    assert got == expected
