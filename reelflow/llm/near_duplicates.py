@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.documents import read_table
 from reelflow.llm.graph import connected_components
+from reelflow.llm.membership import may_contain, membership
 from reelflow.llm.text import joined_bytes, mix, signed, slices, word_hashes
 from reelflow.operators.tables import materialize
 
 SKETCH_BITS = 128
 _FACTORS = np.random.default_rng(7_919).integers(0, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: A filter's size in bits; more ids than it can tell apart only cost time.
-FILTER_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -147,32 +146,18 @@ def _sketches_agree(near: Similarity) -> Column:
     return different[0] + different[1] <= limit
 
 
-def _membership(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bit of every doc_id is set."""
-    place = F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 24)).bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = (
-        ids.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast((doc_id ^ shiftright(doc_id, 24)) & 63 as int))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).where("word IS NOT NULL").toPandas()
-    )
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    bitmap[0] |= 1  # rows without an id take place 0
-    return bitmap
-
-
 def confirm_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
     """Those ``pairs`` (a, b) of set ids whose full sets are near enough.
 
     The sets are built again from the texts, for the sets on a pair only: a
     bitmap of fixed size skips nearly all other documents."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    bitmap = docs.sparkSession.sparkContext.broadcast(_membership(ids.join(sets.select("set_id", "doc_id"), "set_id")))
+    bitmap = docs.sparkSession.sparkContext.broadcast(membership(ids.join(sets.select("set_id", "doc_id"), "set_id"), "doc_id"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-            place = (doc_ids ^ (doc_ids >> 24)) & (FILTER_BITS - 1)
-            wanted = batch.filter(pa.array((bitmap.value[place >> 6] >> (place & 63)) & 1 == 1))
+            wanted = batch.filter(pa.array(may_contain(bitmap.value, doc_ids) | batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)))
             for part in slices(iter([wanted]), "text"):
                 shingles, edges = _shingles(part, near.words)
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), signed(shingles))
