@@ -8,8 +8,8 @@ pairs, and the rest are confirmed on their full sets.
 
 Large groups of copies never produce all their pairs.  Equal sets are one
 vertex from the start.  In a node that stays crowded to the end, documents
-are first compared with one pivot, and later only across groups that aren't
-connected yet.
+are first compared with one pivot; those still apart meet only if they share
+one of their rarest shingles, which near sets always do.
 """
 
 from __future__ import annotations
@@ -131,10 +131,7 @@ def _place_in_nodes(sets: DataFrame, near: Similarity) -> DataFrame:
             .withColumn("node", F.when(F.col("crowded"), F.col(f"node_{level}")).otherwise(F.col("node")))
             .drop("crowded", f"node_{level}")
         )
-    shared = nodes.groupBy("node").agg(
-        F.count("*").alias("members"), F.min(F.xxhash64("node", "set_id")).alias("pivot_order")
-    ).where("members > 1")
-    return nodes.join(shared, "node")
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "node")
 
 
 def _sketches_agree(near: Similarity) -> Column:
@@ -146,12 +143,10 @@ def _sketches_agree(near: Similarity) -> Column:
     return different[0] + different[1] <= limit
 
 
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
-    """Those ``pairs`` (a, b) of set ids whose full sets are near enough.
-
-    The sets are built again from the texts, for the sets on a pair only: a
-    bitmap of fixed size skips nearly all other documents."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
+    """set_id and ``shingles`` of the sets in ``ids``, built again from the
+    texts: a bitmap of fixed size skips nearly all other documents."""
+    ids = materialize(ids.select("set_id").distinct())
     bitmap = docs.sparkSession.sparkContext.broadcast(membership(ids.join(sets.select("set_id", "doc_id"), "set_id"), "doc_id"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +159,11 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, near: Simi
                 yield pa.RecordBatch.from_arrays([signed(_set_ids(shingles, edges)), lists], ["set_id", "shingles"])
 
     full = docs.select("doc_id", "text").mapInArrow(build, "set_id long, shingles array<long>")
-    full = materialize(full.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.any_value("shingles").alias("shingles")))
+    return materialize(full.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.any_value("shingles").alias("shingles")))
+
+
+def confirm_pairs(pairs: DataFrame, full: DataFrame, near: Similarity) -> DataFrame:
+    """Those ``pairs`` (a, b) of set ids whose full sets are near enough."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -174,6 +173,26 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, near: Simi
     )
 
 
+def _pairs_by_rare_shingles(members: DataFrame, full: DataFrame, near: Similarity) -> DataFrame:
+    """All pairs among ``members`` (set_id, root) that may be near and aren't
+    connected, without comparing everything in a crowded node.
+
+    With shingles in order of rarity, two near sets share one so early that
+    the rest can still hold the overlap they need.  Copies with edits of
+    their own begin with shingles that nobody shares, and meet no one."""
+    tokens = full.join(members, "set_id").select("set_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    uses = tokens.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ordered = tokens.join(uses, "shingle").groupBy("set_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("s"))
+    first = F.slice("s", 1, (F.col("n") * (100 - near.percent) / 100).cast("int") + 1)
+    early = materialize(ordered.select("set_id", "root", "n", F.posexplode(first).alias("at", "s")).where("s.uses > 1").select("set_id", "root", "n", "at", "s.shingle"))
+    needed = near.percent * (F.col("x.n") + F.col("y.n")) / (100 + near.percent)
+    possible = (
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") > F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
+        & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed - 1e-6)
+    )
+    return early.alias("x").join(early.alias("y"), possible).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+
+
 def link_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``n_shingles`` (set size),
     ``set_id`` and ``component_id``, the smallest doc_id that links between
@@ -190,37 +209,31 @@ def link_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> Da
     )
     nodes = materialize(_place_in_nodes(sets.drop("doc_id"), near))
 
-    order = F.xxhash64("node", "set_id")
+    # The text that others were copied from shares the most nodes with them,
+    # so the set with the most company is the pivot that links most of a node.
     crowded = nodes.where(F.col("members") > near.small_node)
-    pivots = crowded.where(order == F.col("pivot_order"))
+    company = crowded.groupBy("set_id").agg(F.sum("members").alias("company"))
+    pivots = crowded.join(company, "set_id").groupBy("node").agg(
+        F.max(F.struct("company", "set_id", "sketch_a", "sketch_b")).alias("pivot")
+    ).select("node", "pivot.*")
     stars = (
         crowded.alias("x").join(pivots.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.set_id") != F.col("y.set_id")) & _sketches_agree(near))
         .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
     )
-    links = materialize(confirm_pairs(materialize(stars), docs, sets, near))
-    groups = materialize(connected_components(links))
-
-    # Within a node, sets of the largest connected group need no comparison
-    # with each other; every other set meets all members.
-    grouped = nodes.select("node", "set_id", "sketch_a", "sketch_b").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
-    largest = (
-        grouped.groupBy("node", "root").agg(F.count("*").alias("members"))
-        .groupBy("node").agg(F.max_by("root", "members").alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups")
-    )
-    grouped = materialize(grouped.join(largest, "node"))
+    crowd = full_sets(crowded, docs, sets, near)
+    links = materialize(confirm_pairs(stars, crowd, near))
+    groups = materialize(connected_components(links)).withColumnRenamed("id", "set_id")
+    members = crowded.select("set_id").distinct().join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    links = materialize(links.union(confirm_pairs(_pairs_by_rare_shingles(members, crowd, near), crowd, near)))
+
+    small = nodes.where(F.col("members") <= near.small_node).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     apart = (
-        (F.col("x.node") == F.col("y.node"))
-        & (F.col("x.root") != F.col("y.root"))
-        & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
-        & _sketches_agree(near)
-    )
-    pairs = (
-        grouped.where("root <> largest").alias("x").join(grouped.alias("y"), apart)
-        .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
+        (F.col("x.node") == F.col("y.node")) & (F.col("x.set_id") > F.col("y.set_id"))
+        & (F.col("x.root") != F.col("y.root")) & _sketches_agree(near)
     )
-    links = materialize(links.union(confirm_pairs(materialize(pairs), docs, sets, near)))
+    pairs = materialize(small.alias("x").join(small.alias("y"), apart).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), docs, sets, near)
+    links = materialize(links.union(confirm_pairs(pairs, full, near)))
     groups = connected_components(links).withColumnRenamed("id", "set_id")
     groups = materialize(groups.join(sets.select("set_id", "doc_id"), "set_id"))
     named = groups.join(groups.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
