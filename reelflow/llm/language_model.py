@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.documents import id_remainder, read_table
 from reelflow.llm.text import joined_bytes, mix, word_hashes
-from reelflow.operators.tables import materialize
 
 BLOCK_BYTES = 8 << 20
 #: Weight of the single-word model against a state's own counts.
@@ -111,12 +110,14 @@ def score_texts(docs: DataFrame, training: str, backoff: float = BACKOFF) -> Dat
         return pa.table([pa.array(c) for c in zip(*made)], ["range", "block", "kind", "counts", "tokens", "words"])
 
     counted = dealt.groupBy("block").applyInArrow(count, "range long, block long, kind long, keys binary, counts binary")
-    totals = materialize(counted.groupBy("range").applyInArrow(add_up, "range long, block long, kind long, counts binary, tokens long, words long"))
-    sums = totals.agg(F.sum("tokens"), F.sum("words")).first()
-    tokens, distinct = sums[0] or 0, sums[1] or 0
+    totals = counted.groupBy("range").applyInArrow(add_up, "range long, block long, kind long, counts binary, tokens long, words long")
+    # One row, joined within the same query so that texts are dealt out once.
+    sums = totals.agg(F.sum("tokens").alias("all_tokens"), F.sum("words").alias("all_words"))
+    totals = totals.drop("tokens", "words").join(F.broadcast(sums))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         words, pairs, rows = _tokens(block.column("text"))
+        tokens, distinct = counts.column("all_tokens")[0].as_py(), counts.column("all_words")[0].as_py()
         counts = counts.sort_by("range")
         known = []
         for kind, keys in enumerate((words, pairs)):
