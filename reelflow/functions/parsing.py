@@ -37,7 +37,7 @@ def parse_instant(text: Column) -> Column:
     text is first checked against the accepted shape, then read with one
     fixed pattern after a 'Z' is appended to zone-less text.
     """
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(F.trim(text), r"(\.\d{6})\d+", "$1")  # instants hold microseconds
     zoned = F.when(trimmed.rlike(ZONE_SUFFIX), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(trimmed.rlike(INSTANT_PATTERN), F.try_to_timestamp(zoned, F.lit(INSTANT_FORMAT)))
 
@@ -50,4 +50,8 @@ def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:
     NULL.  Going through a decimal keeps large integers exact, where a double
     would round them.
     """
-    return F.trim(text).try_cast("decimal(38,10)").try_cast(data_type)
+    trimmed = F.trim(text)
+    # Plain decimals lose their fraction as text: a cast would round a long one.
+    whole = F.regexp_replace(trimmed, r"^([+-]?)(\d*)\.\d*$", "$10$2")
+    plain = F.when(trimmed.rlike(r"^[+-]?(\d+\.\d*|\.\d+)$"), whole).otherwise(trimmed)
+    return plain.try_cast("decimal(38,10)").try_cast(data_type)

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.tables import materialize
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 _SEQ = "_delivery"
 _FIRST = "_first_delivery"
 _LAST = "_last_delivery"
@@ -108,6 +109,16 @@ def resolve_outcomes(
     return status
 
 
+def to_micros(instant: dt.datetime) -> int:
+    """Microseconds since 1970 of an instant; one without a zone is local."""
+    return (instant.astimezone(dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> dt.datetime:
+    """The instant, in UTC."""
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
 def replay_upserts(
     target: DataFrame,
     source: DataFrame,
@@ -127,8 +138,9 @@ def replay_upserts(
     """
     columns = target.columns
     keys = list(keys)
-    skipped = set(skipped)
-    src = materialize(source.select(*[F.col(c) for c in columns], F.col(order_column).alias(_SEQ)))
+    # Deliveries travel as microseconds: a local clock repeats an hour a year.
+    skipped = {to_micros(d) for d in skipped}
+    src = materialize(source.select(*[F.col(c) for c in columns], F.unix_micros(order_column).alias(_SEQ)))
 
     active = src.where(~F.col(_SEQ).isin(list(skipped))) if skipped else src
     keyed = active.where(~_any_null(keys))
@@ -166,7 +178,7 @@ def replay_upserts(
         else:
             repeated_in_table.add(row["_a"])
     for delivery in deliveries:
-        offered.setdefault(delivery, 0)
+        offered.setdefault(to_micros(delivery), 0)
     deliveries = sorted(offered)
 
     status = resolve_outcomes(deliveries, repeated_in_table, repeated_after, skipped)
@@ -229,19 +241,22 @@ def replay_upserts(
             rows = row["rows"]
         else:
             growth[row[_SEQ]] = row["rows"]
-    outcome = ReplayOutcome(deliveries=deliveries, status=status, rows_before=rows)
-    for delivery in deliveries:
+    instants = {d: from_micros(d) for d in deliveries}
+    outcome = ReplayOutcome(
+        deliveries=list(instants.values()), status={instants[d]: s for d, s in status.items()}, rows_before=rows
+    )
+    for delivery, instant in instants.items():
         if status[delivery] == "loaded":
             rows += growth.get(delivery, 0)
-        outcome.source_rows[delivery] = 0 if status[delivery] == "skipped" else offered[delivery]
-        outcome.rows_after[delivery] = rows
+        outcome.source_rows[instant] = 0 if status[delivery] == "skipped" else offered[delivery]
+        outcome.rows_after[instant] = rows
     return result, outcome
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, str]:
     """Merge one source into ``target``; returns the new table and 'loaded'
     or 'failed' (the target unchanged)."""
-    tagged = source.withColumn(_SEQ + "_single", F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
+    tagged = source.withColumn(_SEQ + "_single", F.lit(EPOCH))
     result, outcome = replay_upserts(target, tagged, keys, order_column=_SEQ + "_single")
     if not outcome.deliveries:
         return target, "loaded"

@@ -44,17 +44,18 @@ def flatten_structs(df: DataFrame) -> DataFrame:
     """One column per struct leaf, named by the leaf name only.
 
     ``a.b.c`` becomes a column ``c``; a leaf is NULL when any enclosing struct
-    is NULL.  Two leaves with the same name raise ``LeafNameCollision`` while
-    the plan is built, before any row is read.  A single ``select``, so the
+    is NULL.  Two leaves with the same name (as the session compares
+    names) raise ``LeafNameCollision`` while the plan is built, before any row is read.  A single ``select``, so the
     scan only reads the leaves later used.
     """
     paths = struct_leaves(df.schema)
     seen: dict[str, tuple[str, ...]] = {}
+    exact_case = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
     for path in paths:
-        leaf = path[-1]
+        leaf = path[-1] if exact_case else path[-1].lower()
         if leaf in seen:
             raise LeafNameCollision(
-                f"leaves {'.'.join(seen[leaf])!r} and {'.'.join(path)!r} both flatten to {leaf!r}"
+                f"leaves {'.'.join(seen[leaf])!r} and {'.'.join(path)!r} both flatten to {path[-1]!r}"
             )
         seen[leaf] = path
     return df.select(*[leaf_column(path).alias(path[-1]) for path in paths])

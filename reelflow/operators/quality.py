@@ -16,10 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelflow.sources import schemas
-
-REPORT_SCHEMA = schemas.QUALITY_REPORT
-SAMPLE_SCHEMA = schemas.KEY_SAMPLE
 
 
 def _report(df: DataFrame) -> DataFrame:

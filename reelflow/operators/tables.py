@@ -129,7 +129,7 @@ class TableStore:
         # The commit log is small metadata (one row per table version); it is
         # read once and kept until this store commits again.
         if self._log is None:
-            self._log = self.commits().collect()
+            self._log = self.commits().withColumn("last_delivery", F.unix_micros("last_delivery")).collect()
         return self._log
 
     def refresh(self) -> None:
@@ -141,14 +141,13 @@ class TableStore:
         rows = [r for r in self._commit_rows() if r["table_name"] == name]
         return max(rows, key=lambda r: r["version"]) if rows else None
 
-    def last_delivery(self, names) -> object:
-        """The latest delivery recorded by commits of any of ``names``."""
-        values = [
-            r["last_delivery"]
-            for r in self._commit_rows()
-            if r["table_name"] in set(names) and r["last_delivery"] is not None
-        ]
-        return max(values) if values else None
+    def last_delivery(self, name: str) -> dt.datetime | None:
+        """The last delivery that the latest version of a table holds; None
+        for a table that was just created."""
+        latest = self.latest(name)
+        if latest is None or latest["last_delivery"] is None:
+            return None
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest["last_delivery"])
 
     def committed_run(self, run_id: str) -> bool:
         """True when a commit carries ``run_id``."""
@@ -222,7 +221,7 @@ class TableStore:
     def commit(
         self,
         frames: dict[str, DataFrame],
-        last_delivery: dt.datetime | None = None,
+        last_delivery: dict[str, dt.datetime | None] | None = None,
         run_id: str | None = None,
         note: str | dict[str, str] | None = None,
         keep_parts: dict[str, dict[str, str]] | None = None,
@@ -232,7 +231,8 @@ class TableStore:
         Every table is staged first; then one commit-log append makes all of
         them visible at once.  If staging fails, no table changes.  For a
         laid-out table, ``keep_parts`` names the previous version's parts
-        that the new version reuses unchanged.
+        that the new version reuses unchanged.  ``last_delivery`` gives the
+        last delivery that each table's new version holds.
         """
         written = {name: self.stage(name, df, (keep_parts or {}).get(name)) for name, df in frames.items()}
         staged = {name: location for name, (location, _) in written.items()}
@@ -248,7 +248,7 @@ class TableStore:
                 versions[name],
                 location,
                 now,
-                last_delivery,
+                (last_delivery or {}).get(name),
                 run_id,
                 notes.get(name),
                 None if written[name][1] is None else json.dumps(written[name][1], sort_keys=True),

@@ -54,6 +54,10 @@ def fit_rate_model(training: DataFrame) -> PipelineModel:
     return pipeline.fit(training.withColumn("target", (F.col("rate") - 1).cast("double")))
 
 
+#: Predicted where no review carries a rate to learn from.
+MIDDLE_RATE = 3
+
+
 def impute_review_rate(latest: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """One row per current review row: key, stored rate, held_out and an
     integer predicted rate 1-5 (never NULL).
@@ -70,7 +74,10 @@ def impute_review_rate(latest: DataFrame, model: PipelineModel | None = None) ->
         review_tokens(F.col("text"), F.col("label")).alias("tokens"),
     ))
     if model is None:
-        model = fit_rate_model(rows.where(~F.col("held_out") & F.col("rate").between(1, 5)))
+        usable = rows.where(~F.col("held_out") & F.col("rate").between(1, 5))
+        if usable.isEmpty():
+            return rows.drop("tokens").withColumn("predicted_rate", F.lit(MIDDLE_RATE))
+        model = fit_rate_model(usable)
     predicted = model.transform(rows)
     return predicted.select(
         "movie_title",

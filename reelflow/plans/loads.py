@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions import utc_month_start
 from reelflow.operators import TableStore, replay_upserts
-from reelflow.operators.merge import ReplayOutcome
+from reelflow.operators.merge import ReplayOutcome, from_micros
 from reelflow.operators.tables import empty_frame, rows_frame
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
 from reelflow.plans.vendor import conformed_authors, conformed_books, conformed_reviews
@@ -91,10 +91,6 @@ def refresh_movies_and_streams(store: TableStore, catalog: DataFrame, sessions:
     return store.read("streams")
 
 
-def _last_delivery(store: TableStore, tables: list[str]):
-    return store.last_delivery(tables)
-
-
 def _current(store: TableStore, name: str) -> DataFrame:
     if store.exists(name):
         return store.read(name)
@@ -116,20 +112,30 @@ def load_vendor_feeds(
 
     A failed merge leaves its table unchanged and skips the delivery's later
     tables; the next delivery proceeds.  The three tables and the load log
-    are committed together, recording the last delivery applied, so a
-    restart resumes after it.  Returns the whole load log.
+    are committed together, recording the last delivery that each table
+    holds, so a restart resumes after it and a feed may land later than the
+    others.  Returns the whole load log.
     """
-    after = _last_delivery(store, VENDOR_ORDER)
+    after = {name: store.last_delivery(name) for name in VENDOR_ORDER}
     sources = {
-        "books": _pending(conformed_books(book_feed), after),
-        "reviews": _pending(conformed_reviews(review_feed), after),
-        "authors": _pending(conformed_authors(author_feed), after),
+        "books": _pending(conformed_books(book_feed), after["books"]),
+        "reviews": _pending(conformed_reviews(review_feed), after["reviews"]),
+        "authors": _pending(conformed_authors(author_feed), after["authors"]),
     }
+    previous = _current(store, "load_log")
+    # One row for each table and delivery: what earlier runs decided.
+    logged = {
+        (r["table_name"], from_micros(r["micros"])): r["status"]
+        for r in previous.select("table_name", F.unix_micros("delivered_at").alias("micros"), "status").collect()
+    } if any(after.values()) else {}
     results: dict[str, DataFrame] = {}
     outcomes: dict[str, ReplayOutcome] = {}
     kept: dict[str, dict] = {}
     not_applied: set = set()
     for name in VENDOR_ORDER:
+        if name != VENDOR_ORDER[0]:
+            earlier = VENDOR_ORDER[VENDOR_ORDER.index(name) - 1]
+            not_applied |= {d for (table, d), status in logged.items() if table == earlier and status != "loaded"}
         result, outcome, keep = merge_pending(store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied)
         results[name] = result
         outcomes[name] = outcome
@@ -139,11 +145,18 @@ def load_vendor_feeds(
     deliveries = sorted(set().union(*[o.deliveries for o in outcomes.values()]))
     if not deliveries:
         return _current(store, "load_log")
-    log_rows = _load_log_rows(outcomes, deliveries)
-    log = _current(store, "load_log").unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
+    log_rows = [
+        row for row in _load_log_rows(outcomes, deliveries) if row[1] in outcomes[row[0]].status or row[:2] not in logged
+    ]
+    news = rows_frame(store.spark, log_rows, LOAD_LOG)
+    if logged:
+        previous = previous.join(news, ["table_name", "delivered_at"], "left_anti").select(*previous.columns)
+    else:
+        previous = previous.limit(0)
+    log = previous.unionByName(news)
     store.commit(
         {**results, "load_log": log},
-        last_delivery=deliveries[-1],
+        last_delivery={name: max(o.deliveries, default=after[name]) for name, o in outcomes.items()},
         run_id=uuid.uuid4().hex,
         note="vendor load",
         keep_parts=kept,
@@ -178,12 +191,12 @@ def replay_deliveries(store: TableStore, name: str, source: DataFrame, keys=None
     """Upsert every pending delivery of ``source`` into table ``name`` in
     delivery order and commit; a restart resumes after the last applied
     delivery.  Returns the stored table."""
-    after = _last_delivery(store, [name])
+    after = store.last_delivery(name)
     result, outcome, keep = merge_pending(store, name, _pending(source, after), keys or schemas.MERGE_KEYS[name])
     if outcome.deliveries:
         store.commit(
             {name: result},
-            last_delivery=outcome.deliveries[-1],
+            last_delivery={name: outcome.deliveries[-1]},
             note=f"replay {name}",
             keep_parts=None if keep is None else {name: keep},
         )

@@ -6,7 +6,6 @@ from reelflow.sources.readers import (
     read_csv,
     read_json,
     read_landed,
-    read_stored,
     stream_landed,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "read_csv",
     "read_json",
     "read_landed",
-    "read_stored",
     "stream_landed",
 ]

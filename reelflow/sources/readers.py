@@ -48,17 +48,20 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV text with a header line.
 
-    Comma separated, ``"`` quoting, UTF-8, empty fields as NULL.  ``path`` may
-    be a file, a directory or a glob, so large exports split into many tasks.
+    Comma separated, UTF-8, empty fields as NULL.  Quoted fields may hold
+    commas, and quotes written twice.  One large file is read by many tasks,
+    unless ``multi_line`` allows line breaks inside quoted fields.
     With ``schema`` given no inference pass is made; timestamps may carry an
     offset (``2021-12-12T10:31:04.000+0100``) and are read as instants.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][XXX][XX][X]")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
@@ -78,8 +81,3 @@ def read_json(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a stored table directory with its declared schema."""
-    return spark.read.schema(schemas.STORED[name]).parquet(path)

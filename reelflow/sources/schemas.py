@@ -163,4 +163,3 @@ COMMIT_LOG = struct(
 )
 QUARANTINED_SESSIONS = extend(VIEWING_SESSIONS, ("reason", STRING))
 HOURLY_VIEWING = struct(("window_start", TIMESTAMP), ("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", BIGINT))
-HOURLY_VIEWING_STATE = struct(("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", ArrayType(STRING, True)))

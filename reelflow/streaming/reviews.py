@@ -45,10 +45,10 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     log_rows = outcome.rows("reviews")
     previous = store.read("load_log") if store.exists("load_log") else empty_frame(store.spark, LOAD_LOG)
     log = previous.unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
-    last = outcome.deliveries[-1] if outcome.deliveries else None
+    last = max([*outcome.deliveries, *filter(None, [store.last_delivery("reviews")])], default=None)
     store.commit(
         {"reviews": result, "load_log": log},
-        last_delivery=last,
+        last_delivery={"reviews": last},
         run_id=marker,
         note="stream upsert",
         keep_parts=None if keep is None else {"reviews": keep},
@@ -67,11 +67,13 @@ def start_review_upsert(
     movie x book rows, conformed, and merged into ``store`` per micro-batch."""
     feed = stream_landed(spark, source_dir, "review_feed", max_files_per_trigger)
     reviews = conform_reviews(normalize_reviews(flatten_feed(feed)))
-    query_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    writer = (
-        reviews.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_review_batch(store, batch, batch_id, query_id))
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The id that the query keeps in its checkpoint, whatever the folder's name.
+        query_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        merge_review_batch(store, batch, batch_id, query_id)
+
+    writer = reviews.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -196,9 +196,9 @@ def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
     before its window's end plus 24 hours; a window is emitted once the
     landing-time watermark passes that point, when it can no longer change.
 
-    The cut-off is a row-level test on landing time, and landing order
-    drives the watermark, so the result does not depend on how rows are
-    cut into micro-batches.  Each window keeps its viewers as an append-only
+    The cut-off is a row-level test on landing time, and rows may land up to
+    an hour out of order, so the result does not depend on how rows are cut
+    into micro-batches.  Each window keeps its viewers as an append-only
     list in the RocksDB state store (each micro-batch appends the window's
     new e-mails in one call) and counts them once, when the window closes,
     so viewer counts are exact and no state value is rewritten whole.
@@ -207,7 +207,7 @@ def hourly_viewing_stream(enriched: DataFrame) -> DataFrame:
     window_start = utc_hour_start(F.col("start_at"))
     close = window_start + F.expr("INTERVAL 25 HOURS")
     counted = (
-        enriched.withWatermark("ingested_at", "1 second")
+        enriched.withWatermark("ingested_at", "1 hour")
         .withColumn("window_start", window_start)
         .where(F.col("ingested_at") < close)
         .select("window_start", "user_email", "watch_duration_mins", "ingested_at")

@@ -64,7 +64,7 @@ def test_replay_equals_sequential_merges(spark, seed):
     result, outcome = replay_upserts(frame(spark, table), deliveries_frame(spark, deliveries), ["k"])
     assert Counter(map(tuple, result.collect())) == Counter(expected)
     for d, (status, offered, rows_after) in statuses.items():
-        when = (START + d * DAY).replace(tzinfo=None)
+        when = START + d * DAY
         assert outcome.status[when] == status
         assert outcome.source_rows[when] == offered
         assert outcome.rows_after[when] == rows_after
