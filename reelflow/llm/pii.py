@@ -71,7 +71,7 @@ def personal_spans(text: Column) -> dict[str, Column]:
         "phone": find_spans(text, "phone", PHONE, F.contains(text, F.lit("+")) & digit),
         "iban": find_spans(text, "iban", IBAN, text.rlike(r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}")),
     }
-    small = r"^0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
+    small = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
     found["ip"] = F.filter(found["ip"], lambda s: F.forall(F.split(s["value"], r"\."), lambda part: part.rlike(small)))
     found["card"] = F.filter(found["card"], lambda s: _is_card(s["value"]))
     found["phone"] = F.filter(found["phone"], lambda s: F.length(_digits(s["value"])).between(9, 15))
