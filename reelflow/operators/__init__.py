@@ -11,10 +11,10 @@ from reelflow.operators.nested import (
 )
 from reelflow.operators.profile import null_profile
 from reelflow.operators.quality import (
+    failing_rows,
     foreign_key_check,
     not_empty_check,
     not_null_checks,
-    null_rows,
     orphan_sample,
     orphan_values,
     union_reports,
@@ -29,6 +29,7 @@ __all__ = [
     "conform",
     "enrich_with_runtime",
     "explode_pairs",
+    "failing_rows",
     "flatten_structs",
     "foreign_key_check",
     "join_array_field",
@@ -36,7 +37,6 @@ __all__ = [
     "not_empty_check",
     "not_null_checks",
     "null_profile",
-    "null_rows",
     "orphan_sample",
     "orphan_values",
     "replay_upserts",

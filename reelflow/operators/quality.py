@@ -28,9 +28,20 @@ def _report(df: DataFrame) -> DataFrame:
     )
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
+def failing_rows(
+    df: DataFrame, table_name: str, not_null: Sequence[str], references: dict[str, tuple[DataFrame, str]]
+) -> DataFrame:
+    """Rows that are NULL in a ``not_null`` column, or whose value in a column
+    of ``references`` isn't in the given column of its parent, with the list
+    of ``failed_checks``.  A NULL value has no parent."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in not_null]
+    columns = df.columns
+    for i, (column, (parent, parent_column)) in enumerate(references.items()):
+        known = parent.select(F.col(parent_column).alias(f"_parent_{i}")).where(F.col(f"_parent_{i}").isNotNull()).distinct()
+        df = df.join(known, F.col(column) == F.col(f"_parent_{i}"), "left")
+        checks.append(F.when(F.col(f"_parent_{i}").isNull(), F.lit(f"foreign_key:{column}")))
+    failed = df.withColumn("failed_checks", F.array_compact(F.array(*checks))).where(F.size("failed_checks") > 0)
+    return failed.select(F.lit(table_name).alias("table_name"), "failed_checks", *columns)
 
 
 def not_null_checks(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

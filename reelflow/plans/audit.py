@@ -8,10 +8,13 @@ and reviewed movies missing from the catalog as licensing candidates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import (
+    failing_rows,
     foreign_key_check,
     not_empty_check,
     not_null_checks,
@@ -61,6 +64,22 @@ def audit_media_tables(movies: DataFrame, books: DataFrame, reviews: DataFrame,
     )
 
 
+def audit_failing_rows(movies: DataFrame, books: DataFrame, reviews: DataFrame, authors: DataFrame) -> DataFrame:
+    """The stored rows that break a check, repeats kept, with the checks that
+    each breaks (``not_null:pages``, ``foreign_key:author``).  Columns that a
+    row's table doesn't have are NULL."""
+    reports = [
+        failing_rows(books, "books", BOOK_COLUMNS, {"author": (authors, "name")}),
+        failing_rows(authors, "authors", AUTHOR_COLUMNS, {}),
+        failing_rows(reviews, "reviews", REVIEW_COLUMNS, {"book_name": (books, "name"), "movie_title": (movies, "title")}),
+    ]
+    columns = [
+        "table_name", "failed_checks", "name", "author", "pages", "publisher", "birth_date", "died_at", "nationalities",
+        "text", "movie_title", "book_name", "created_at", "updated_at", "label", "rate",
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports).select(columns)
+
+
 def check_tables_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: row_count and passed = row_count > 0."""
     return union_reports([not_empty_check(df, name) for name, df in tables.items()])
@@ -135,6 +154,11 @@ def audit_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_reviews(store.read("reviews"), store.read("books"), store.read("movies"))
 
 
+def audit_failing_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = build_media_tables(spark, source_dir, streams=False)
+    return audit_failing_rows(store.read("movies"), store.read("books"), store.read("reviews"), store.read("authors"))
+
+
 def check_tables_not_empty_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = build_media_tables(spark, source_dir)
     return check_tables_not_empty({name: store.read(name) for name in STORED_TABLES})

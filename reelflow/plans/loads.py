@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelflow.functions import utc_month_start
 from reelflow.operators import TableStore, replay_upserts
 from reelflow.operators.merge import ReplayOutcome, from_micros
-from reelflow.operators.tables import empty_frame, rows_frame
+from reelflow.operators.tables import empty_frame, materialize, rows_frame
 from reelflow.plans.catalog import enrich_sessions, normalize_movies, quarantine_sessions
 from reelflow.plans.vendor import conformed_authors, conformed_books, conformed_reviews
 from reelflow.sources import read_csv, read_json, read_landed, schemas
@@ -30,6 +30,7 @@ QUARANTINED_SESSIONS = schemas.QUARANTINED_SESSIONS
 MEDIA_SCHEMAS = {
     **schemas.STORED,
     "load_log": LOAD_LOG,
+    "audit_report": schemas.QUALITY_REPORT,
     "accepted_sessions": ACCEPTED_SESSIONS,
     "quarantined_sessions": QUARANTINED_SESSIONS,
 }
@@ -91,6 +92,48 @@ def refresh_movies_and_streams(store: TableStore, catalog: DataFrame, sessions:
     return store.read("streams")
 
 
+def incremental_streams_store(spark: SparkSession, root: str) -> TableStore:
+    """The streams table under ``root`` with one part for each run that
+    appended to it, and the sessions of the last instant processed."""
+    tables = {"streams": schemas.STREAMS, "last_landed": schemas.VIEWING_SESSIONS}
+    return TableStore(spark, root, tables, {"streams": lambda: F.lit(uuid.uuid4().hex)})
+
+
+def refresh_streams_incrementally(store: TableStore, catalog: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Enrich the sessions that no earlier run has processed and append them.
+    Returns the streams table.
+
+    Sessions land in the order of ``ingested_at``, in one growing file or in
+    many.  The table's last version holds the last instant processed; more
+    sessions may have landed at that instant since, so its rows are counted
+    against those already taken.  Rows and progress are committed together,
+    so an interrupted run can be repeated.
+    """
+    after = store.last_delivery("streams")
+    sessions = sessions.select(schemas.VIEWING_SESSIONS.names)
+    if after is None:
+        fresh = materialize(sessions)
+    else:
+        taken = store.read("last_landed")
+        at_last = sessions.where(F.col("ingested_at") == F.lit(after)).exceptAll(taken)
+        fresh = materialize(sessions.where(F.col("ingested_at") > F.lit(after)).unionByName(at_last))
+    latest = fresh.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if latest is None:
+        return _current(store, "streams")
+    last = from_micros(latest)
+    last_landed = fresh.where(F.col("ingested_at") == F.lit(last))
+    store.commit(
+        {
+            "streams": enrich_sessions(fresh, normalize_movies(catalog)),
+            "last_landed": last_landed.unionByName(taken) if last == after else last_landed,
+        },
+        last_delivery={"streams": last},
+        note="append sessions",
+        keep_parts={"streams": store.parts("streams") or {}},
+    )
+    return store.read("streams")
+
+
 def _current(store: TableStore, name: str) -> DataFrame:
     if store.exists(name):
         return store.read(name)
@@ -257,6 +300,14 @@ def refresh_movies_and_streams_job(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+def incremental_streams_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh_streams_incrementally(
+        incremental_streams_store(spark, new_run_dir(spark, "incremental-streams")),
+        read_landed(spark, source_dir, "movie_catalog"),
+        read_landed(spark, source_dir, "viewing_sessions"),
+    )
+
+
 def load_vendor_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = media_store(spark, new_run_dir(spark, "vendor-load"))
     create_media_tables(store)

@@ -128,13 +128,7 @@ STORED = {
 }
 
 # One-line descriptions kept with each stored table.
-DESCRIPTIONS = {
-    "movies": "Movie catalog with lower-cased titles",
-    "streams": "Viewing sessions matched to catalog runtimes, with minutes watched and watch ratio",
-    "books": "Vendor books, upserted on (name, author)",
-    "reviews": "Vendor reviews expanded to movie x book rows, upserted on (movie_title, created_at)",
-    "authors": "Vendor authors with comma-joined nationality slugs, upserted on name",
-}
+DESCRIPTIONS = {name: f"table with {name}" for name in STORED}
 
 # Natural keys used by the vendor merges.
 MERGE_KEYS = {

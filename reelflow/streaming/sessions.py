@@ -68,21 +68,6 @@ def start_enrich_sessions(
     return start_parquet_sink(enrich_session_stream(sessions, movies), sink, checkpoint, available_now)
 
 
-def refresh_streams_incrementally(
-    spark: SparkSession, source_dir: str, streams_dir: str, checkpoint: str
-) -> DataFrame:
-    """One append-only refresh run: enrich every landed session file not
-    processed by an earlier run and append it to ``streams_dir``.
-
-    The checkpoint remembers processed files, and the sink's commit log
-    makes an interrupted run safe to repeat: nothing is lost or doubled.
-    Returns the streams table after the run.
-    """
-    query = start_enrich_sessions(spark, source_dir, streams_dir, checkpoint, available_now=True)
-    query.awaitTermination()
-    return read_sink(spark, streams_dir, STREAMS)
-
-
 # De-duplication.
 
 
@@ -254,11 +239,6 @@ def stream_enrich_sessions_job(spark: SparkSession, source_dir: str) -> DataFram
     return read_sink(spark, f"{run}/streams", STREAMS)
 
 
-def incremental_streams_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "incremental-streams")
-    return refresh_streams_incrementally(spark, source_dir, f"{run}/streams", f"{run}/checkpoint")
-
-
 def stream_dedupe_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-dedupe")
     sessions = stream_landed(spark, source_dir, "viewing_sessions")

@@ -59,6 +59,8 @@ def test_book_and_author_summaries(spark, built):
     con_store = _ReplayStore(store, {"books": books, "authors": authors})
     _check(reviews.book_review_summary(latest, books, authors), con_store, source_dir, reviews.BOOK_REVIEW_SUMMARY_SQL)
     _check(reviews.author_book_summary(books, latest), con_store, source_dir, reviews.AUTHOR_BOOK_SUMMARY_SQL)
+    movies = store.read("movies")
+    _check(reviews.enrich_reviews(latest, books, authors, movies), con_store, source_dir, reviews.ENRICHED_REVIEWS_SQL)
     _check(reviews.nationality_author_counts(authors), con_store, source_dir, reviews.NATIONALITY_AUTHOR_COUNTS_SQL)
     _check(reviews.publisher_book_summary(books), con_store, source_dir, reviews.PUBLISHER_BOOK_SUMMARY_SQL)
 

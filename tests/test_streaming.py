@@ -63,24 +63,6 @@ def test_enrichment_stream_in_parts_with_restart(spark, landed_parts, source):
     assert multiset(map(tuple, result.collect())) == multiset(map(tuple, expected.collect()))
 
 
-def test_incremental_refresh_appends_only_new_rows(spark, small_dir):
-    landing = new_run_dir(spark, "test-incremental-landing")
-    run = new_run_dir(spark, "test-incremental")
-    table = read_landed(spark, small_dir, "viewing_sessions")
-    read_landed(spark, small_dir, "movie_catalog").write.parquet(f"{landing}/movie_catalog.parquet")
-    ordered = table.withColumn("_n", F.unix_micros("ingested_at"))
-    middle = ordered.approxQuantile("_n", [0.5], 0.0)[0]
-    ordered.where(F.col("_n") <= middle).drop("_n").write.parquet(f"{landing}/viewing_sessions.parquet")
-    first = session_streams.refresh_streams_incrementally(spark, landing, f"{run}/streams", f"{run}/checkpoint")
-    first_count = first.count()
-    repeat = session_streams.refresh_streams_incrementally(spark, landing, f"{run}/streams", f"{run}/checkpoint")
-    assert repeat.count() == first_count
-    ordered.where(F.col("_n") > middle).drop("_n").write.mode("append").parquet(f"{landing}/viewing_sessions.parquet")
-    final = session_streams.refresh_streams_incrementally(spark, landing, f"{run}/streams", f"{run}/checkpoint")
-    expected = catalog.enrich_sessions_job(spark, small_dir)
-    assert multiset(map(tuple, final.collect())) == multiset(map(tuple, expected.collect()))
-
-
 def test_dedupe_stream_matches_first_landings(spark, landed_parts, source):
     run = new_run_dir(spark, "test-stream-dedupe")
     for max_files in (2, 1):
@@ -141,13 +123,3 @@ def test_hourly_stream_reports_windows_still_open(spark, small_dir):
     assert still_open.count() > 0
     closed = session_streams.read_sink(spark, f"{run}/hourly", schemas.HOURLY_VIEWING)
     assert_same_rows(closed.unionByName(still_open), landing, session_streams.HOURLY_VIEWING_SQL)
-
-
-def test_incremental_refresh_before_anything_landed(spark, small_dir):
-    landing = new_run_dir(spark, "test-empty-landing")
-    run = new_run_dir(spark, "test-empty-refresh")
-    read_landed(spark, small_dir, "movie_catalog").write.parquet(f"{landing}/movie_catalog.parquet")
-    spark.createDataFrame([], schemas.VIEWING_SESSIONS).write.parquet(f"{landing}/viewing_sessions.parquet")
-    result = session_streams.refresh_streams_incrementally(spark, landing, f"{run}/streams", f"{run}/checkpoint")
-    assert result.count() == 0
-    assert result.columns == schemas.STREAMS.names
