@@ -33,7 +33,8 @@ def stream_landed(
 
     A landed table may be one Parquet file or a directory that grows by new
     files; a single file is read through its folder with a name filter,
-    since a file stream source watches folders.
+    since a file stream source watches folders.  The stream reads each file
+    once, so rows added to a file later are not seen: land them in new files.
     """
     path = landed_path(source_dir, name)
     reader = spark.readStream.schema(schemas.LANDED[name])
