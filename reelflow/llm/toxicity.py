@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents gives the examples.  Terms whose use
-differs between toxic and harmless examples form the vocabulary, weighted by
-their inverse document frequency over the whole corpus.  Every document is
-compared with the examples by exact TF-IDF cosine through a block-max
-inverted index: blocks of examples are opened in the order of their upper
+A bounded sample of labelled documents gives the examples.  Terms that toxic
+examples use more often than chance explains form the vocabulary, weighted by
+their inverse document frequency over the whole corpus and by how clearly
+they speak for a toxic text.  All other terms are left out of the comparison.
+Every document is compared with the examples by exact cosine of these weights
+through a block-max inverted index: blocks of examples are opened in the order of their upper
 bounds, until no unopened block can hold a nearer example.  The neighbours
 vote with weights that fall with distance.
 """
@@ -25,13 +26,10 @@ from reelflow.llm.text import NON_LETTERS, joined_bytes, lower_case, rolling, si
 #: The sample's bound, and the largest vocabulary kept from it.
 MAX_EXAMPLES = 16_000
 MAX_TERMS = 2_000
-#: How many standard errors a term's use must differ between the labels;
-#: high, because a million terms are tested and rare ones are far from normal.
-MIN_CONTRAST = 10.0
-#: How many times as often one label must use it as the other.
+#: Share of the vocabulary that may be there by chance.
+MAX_FALSE_SHARE = 0.1
+#: How many times as often toxic examples must use a term as harmless ones.
 MIN_RATIO = 3.0
-#: In how many contexts it must stand.
-MIN_CONTEXTS = 8
 #: Bytes of the word prefixes that count as terms beside whole words.
 PREFIXES = (4, 5, 7)
 BLOCK = 64
@@ -68,9 +66,42 @@ def _term_counts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rows[first], hashes[first], np.diff(np.append(first, len(hashes)))
 
 
-def _vocabulary(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms that toxic and harmless examples use at
-    clearly different rates (a two-proportion z-test)."""
+def _chances(n: int, toxic: int, used: int) -> tuple[int, np.ndarray]:
+    """The fewest toxic examples among ``used`` of ``n``, and from there on
+    the chance of at least so many when labels and terms are unrelated."""
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1)))])
+
+    def ways(a, b):
+        return logs[a] - logs[b] - logs[a - b]
+
+    among = np.arange(max(0, used - (n - toxic)), min(used, toxic) + 1)
+    exact = np.exp(ways(toxic, among) + ways(n - toxic, used - among) - ways(n, used))
+    return int(among[0]), np.cumsum(exact[::-1])[::-1]
+
+
+def _clear_counts(n: int, toxic: int, used: np.ndarray, with_toxic: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The chance of each pair of counts that ``terms`` terms share, or
+    infinity where it isn't small enough.
+
+    The bound is the highest at which chance alone explains at most
+    ``MAX_FALSE_SHARE`` of the terms below it.  It follows from the counts
+    themselves, so few examples suffice for terms that are clear in them."""
+    bounds = 2.0 ** -np.arange(4, 200)
+    expected, chance = np.zeros(len(bounds)), np.ones(len(used))
+    for count in np.unique(used):
+        own = used == count
+        fewest, tail = _chances(n, toxic, int(count))
+        chance[own] = tail[with_toxic[own] - fewest]
+        reachable = np.append(0.0, tail[::-1])
+        expected += terms[own].sum() * reachable[np.searchsorted(reachable, bounds, "right") - 1]
+    found = np.array([terms[chance <= bound].sum() for bound in bounds])
+    good = np.flatnonzero((found > 0) & (expected <= MAX_FALSE_SHARE * found))
+    return np.where(chance <= (bounds[good[0]] if len(good) else -1), chance, np.inf)
+
+
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the terms that toxic examples use clearly more often,
+    and the logarithm of how many times as often."""
 
     def count(batches):
         for part in slices(batches, "text"):
@@ -83,24 +114,31 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
             )
 
     sizes = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    n, toxic = sizes["n"], sizes["toxic"]
+    n, toxic = sizes["n"], int(sizes["toxic"])
     if not 0 < toxic < n:
-        return np.zeros(0, np.uint64)
-    rate = F.col("used") / n
-    contrast = (F.col("toxic") / toxic - (F.col("used") - F.col("toxic")) / (n - toxic)) / F.sqrt(
-        rate * (1 - rate) * (1 / toxic + 1 / (n - toxic)) + 1e-12
-    )
-    ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1) / (F.col("used") - F.col("toxic") + 0.5) * (n - toxic + 1))
-    terms = (
+        return np.zeros(0, np.uint64), np.zeros(0)
+    counted = (
         examples.mapInArrow(count, "term long, toxic double, used long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("used").alias("used"))
-        .where((F.abs(contrast) >= MIN_CONTRAST) & (F.abs(ratio) >= np.log(MIN_RATIO)))
-        .orderBy(F.abs(contrast).desc(), "term")
-        .limit(MAX_TERMS)
+        .agg(F.sum("toxic").cast("long").alias("toxic"), F.sum("used").alias("used"))
+        .where("used > 1")  # a term of one example says nothing about other texts
+        .persist()
     )
-    terms = np.sort(np.array([r["term"] for r in terms.collect()], np.int64).view(np.uint64))
-    return _in_varied_contexts(examples, terms)
+    pairs = counted.groupBy("used", "toxic").agg(F.count("*").alias("terms")).toArrow()
+    used, with_toxic, terms = (pairs.column(name).to_numpy() for name in ("used", "toxic", "terms"))
+    chance = _clear_counts(n, toxic, used, with_toxic, terms)
+    ratio = np.log((with_toxic + 0.5) / (toxic + 1) / (used - with_toxic + 0.5) * (n - toxic + 1))
+    clear = np.isfinite(chance) & (ratio >= np.log(MIN_RATIO))
+    chosen = pa.table({"used": used[clear], "toxic": with_toxic[clear], "chance": chance[clear], "ratio": ratio[clear]})
+    rows = []
+    if clear.any():
+        chosen = F.broadcast(examples.sparkSession.createDataFrame(chosen))
+        rows = counted.join(chosen, ["used", "toxic"]).orderBy("chance", "term").limit(MAX_TERMS).select("term", "ratio").collect()
+    counted.unpersist()
+    hashes, ratios = np.array([r["term"] for r in rows], np.int64).view(np.uint64), np.array([r["ratio"] for r in rows], float)
+    order = np.argsort(hashes)
+    varied = np.isin(hashes[order], _in_varied_contexts(examples, np.sort(hashes)))
+    return hashes[order][varied], ratios[order][varied]
 
 
 def _in_varied_contexts(examples: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -117,7 +155,7 @@ def _in_varied_contexts(examples: DataFrame, terms: np.ndarray) -> np.ndarray:
         examples.mapInArrow(contexts, "term long, before long")
         .groupBy("term", "before").agg(F.count("*").alias("uses"))
         .groupBy("term").agg(F.sum("uses").alias("uses"), F.count("*").alias("contexts"))
-        .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") > 0.5 * F.col("uses")))
+        .where(F.col("contexts") > 0.5 * F.col("uses"))
     )
     return np.sort(np.array([r["term"] for r in varied.collect()], np.int64).view(np.uint64))
 
@@ -156,7 +194,7 @@ class ExampleIndex:
     ``MAX_EXAMPLES`` and ``MAX_TERMS``."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    term_weights: np.ndarray
     postings: list[tuple[np.ndarray, np.ndarray]]  # by term: examples, weights
     block_max: np.ndarray  # term x block
     examples: np.ndarray  # documents behind each vector
@@ -165,21 +203,21 @@ class ExampleIndex:
     plain: tuple[float, float]  # documents and toxic ones without a known term
 
     @classmethod
-    def build(cls, vocabulary: np.ndarray, idf: np.ndarray, vectors: list, plain: tuple[float, float]) -> ExampleIndex:
+    def build(cls, vocabulary: np.ndarray, term_weights: np.ndarray, vectors: list, plain: tuple[float, float]) -> ExampleIndex:
         # Examples with the same leading terms share blocks, so bounds are tight.
         vectors = sorted(vectors, key=lambda v: (list(v["terms"]), list(v["counts"])))
         by_term: list[tuple[list, list]] = [([], []) for _ in vocabulary]
         block_max = np.zeros((len(vocabulary), max(1, -(-len(vectors) // BLOCK))))
         for i, v in enumerate(vectors):
             terms = np.array(v["terms"])
-            weights = _weights(np.array(v["counts"]), idf[terms])
+            weights = _weights(np.array(v["counts"]), term_weights[terms])
             for term, weight in zip(terms, weights):
                 by_term[term][0].append(i)
                 by_term[term][1].append(weight)
             block_max[terms, i // BLOCK] = np.maximum(block_max[terms, i // BLOCK], weights)
         postings = [(np.array(i, np.int64), np.array(w)) for i, w in by_term]
         columns = (np.array([v[name] for v in vectors]) for name in ("examples", "toxic", "first_id"))
-        return cls(vocabulary, idf, postings, block_max, *columns, plain)
+        return cls(vocabulary, term_weights, postings, block_max, *columns, plain)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k example vectors of the highest cosine (ties included), found
@@ -214,16 +252,16 @@ class ExampleIndex:
         prior = (self.plain[1] + self.toxic.sum() + 1) / (self.plain[0] + self.examples.sum() + 2)
         if not len(terms):
             return (self.plain[1] + prior) / (self.plain[0] + 1), []
-        found, cosines = self.nearest(terms, _weights(counts, self.idf[terms]), k)
-        votes = np.clip(cosines, 0, 1) ** 4
-        share = (votes @ self.toxic[found] + prior) / (votes @ self.examples[found] + 1)
+        found, cosines = self.nearest(terms, _weights(counts, self.term_weights[terms]), k)
+        votes = np.clip(cosines, 0, 1) ** 2
+        share = (votes @ self.toxic[found] + 0.5 * prior) / (votes @ self.examples[found] + 0.5)
         closest = np.lexsort((self.first_id[found], -np.round(cosines, 9)))[:3]
         return float(share), [int(i) for i in self.first_id[found][closest]]
 
 
-def _weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit-length TF-IDF weights with dampened counts."""
-    weights = (1 + np.log(counts)) * idf
+def _weights(counts: np.ndarray, term_weights: np.ndarray) -> np.ndarray:
+    """Unit-length weights with dampened counts."""
+    weights = (1 + np.log(counts)) * term_weights
     return weights / np.sqrt(weights @ weights)
 
 
@@ -237,8 +275,8 @@ def fit_examples(labelled: DataFrame, corpus: DataFrame) -> ExampleIndex:
     if total > MAX_EXAMPLES:  # thin by hash first, so that only few texts are sorted
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(1_000_003 * 1.1 * MAX_EXAMPLES / total))
     examples = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES) if total > MAX_EXAMPLES else rows
-    vocabulary = _vocabulary(examples)
-    idf = _inverse_frequencies(corpus, vocabulary)
+    vocabulary, ratios = _vocabulary(examples)
+    term_weights = _inverse_frequencies(corpus, vocabulary) * ratios**2
 
     def vectors(batches):
         for part in slices(batches, "text"):
@@ -262,7 +300,7 @@ def fit_examples(labelled: DataFrame, corpus: DataFrame) -> ExampleIndex:
     )
     plain = [v for v in grouped if not v["terms"]]
     return ExampleIndex.build(
-        vocabulary, idf, [v for v in grouped if v["terms"]],
+        vocabulary, term_weights, [v for v in grouped if v["terms"]],
         (sum(v["examples"] for v in plain), sum(v["toxic"] for v in plain)),
     )
 

@@ -87,3 +87,15 @@ def test_toxicity_learns_words_and_leaves_clean_texts(spark):
     scored = toxicity.score_toxicity(labelled.where("doc_id >= 600"), index).collect()
     assert all(r["predicted"] == int(r["doc_id"] % 5 == 0) for r in scored)
     assert toxicity.fit_examples(labelled.limit(0), labelled).score([], [], 5)[0] == pytest.approx(0.5)
+
+
+def test_toxicity_learns_from_few_examples(spark):
+    # Invented insults and filler for the test.
+    def filler(i):
+        return " ".join("lorem"[k % 5] + chr(97 + i * k % 23) + chr(97 + i * k % 19) for k in range(1, 9))
+
+    rows = [(i, f"{filler(i)} {'glorp' if i % 12 else 'snarf'} {filler(i + 7)}" if i % 6 == 0 else filler(i), int(i % 6 == 0)) for i in range(72)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(100, f"{filler(101)} glorp {filler(5)}"), (101, f"{filler(50)} snarf"), (102, filler(103))], "doc_id long, text string")
+    scored = toxicity.score_toxicity(new, toxicity.fit_examples(labelled, labelled)).orderBy("doc_id").collect()
+    assert [r["predicted"] for r in scored] == [1, 1, 0]
