@@ -4,8 +4,9 @@ shares of the tokens.
 Iterative proportional fitting scales the token weight of every (source,
 language, topic) cell to one marginal after the other until all agree.  The
 ratio of a cell's fitted weight to its tokens is the rate at which its
-documents are wanted; the rates are scaled to the share of tokens to keep
-and become sampling probabilities.  Documents are only ever aggregated to
+documents are wanted.  As no document is taken twice, targets far from today's
+shares leave fewer tokens: given targets are met and the kept share follows,
+while default targets are as even as the kept share allows.  Documents are only ever aggregated to
 cells, and all of it is built-in DataFrame operations.
 """
 
@@ -102,13 +103,42 @@ def _scale(cells: DataFrame, keep: float) -> float:
     return 2.0**high
 
 
+def sampling_rates(cells: DataFrame, targets: DataFrame | None, keep: float) -> DataFrame:
+    """``cells`` (source, lang, topic, tokens) with the ``probability`` of
+    their documents.
+
+    With ``targets``, the expected sample has these shares and the share
+    ``keep`` of the tokens, or less where a cell is too small for more.
+    Without them, it has the share ``keep``, and small cells stay whole while
+    large ones are thinned towards ``even_targets``."""
+    fitted = rake(cells, even_targets(cells) if targets is None else targets)
+    whole = fitted.agg(F.sum("tokens").alias("whole"))
+    # Relative to today's share, so that rates don't depend on the corpus' size.
+    rates = materialize(fitted.join(F.broadcast(whole)).withColumn("rate", F.col("weight") / (F.col("tokens") / F.col("whole"))).drop("weight", "whole"))
+    if targets is None:
+        scale = _scale(rates, keep)
+    else:
+        scale = min(keep, 1 / (rates.agg(F.max("rate")).first()[0] or 1.0))
+    return rates.withColumn("probability", F.least(F.lit(1.0), F.col("rate") * scale)).drop("rate")
+
+
+def reachable_targets(cells: DataFrame, keep: float = 0.8) -> DataFrame:
+    """The default target shares (dimension, value, share): as near to
+    ``even_targets`` as a sample of the share ``keep`` can come."""
+    rates = materialize(sampling_rates(cells, None, keep).withColumn("taken", F.col("tokens") * F.col("probability")))
+    whole = F.broadcast(rates.agg(F.sum("taken").alias("whole")))
+    tables = [rates.groupBy(F.col(d).alias("value")).agg(F.sum("taken").alias("taken")).join(whole).select(F.lit(d).alias("dimension"), "value", (F.col("taken") / F.col("whole")).alias("share")) for d in DIMENSIONS]
+    return reduce(DataFrame.union, tables)
+
+
 def mix_to_targets(docs: DataFrame, targets: DataFrame | None = None, keep: float = 0.8, seed: int = 17) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, source, lang) with its sampling
     decision: ``topic``, ``tokens``, ``probability`` and ``kept``.
 
-    ``targets`` has the columns dimension, value and share; without it,
-    shares lie between today's and equal ones.  ``keep`` is the expected
-    share of tokens that stay.  A null source or language is a value of its
+    ``targets`` has the columns dimension, value and share.  The sample meets
+    them, and ``keep`` is the most of the tokens that may stay: fewer do if a
+    target asks for more than there is.  Without ``targets``, the expected
+    share ``keep`` stays and the shares are those of ``reachable_targets``.  A null source or language is a value of its
     own, ``(none)``.  Texts without tokens have no share and stay.  The
     decision depends on the id and ``seed`` alone, so repeated rows share it
     and a retried task repeats it.  Existing columns of these names are
@@ -122,10 +152,8 @@ def mix_to_targets(docs: DataFrame, targets: DataFrame | None = None, keep: floa
     cells = materialize(
         sized.where("tokens > 0").groupBy(*[F.col(n).alias(d) for d, n in names.items()], "topic").agg(F.sum("tokens").alias("tokens"))
     )
-    rates = rake(cells, targets if targets is not None else even_targets(cells)).withColumn("rate", F.try_divide("weight", "tokens") * F.lit(1.0))
-    rates = materialize(rates.select(*[F.col(d).alias(n) for d, n in names.items()], "topic", "tokens", "rate"))
-    scale = _scale(rates, keep)
-    rates = rates.drop("tokens").withColumn("probability", F.least(F.lit(1.0), F.col("rate") * scale)).drop("rate")
+    rates = sampling_rates(cells, targets, keep)
+    rates = materialize(rates.select(*[F.col(d).alias(n) for d, n in names.items()], "topic", "probability"))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 32)) / float(1 << 32)

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reelflow.llm.graph import connected_components
-from reelflow.llm.mixing import mix_to_targets, rake
+from reelflow.llm.mixing import mix_to_targets, rake, reachable_targets
 from reelflow.llm.near_duplicates import Similarity, keep_one_of_each_group, link_near_duplicates
 from reelflow.llm.repeated_passages import remove_repeated_passages
 from reelflow.llm.top_k import top_k
@@ -84,3 +84,16 @@ def test_mixing_decides_for_every_row(odd_documents):
     assert len(mixed) == len(ROWS)
     assert all(r["kept"] for r in mixed if r["tokens"] == 0)
     assert mix_to_targets(odd_documents.limit(0)).count() == 0
+
+
+def test_sample_has_the_target_shares(spark):
+    rows = [(i, "word " * 200, "ab"[i % 10 == 0], "xyz"[min(i % 7, 2)]) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    wanted = {("source", "a"): 0.5, ("source", "b"): 0.5, ("lang", "x"): 0.3, ("lang", "y"): 0.3, ("lang", "z"): 0.4}
+    targets = spark.createDataFrame([(*k, v) for k, v in wanted.items()], "dimension string, value string, share double")
+    cells = docs.groupBy("source", "lang", F.lit("prose").alias("topic")).agg(F.sum(F.lit(250)).alias("tokens"))
+    reachable = {(r["dimension"], r["value"]): r["share"] for r in reachable_targets(cells).collect()}
+    for given, shares in ((targets, wanted), (None, reachable)):
+        kept = [r for r in mix_to_targets(docs, given).collect() if r["kept"]]
+        for (dimension, value), share in shares.items():
+            assert abs(sum(r[dimension] == value for r in kept) / len(kept) - share) < 0.04
