@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reelflow.llm.graph import connected_components
-from reelflow.llm.mixing import mix_to_targets, rake, reachable_targets
+from reelflow.llm.mixing import mix_to_targets, rake, reachable_targets, sampling_rates
 from reelflow.llm.near_duplicates import Similarity, keep_one_of_each_group, link_near_duplicates
 from reelflow.llm.repeated_passages import remove_repeated_passages
 from reelflow.llm.top_k import top_k
@@ -97,3 +97,10 @@ def test_sample_has_the_target_shares(spark):
         kept = [r for r in mix_to_targets(docs, given).collect() if r["kept"]]
         for (dimension, value), share in shares.items():
             assert abs(sum(r[dimension] == value for r in kept) / len(kept) - share) < 0.04
+
+
+def test_sampling_rates_do_not_depend_on_the_size(spark):
+    for size in (1, 10**13):
+        cells = spark.createDataFrame([(s, "x", "t", n * size) for s, n in (("a", 900), ("b", 90), ("c", 10))], "source string, lang string, topic string, tokens long")
+        kept = sampling_rates(cells, None, 0.8).agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0]
+        assert abs(kept - 0.8) < 0.001
