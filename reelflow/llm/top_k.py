@@ -131,14 +131,22 @@ class BitSlicedIndex:
         return np.flatnonzero(np.unpackbits((over | equal).view(np.uint8), bitorder="little")[: len(self.ids)])
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the block's k best rows but the query's
-        own id; equal scores go to the smaller id."""
-        # One more than k, and all that tie with it, in case the query is among them.
-        found = self.candidates(query, k + int((self.ids == query_id).sum()))
-        found = found[self.ids[found] != query_id]
-        scores = self.components[found] @ query
-        best = np.lexsort((self.ids[found], -scores))[:k]
-        return self.ids[found][best], scores[best]
+        """The block's k best ids but the query's own, each with the exact
+        score of its best row; equal scores go to the smaller id."""
+        rows = k + int((self.ids == query_id).sum())
+        while True:
+            found = self.candidates(query, rows)
+            scores = self.components[found] @ query
+            if rows < len(found):  # below the last of these rows, others may be missing
+                sure = scores >= np.partition(scores, -rows)[-rows]
+                found, scores = found[sure], scores[sure]
+            other = self.ids[found] != query_id
+            ids, scores = self.ids[found][other], scores[other]
+            order = np.lexsort((ids, -scores))
+            best = order[np.sort(np.unique(ids[order], return_index=True)[1])][:k]
+            if len(best) == k or rows >= len(self.ids):
+                return ids[best], scores[best]
+            rows *= 4  # repeated ids took the places of others
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

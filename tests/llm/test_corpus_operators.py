@@ -99,6 +99,13 @@ def test_sample_has_the_target_shares(spark):
             assert abs(sum(r[dimension] == value for r in kept) / len(kept) - share) < 0.04
 
 
+def test_top_k_ranks_repeated_ids_once(spark):
+    rows = [(1, [1.0, 0.0])] + [(2, [9.0, 0.0])] * 40 + [(i, [9.0 - i / 4, 1.0]) for i in range(3, 30)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = top_k(vectors, vectors.where("vec_id = 1"), 5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [2, 3, 4, 5, 6]
+
+
 def test_sampling_rates_do_not_depend_on_the_size(spark):
     for size in (1, 10**13):
         cells = spark.createDataFrame([(s, "x", "t", n * size) for s, n in (("a", 900), ("b", 90), ("c", 10))], "source string, lang string, topic string, tokens long")
