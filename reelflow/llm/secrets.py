@@ -5,8 +5,9 @@ strings.  Any other long string is put to a battery of randomness tests for
 its inferred encoding: chi-squared uniformity over the alphabet, a runs test
 and serial correlation.  Short strings pass such tests by luck more often,
 so a decoy of the same length, taken from the text before it, is tested with
-each string; a class of lengths counts only while few decoys pass.  All of it
-is built-in column expressions.
+each string.  The worst of the three results is a string's distance from
+random, and each class of lengths gets the widest limit on it within which
+decoys are few.  All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ ALPHABETS = {
 }
 #: Standard errors at which one of the three tests rejects, for 1 % together.
 REJECT = 2.94
-#: Characters tested at most; more add no certainty.
-TESTED = 256
+#: Characters tested at most.
+WINDOW = 256
+#: Steps to one standard error in which limits are set.
+STEPS = 50
 #: Lengths by eights, up to one class for 40 and more.
 LONGEST_CLASS = 5
 MAX_FALSE_SHARE = 0.1
@@ -44,12 +47,12 @@ def _encoding(value: Column) -> Column:
     return F.when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[A-Z2-7]+$"), "base32").otherwise("base64")
 
 
-def _looks_random(value: Column, encoding: str) -> Column:
-    """True when no test rejects that the characters are drawn evenly and
-    independently from the encoding's alphabet."""
+def _distance(text: Column, encoding: str) -> Column:
+    """The most standard errors by which a test finds that the characters
+    aren't drawn evenly and independently from the encoding's alphabet."""
     alphabet = ALPHABETS[encoding]
     size = len(alphabet)
-    text = F.substring(F.translate(value, "-_", "+/"), 1, TESTED)
+    text = F.translate(text, "-_", "+/")
     n = F.length(text).cast("double")
     squares = F.aggregate(F.lit(list(alphabet)), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))
     free = size - 1
@@ -66,21 +69,34 @@ def _looks_random(value: Column, encoding: str) -> Column:
             (state["products"] + F.when(first, 0.0).otherwise(now * state["last"])).alias("products"),
         )
 
-    def verdict(state: Column) -> Column:
+    def worst(state: Column) -> Column:
         high, low = state["high"], n - state["high"]
         expected = 2 * high * low / n
         spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-9)))
         serial = state["products"] / ((size * size - 1) / 12) / F.sqrt(n - 1)
-        return (F.abs(state["changes"] - expected) <= REJECT * spread) & (F.abs(serial) <= REJECT)
+        return F.greatest(F.abs(state["changes"] - expected) / spread, F.abs(serial))
+
+    # Most strings are uneven, which is cheaper to see than the rest.
+    ordered = F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, step, worst)
+    return F.when(uniform <= REJECT, F.greatest(uniform, ordered)).otherwise(uniform)
+
 
-    return (uniform <= REJECT) & F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, step, verdict)
+def _least_distance(value: Column, encoding: str) -> Column:
+    """The distance of the string's first characters."""
+    return _distance(F.substring(value, 1, WINDOW), encoding)
+
+
+def _looks_random(value: Column, encoding: str) -> Column:
+    """True when no test rejects the string."""
+    return _least_distance(value, encoding) <= REJECT
 
 
-def _passes(value: Column, encoding: Column) -> Column:
-    decided = F.lit(False)
+def _step(value: Column, encoding: Column) -> Column:
+    """The distance in whole steps; null when a test rejects the string."""
+    distance = F.lit(None).cast("double")
     for name in ALPHABETS:
-        decided = F.when(encoding == name, _looks_random(value, name)).otherwise(decided)
-    return decided
+        distance = F.when(encoding == name, _least_distance(value, name)).otherwise(distance)
+    return F.transform(F.array(distance), lambda d: F.when(d <= REJECT, F.ceil(F.greatest(d, F.lit(0.0)) * STEPS)))[0]
 
 
 def _tested(text: Column) -> Column:
@@ -94,20 +110,27 @@ def _tested(text: Column) -> Column:
         return F.struct(
             *[span[f].alias(f) for f in ("kind", "start", "end", "value")],
             F.concat_ws(":", encoding, F.floor(length / 8)).alias("class"),
-            _passes(span["value"], encoding).alias("passed"),
-            ((F.length(decoy) >= 16) & _passes(decoy, encoding)).alias("decoy_passed"),
+            _step(span["value"], encoding).alias("step"),
+            F.when(F.length(decoy) >= 16, _step(decoy, encoding)).alias("decoy_step"),
         )
 
-    return F.filter(F.transform(spans, test), lambda s: s["passed"] | s["decoy_passed"])
+    return F.filter(F.transform(spans, test), lambda s: s["step"].isNotNull() | s["decoy_step"].isNotNull())
 
 
-def trusted_classes(docs: DataFrame) -> list[str]:
-    """Classes of encoding and length in which strings of ordinary text pass
-    the tests at most a tenth as often as the strings found.  There are
-    fewer than 20 classes, whatever the input."""
-    tested = docs.select(F.explode(_tested(F.coalesce("text", F.lit("")))).alias("s")).select("s.class", "s.passed", "s.decoy_passed")
-    counts = tested.groupBy("class").agg(F.count_if("passed").alias("found"), F.count_if("decoy_passed").alias("false"))
-    return sorted(r["class"] for r in counts.where(F.col("found") * MAX_FALSE_SHARE >= F.col("false")).where("found > 0").collect())
+def class_limits(docs: DataFrame) -> dict[str, int]:
+    """For each class of encoding and length, the widest limit within which
+    strings of ordinary text are at most a tenth as many as the strings
+    found.  There are fewer than 20 classes of 150 steps, whatever the input."""
+    tested = docs.select(F.explode(_tested(F.coalesce("text", F.lit("")))).alias("s"))
+    sides = F.explode(F.array(*[F.struct(F.col(f"s.{name}").alias("step"), F.lit(weight).alias("decoy")) for name, weight in (("step", 0), ("decoy_step", 1))]))
+    counts = tested.select("s.class", sides.alias("side")).where("side.step IS NOT NULL").groupBy("class", "side.step").agg(F.count("*").alias("all"), F.sum("side.decoy").alias("decoys"))
+    limits, sums = {}, {}
+    for row in sorted(counts.collect(), key=lambda r: r["step"]):
+        found, decoys = sums.get(row["class"], (0, 0))
+        found, decoys = sums[row["class"]] = found + row["all"] - row["decoys"], decoys + row["decoys"]
+        if found and decoys <= MAX_FALSE_SHARE * found:
+            limits[row["class"]] = row["step"]
+    return limits
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -127,11 +150,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     access = F.filter(find_spans(text, "access", ACCESS, F.contains(text, F.lit("AKIA"))), lambda s: F.length(s["value"]) >= 18)
     found = F.concat(assign, access, find_spans(text, "hex", HEX, text.rlike("[0-9a-f]{16}")))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(*[s[f].alias(f) for f in ("start", "kind", "end", "value")]))
-    trusted = trusted_classes(docs)
+    limits = class_limits(docs)
     rank = {kind: i for i, kind in enumerate((*BASE_KINDS, "random"))}
     result = docs.withColumn("secrets", plain(found))
-    if trusted:
-        likely = F.filter(_tested(text), lambda s: s["passed"] & s["class"].isin(trusted))
+    if limits:
+        limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+        likely = F.filter(_tested(text), lambda s: F.coalesce(s["step"] <= F.element_at(limit, s["class"]), F.lit(False)))
         apart = F.filter(plain(likely), lambda s: ~F.exists("secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
         result = result.withColumn("secrets", F.concat("secrets", apart))
     order = lambda s: F.element_at(F.create_map(*[F.lit(x) for pair in rank.items() for x in pair]), s["kind"])

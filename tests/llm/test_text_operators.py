@@ -1,5 +1,7 @@
 """Operators that look at each text, against plain Python."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,15 @@ def test_toxicity_learns_from_few_examples(spark):
     new = spark.createDataFrame([(100, f"{filler(101)} glorp {filler(5)}"), (101, f"{filler(50)} snarf"), (102, filler(103))], "doc_id long, text string")
     scored = toxicity.score_toxicity(new, toxicity.fit_examples(labelled, labelled)).orderBy("doc_id").collect()
     assert [r["predicted"] for r in scored] == [1, 1, 0]
+
+
+def test_clear_random_strings_stay_beside_passing_decoys(spark):
+    # Keys and texts are made up for the test.
+    draw = random.Random(3)
+    drawn = spark.createDataFrame([("".join(draw.choices(secrets.ALPHABETS["base64"][:62], k=24)),) for _ in range(300)], "v string")
+    by_distance = [r[0] for r in drawn.withColumn("d", secrets._distance(F.col("v"), "base64")).where(F.col("d") < secrets.REJECT).orderBy("d").collect()]
+    clear, doubtful = by_distance[:10], by_distance[-4:]
+    texts = [f"see {key}" for key in clear] + [f"{text[:8]} {text[8:16]} {text[16:]} {'z' * 24}" for text in doubtful]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
+    assert all(found[i] == ([clear[i]] if i < 10 else []) for i in range(14))
