@@ -34,7 +34,7 @@ ALPHABETS = {
 }
 #: Standard errors at which one of the three tests rejects, for 1 % together.
 REJECT = 2.94
-#: Characters tested at most.
+#: Characters tested together; longer strings are tested window by window.
 WINDOW = 256
 #: Steps to one standard error in which limits are set.
 STEPS = 50
@@ -82,12 +82,14 @@ def _distance(text: Column, encoding: str) -> Column:
 
 
 def _least_distance(value: Column, encoding: str) -> Column:
-    """The distance of the string's first characters."""
-    return _distance(F.substring(value, 1, WINDOW), encoding)
+    """The distance of the most random window; windows cover the string."""
+    last = F.greatest(F.length(value) - (WINDOW - 1), F.lit(1))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(1), last, F.lit(WINDOW)), F.array(last)))
+    return F.array_min(F.transform(starts, lambda at: _distance(F.substr(value, at, F.lit(WINDOW)), encoding)))
 
 
 def _looks_random(value: Column, encoding: str) -> Column:
-    """True when no test rejects the string."""
+    """True when no test rejects some window of the string."""
     return _least_distance(value, encoding) <= REJECT
 
 

@@ -113,3 +113,11 @@ def test_clear_random_strings_stay_beside_passing_decoys(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: [s["value"] for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
     assert all(found[i] == ([clear[i]] if i < 10 else []) for i in range(14))
+
+
+def test_long_strings_are_tested_to_their_end(spark):
+    # The key is made up for the test.
+    draw = random.Random(5)
+    value = "A" * 300 + "".join(draw.choices(secrets.ALPHABETS["base64"], k=600))
+    rows = spark.createDataFrame([(value,), ("A" * 900,)], "v string")
+    assert [r[0] for r in rows.select(secrets._looks_random(F.col("v"), "base64")).collect()] == [True, False]
