@@ -181,7 +181,7 @@ def _streams(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich_sessions(read_landed(spark, source_dir, "viewing_sessions"), movies)
 
 
-def _streams_with_language(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_streams_with_language(spark: SparkSession, source_dir: str) -> DataFrame:
     movies = normalize_movies(read_landed(spark, source_dir, "movie_catalog"))
     return enrich_with_runtime(
         read_landed(spark, source_dir, "viewing_sessions"), movies, catalog_columns=["original_language"]
@@ -197,7 +197,7 @@ def daily_viewing_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_movies_per_language_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_movies_per_language(_streams_with_language(spark, source_dir))
+    return top_movies_per_language(read_streams_with_language(spark, source_dir))
 
 
 def user_watch_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def watch_completion_bands_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def language_watch_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return language_watch_share(_streams_with_language(spark, source_dir))
+    return language_watch_share(read_streams_with_language(spark, source_dir))
 
 
 def viewing_heatmap_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def viewer_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFr
 # SQL statements of the same results, for DuckDB over the landed tables.
 
 # Enriched sessions carrying the catalog language.
-_STREAMS_SQL = """
+STREAMS_WITH_LANGUAGE_SQL = """
 WITH movies AS (SELECT lower(title) AS title, duration_mins, original_language FROM movie_catalog),
 joined AS (
     SELECT lower(s.movie_title) AS movie_title, s.user_email, s.size_mb, s.start_at, s.end_at,
@@ -243,19 +243,19 @@ MOVIE_WATCH_SUMMARY_SQL = f"""
 SELECT movie_title, count(*) AS sessions, count(DISTINCT user_email) AS viewers,
        sum(watch_duration_mins) AS watch_minutes, avg(perc_watch_stream) AS avg_ratio,
        count(*) FILTER (WHERE perc_watch_stream >= 0.9) AS completed, sum(size_mb) AS megabytes
-FROM ({_STREAMS_SQL}) GROUP BY movie_title
+FROM ({STREAMS_WITH_LANGUAGE_SQL}) GROUP BY movie_title
 """
 
 DAILY_VIEWING_SQL = f"""
 SELECT CAST(start_at AT TIME ZONE 'UTC' AS DATE) AS view_date, count(*) AS sessions,
        count(DISTINCT user_email) AS viewers, count(DISTINCT movie_title) AS movies,
        sum(watch_duration_mins) AS watch_minutes, sum(size_mb) AS megabytes
-FROM ({_STREAMS_SQL}) GROUP BY 1
+FROM ({STREAMS_WITH_LANGUAGE_SQL}) GROUP BY 1
 """
 
 TOP_MOVIES_PER_LANGUAGE_SQL = f"""
 WITH counts AS (
-    SELECT original_language, movie_title, count(*) AS sessions FROM ({_STREAMS_SQL}) GROUP BY 1, 2
+    SELECT original_language, movie_title, count(*) AS sessions FROM ({STREAMS_WITH_LANGUAGE_SQL}) GROUP BY 1, 2
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY original_language ORDER BY sessions DESC, movie_title ASC) AS movie_rank
     FROM counts
@@ -269,7 +269,7 @@ USER_WATCH_PROFILE_SQL = utc_wall_clock(
 SELECT user_email, count(*) AS sessions, count(DISTINCT movie_title) AS movies,
        sum(watch_duration_mins) AS watch_minutes, min(start_at) AS first_start, max(start_at) AS last_start,
        avg(perc_watch_stream) AS avg_ratio
-FROM ({_STREAMS_SQL}) WHERE user_email IS NOT NULL GROUP BY user_email
+FROM ({STREAMS_WITH_LANGUAGE_SQL}) WHERE user_email IS NOT NULL GROUP BY user_email
 """,
     ['first_start', 'last_start'],
 )
@@ -284,7 +284,7 @@ WITH banded AS (
                 WHEN perc_watch_stream < 0.9 THEN 'under_90'
                 WHEN perc_watch_stream < 1.1 THEN 'full'
                 ELSE 'repeat' END AS band
-    FROM ({_STREAMS_SQL})
+    FROM ({STREAMS_WITH_LANGUAGE_SQL})
 ), counts AS (SELECT movie_title, band, count(*) AS sessions FROM banded GROUP BY 1, 2)
 SELECT movie_title, band, sessions,
        CAST(sessions AS DOUBLE) / sum(sessions) OVER (PARTITION BY movie_title) AS share
@@ -294,7 +294,7 @@ FROM counts
 LANGUAGE_WATCH_SHARE_SQL = f"""
 WITH per_language AS (
     SELECT original_language, count(*) AS sessions, sum(watch_duration_mins) AS watch_minutes
-    FROM ({_STREAMS_SQL}) GROUP BY 1
+    FROM ({STREAMS_WITH_LANGUAGE_SQL}) GROUP BY 1
 )
 SELECT original_language, sessions, watch_minutes,
        CAST(sessions AS DOUBLE) / sum(sessions) OVER () AS session_share,
@@ -313,13 +313,13 @@ FROM viewing_sessions GROUP BY 1, 2
 MONTHLY_ACTIVE_VIEWERS_SQL = f"""
 SELECT CAST(date_trunc('month', start_at AT TIME ZONE 'UTC') AS DATE) AS month_start,
        count(DISTINCT user_email) AS active_viewers, count(*) AS sessions, sum(watch_duration_mins) AS watch_minutes
-FROM ({_STREAMS_SQL}) GROUP BY 1
+FROM ({STREAMS_WITH_LANGUAGE_SQL}) GROUP BY 1
 """
 
 VIEWER_RETENTION_COHORTS_SQL = f"""
 WITH active AS (
     SELECT DISTINCT user_email, CAST(date_trunc('month', start_at AT TIME ZONE 'UTC') AS DATE) AS month
-    FROM ({_STREAMS_SQL}) WHERE user_email IS NOT NULL
+    FROM ({STREAMS_WITH_LANGUAGE_SQL}) WHERE user_email IS NOT NULL
 ), cohorts AS (
     SELECT user_email, min(month) AS cohort_month FROM active GROUP BY user_email
 ), counts AS (

@@ -102,3 +102,31 @@ def test_saved_rating_model_gives_the_same_predictions(spark, small_dir, tmp_pat
     first = sorted(map(tuple, imputation.impute_review_rate(latest, model).collect()), key=repr)
     second = sorted(map(tuple, imputation.impute_review_rate(latest, loaded).collect()), key=repr)
     assert first == second
+
+
+def _check_weekly_titles(sessions, found):
+    """Estimates within 0.1 % of the week; all titles of 1 %, none under 0.8 %."""
+    week = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("start_at") / 86400).cast("int")), "week")
+    exact = sessions.where("movie_title IS NOT NULL").groupBy(week.alias("week_start"), F.lower("movie_title").alias("movie_title")).count().collect()
+    totals = {}
+    for start, _, count in exact:
+        totals[start] = totals.get(start, 0) + count
+    exact = {(start, title): count for start, title, count in exact}
+    listed = {(r["week_start"], r["movie_title"]): r for r in found.collect()}
+    assert {key for key, count in exact.items() if count >= 0.01 * totals[key[0]]} <= set(listed)
+    for key, row in listed.items():
+        assert row["week_sessions"] == totals[key[0]] and exact[key] >= 0.008 * totals[key[0]]
+        assert abs(row["approx_sessions"] - exact[key]) <= 0.001 * totals[key[0]]
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_weekly_top_titles_of_the_landed_tables(spark, data_root, tables):
+    source_dir = os.path.join(data_root, tables)
+    _check_weekly_titles(read_landed(spark, source_dir, "viewing_sessions"), approx.approx_weekly_top_titles_job(spark, source_dir))
+
+
+def test_weekly_top_titles_among_more_titles_than_a_sketch_tracks(spark):
+    """Made-up sessions: titles in steps around 1 %, among 400,000 others."""
+    title = F.when(F.col("id") % 5 < 2, F.concat(F.lit("Hit "), F.floor(F.sqrt(F.col("id") % 1_600)))).otherwise(F.concat(F.lit("film "), "id"))
+    sessions = spark.range(700_000).select(title.alias("movie_title"), F.timestamp_seconds(F.lit(1_767_600_000) + F.col("id") % 900_000).alias("start_at"))
+    _check_weekly_titles(sessions, approx.approx_weekly_top_titles(approx.daily_title_sketches(sessions)))
