@@ -27,8 +27,9 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
-#: Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers; the memory is emptied when full.  Few
+#: words make up most of a text, so a short memory serves as well as a long one.
+REMEMBERED_WORDS = 100_000
 
 
 class _Remembered(dict):
@@ -54,21 +55,24 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     For byte-level BPE with the usual split pattern, no word crosses a blank
     between two visible characters, so words are encoded once and remembered.
     Any other tokenizer, and any text holding a special token, goes through
-    the tokenizer as a whole.
+    the tokenizer as a whole, which is only loaded then.
     """
-    from tokenizers import Tokenizer
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    @functools.cache
+    def tokenizer():
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(definition)
 
     def whole(text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(i.to_bytes(4, "little") for i in tokenizer().encode(text, add_special_tokens=False).ids)
 
-    encode = _byte_level_encode(json.loads(definition))
+    parsed = json.loads(definition)
+    encode, special = _byte_level_encode(parsed), [t["content"] for t in parsed.get("added_tokens") or []]
     if encode is None:
         return whole
     first, later = _Remembered(encode, ""), _Remembered(encode, " ")
-    special = [t["content"] for t in json.loads(definition).get("added_tokens") or []]
     blank_run, inner_blank = re.compile(r"\s \s|\s \Z"), re.compile(r"(?<=\S) (?=\S)")
 
     def remembered(text: str) -> bytes:

@@ -239,6 +239,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def remove_repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of all documents, as a checksum."""
+    """What is left of all documents, as a checksum and as ``text``, in which
+    a character that a cut went through is replaced by U+FFFD."""
     cut = remove_repeated_passages(read_table(spark, source_dir, "documents"))
-    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return cut.withColumns({"kept_sha256": F.sha2("kept", 256), "text": text}).drop("kept")
