@@ -38,9 +38,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.operators.tables import materialize
+from reelflow.operators.tables import EPOCH, materialize
 
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 _SEQ = "_delivery"
 _FIRST = "_first_delivery"
 _LAST = "_last_delivery"

@@ -1,33 +1,31 @@
-"""Stored tables: conformance to a declared schema and versioned writes.
-
-A stored table is a Parquet directory per version under one root folder,
-plus an append-only commit log (itself a small Parquet table).  A write
-first fills a fresh version directory and only then appends a commit row,
-so a failed or interrupted write leaves the previous version readable, and
-a rerun of an overwrite replaces rather than appends.  Readers always open
-the latest committed version.
-
-A table may declare a layout: a column expression over its key that splits
-it into parts (say, the month of a creation time).  A version then lists
-its part directories, and a merge can rewrite only the parts its keys touch
-while the new version reuses the directories of all other parts.
+"""Stored tables: conformance to a declared schema, and writes that replace.
+
+A stored table is a folder of Parquet files that Spark writes and reads.  One
+small file beside the tables names the folder that is current and the last
+delivery that it holds.  A write fills a new folder first and then replaces
+that file, so an interrupted write leaves the previous rows readable, and a
+rerun replaces rather than appends.
+
+A table may be partitioned by an expression over its key, say the month of a
+creation time.  A merge then writes only the partitions that its rows touch.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from reelflow.sources import schemas
-from reelflow.workspace import path_exists
+from reelflow.workspace import read_small_file, replace_small_file
 
-COMMIT_SCHEMA = schemas.COMMIT_LOG
+PARTITION = "_part"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,7 +42,7 @@ def _json_value(value):
 
 
 def rows_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
-    """A small DataFrame of literal rows (metadata such as commit or log
+    """A small DataFrame of literal rows (metadata such as log
     rows), passed as one JSON text literal that the JVM parses: no Python
     data source and one expression however many rows.  Naive datetimes are
     read as local time, as ``createDataFrame`` reads them."""
@@ -100,167 +98,139 @@ def conform(df: DataFrame, schema: StructType, allow_extra: bool = True) -> Data
 
 
 class TableStore:
-    """Versioned Parquet tables under one shared root folder."""
+    """Parquet tables under one shared root folder, with one writer at a time.
+
+    ``layouts`` gives the partition expression of the tables that have one.
+    ``None`` instead makes every write that adds rows a partition of its own.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         schemas: dict[str, StructType],
-        layouts: dict[str, Callable[[], Column]] | None = None,
+        layouts: dict[str, Callable[[], Column] | None] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
         self.layouts = dict(layouts or {})
-        self._log: list | None = None
-
-    @property
-    def commit_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame:
-        """All commit rows (empty when nothing was committed yet)."""
-        if not path_exists(self.spark, self.commit_path):
-            return empty_frame(self.spark, COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-
-    def _commit_rows(self) -> list:
-        # The commit log is small metadata (one row per table version); it is
-        # read once and kept until this store commits again.
-        if self._log is None:
-            self._log = self.commits().withColumn("last_delivery", F.unix_micros("last_delivery")).collect()
-        return self._log
+        self._state: dict | None = None
+
+    def _current(self) -> dict:
+        """What the small file says: each table's folder, last delivery and
+        description, the last run of each writer, and partitions to replace."""
+        if self._state is None:
+            text = read_small_file(self.spark, f"{self.root}/tables.json")
+            self._state = json.loads(text) if text else {"tables": {}, "runs": {}, "replace": {}}
+            self._replace_partitions()
+        return self._state
+
+    def _save(self, state: dict) -> None:
+        replace_small_file(self.spark, f"{self.root}/tables.json", json.dumps(state, indent=1, sort_keys=True))
+        self._state = state
+
+    def _replace_partitions(self) -> None:
+        """Let Spark replace the partitions that a write has prepared.  After
+        an interruption the next reader or writer does it again, to the same
+        effect."""
+        state = self._state
+        for name, prepared in state["replace"].items():
+            rows = self._partitioned(name, prepared)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.location(name))
+        if state["replace"]:
+            self._save({**state, "replace": {}})
+
+    def _partitioned(self, name: str, folder: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schemas[name].fields, StructField(PARTITION, StringType())])).parquet(folder)
 
     def refresh(self) -> None:
-        """Forget the cached commit log (after another writer committed)."""
-        self._log = None
+        """Read the small file again (after another process has written)."""
+        self._state = None
 
-    def latest(self, name: str):
-        """The latest commit row of a table, or None."""
-        rows = [r for r in self._commit_rows() if r["table_name"] == name]
-        return max(rows, key=lambda r: r["version"]) if rows else None
+    def exists(self, name: str) -> bool:
+        return name in self._current()["tables"]
 
-    def last_delivery(self, name: str) -> dt.datetime | None:
-        """The last delivery that the latest version of a table holds; None
-        for a table that was just created."""
-        latest = self.latest(name)
-        if latest is None or latest["last_delivery"] is None:
-            return None
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest["last_delivery"])
+    def location(self, name: str) -> str:
+        """The folder that holds a table's rows."""
+        if not self.exists(name):
+            raise KeyError(f"table {name!r} was never written under {self.root}")
+        return self._current()["tables"][name]["folder"]
 
-    def committed_run(self, run_id: str) -> bool:
-        """True when a commit carries ``run_id``."""
-        return any(r["run_id"] == run_id for r in self._commit_rows())
+    def description(self, name: str) -> str | None:
+        return self._current()["tables"][name]["description"]
 
-    def exists(self, name: str) -> bool:
-        return self.latest(name) is not None
-
-    def parts(self, name: str) -> dict[str, str] | None:
-        """Part id -> directory of the latest version of a laid-out table."""
-        latest = self.latest(name)
-        if latest is None or latest["parts"] is None:
-            return None
-        return json.loads(latest["parts"])
-
-    def locations(self, name: str) -> list[str]:
-        """Directories holding the latest version's files."""
-        parts = self.parts(name)
-        return list(parts.values()) if parts is not None else [self.latest(name)["location"]]
-
-    def read(self, name: str, only_parts=None) -> DataFrame:
-        """The latest committed version of a table, with its declared schema;
-        ``only_parts`` limits a laid-out table to those part ids."""
-        latest = self.latest(name)
-        if latest is None:
-            raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        parts = self.parts(name)
-        if parts is None:
-            return self.spark.read.schema(self.schemas[name]).parquet(latest["location"])
-        chosen = [loc for part, loc in parts.items() if only_parts is None or part in only_parts]
-        if not chosen:
-            return empty_frame(self.spark, self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*chosen)
+    def last_delivery(self, name: str) -> dt.datetime | None:
+        """The last delivery that a table holds; None for a table that was
+        just created."""
+        micros = self._current()["tables"].get(name, {}).get("last_delivery")
+        return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+    def applied(self, writer: str, run: int) -> bool:
+        """True when ``writer`` has committed its run number ``run``."""
+        return self._current()["runs"].get(writer, -1) >= run
+
+    def read(self, name: str, only: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
+        """The rows of a table, with its declared schema; ``only`` and
+        ``without`` choose partitions."""
+        folder = self.location(name)
+        if name not in self.layouts:
+            return self.spark.read.schema(self.schemas[name]).parquet(folder)
+        rows = self._partitioned(name, folder).where(~F.col(PARTITION).isin(list(without)))
+        return (rows if only is None else rows.where(F.col(PARTITION).isin(list(only)))).drop(PARTITION)
 
     def create(self, names=None, descriptions: dict[str, str] | None = None) -> None:
-        """Create (or replace) tables as empty, typed tables, in one commit;
-        each table's description is kept in its commit row."""
-        names = names or list(self.schemas)
-        notes = {name: (descriptions or {}).get(name, "create") for name in names}
-        self.commit({name: empty_frame(self.spark, self.schemas[name]) for name in names}, note=notes)
-
-    def stage(self, name: str, df: DataFrame, keep_parts: dict[str, str] | None = None):
-        """Write ``df`` to a fresh version directory, conformed to the table.
-
-        Returns the location and, for a laid-out table, the version's parts:
-        the parts written now plus ``keep_parts`` from the previous version.
-        Nothing is visible to readers until ``commit``.
-        """
-        location = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        conformed = conform(df, self.schemas[name], allow_extra=False)
-        layout = self.layouts.get(name)
-        if layout is None:
-            conformed.write.mode("errorifexists").parquet(location)
-            return location, None
-        # Rebalancing on the part lets adaptive execution write each part from
-        # a few well-sized tasks (splitting a busy part) instead of one small
-        # file per task and part.
-        laid_out = conformed.withColumn("_part", layout()).hint("rebalance", "_part")
-        laid_out.write.mode("errorifexists").partitionBy("_part").parquet(location)
-        parts = dict(keep_parts or {})
-        parts.update({part: f"{location}/_part={part}" for part in self._written_parts(location)})
-        return location, parts
-
-    def _written_parts(self, location: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-        return [n.split("=", 1)[1] for n in names if n.startswith("_part=")]
+        """Create (or replace) tables as empty, typed tables, together."""
+        empty = {name: empty_frame(self.spark, self.schemas[name]) for name in names or list(self.schemas)}
+        self.commit(empty, last_delivery=dict.fromkeys(empty), descriptions=descriptions)
+
+    def prepare(self, name: str, df: DataFrame) -> str:
+        """Write ``df``, conformed to the table, to a folder that no reader
+        knows yet."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows = conform(df, self.schemas[name], allow_extra=False)
+        if name not in self.layouts:
+            rows.write.parquet(folder)
+        elif self.layouts[name] is None:
+            rows.withColumn(PARTITION, F.lit(uuid.uuid4().hex)).write.partitionBy(PARTITION).parquet(folder)
+        else:
+            # Rebalanced, each partition comes from a few well-sized tasks
+            # instead of one small file per task.
+            rows.withColumn(PARTITION, self.layouts[name]()).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+        return folder
 
     def commit(
         self,
         frames: dict[str, DataFrame],
         last_delivery: dict[str, dt.datetime | None] | None = None,
-        run_id: str | None = None,
-        note: str | dict[str, str] | None = None,
-        keep_parts: dict[str, dict[str, str]] | None = None,
-    ) -> dict[str, str]:
-        """Replace several tables together.
-
-        Every table is staged first; then one commit-log append makes all of
-        them visible at once.  If staging fails, no table changes.  For a
-        laid-out table, ``keep_parts`` names the previous version's parts
-        that the new version reuses unchanged.  ``last_delivery`` gives the
-        last delivery that each table's new version holds.
+        partial: Collection[str] = (),
+        run: tuple[str, int] | None = None,
+        descriptions: dict[str, str] | None = None,
+    ) -> None:
+        """Replace the rows of several tables together, or none if a write
+        fails.
+
+        Of the tables in ``partial``, only the partitions that their frame
+        has rows for are replaced.  ``last_delivery`` gives the last delivery
+        that tables now hold, ``run`` the writer and number of this run.
         """
-        written = {name: self.stage(name, df, (keep_parts or {}).get(name)) for name, df in frames.items()}
-        staged = {name: location for name, (location, _) in written.items()}
-        versions = {}
-        for name in staged:
-            latest = self.latest(name)
-            versions[name] = 1 if latest is None else latest["version"] + 1
-        now = dt.datetime.now(dt.timezone.utc)
-        notes = note if isinstance(note, dict) else {name: note for name in staged}
-        rows = [
-            (
-                name,
-                versions[name],
-                location,
-                now,
-                (last_delivery or {}).get(name),
-                run_id,
-                notes.get(name),
-                None if written[name][1] is None else json.dumps(written[name][1], sort_keys=True),
-            )
-            for name, location in staged.items()
-        ]
-        rows_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commit_path
-        )
-        self._log = None
-        return staged
-
-    def overwrite(self, name: str, df: DataFrame, note: str | None = None) -> str:
+        state = copy.deepcopy(self._current())
+        for name, df in frames.items():
+            folder = self.prepare(name, df)
+            table = state["tables"].setdefault(name, {"folder": folder, "last_delivery": None, "description": None})
+            if name in partial and table["folder"] != folder:
+                state["replace"][name] = folder
+            else:
+                table["folder"] = folder
+            if name in (last_delivery or {}):
+                held = last_delivery[name]
+                table["last_delivery"] = None if held is None else (held - EPOCH) // dt.timedelta(microseconds=1)
+            table["description"] = (descriptions or {}).get(name, table["description"])
+        if run is not None:
+            state["runs"][run[0]] = run[1]
+        self._save(state)
+        self._replace_partitions()
+
+    def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace all rows of one table."""
-        return self.commit({name: df}, note=note)[name]
+        self.commit({name: df})

@@ -46,7 +46,7 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
     store = media_store(spark, root)
     name_tables(store)
     tables = [store.read(name) for name in ("movies", "books", "reviews", "authors")]
-    store.overwrite("audit_report", audit_media_tables(*tables), note="audit")
+    store.overwrite("audit_report", audit_media_tables(*tables))
     return store.read("audit_report")
 
 
@@ -63,7 +63,7 @@ def describe(spark: SparkSession, root: str) -> DataFrame:
         return counts.select(F.inline(F.array(*[
             F.struct(
                 F.lit(name).alias("table_name"), F.lit(i + 1).alias("column_position"), F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"), F.lit(schemas.DESCRIPTIONS[name]).alias("description"),
+                F.lit(field.dataType.simpleString()).alias("data_type"), F.lit(store.description(name)).alias("description"),
                 F.col("rows").alias("row_count"), F.col(f"nulls_{i}").alias("null_count"),
             )
             for i, field in enumerate(fields)

@@ -1,7 +1,7 @@
 """Loads into the stored tables: full refresh, vendor upserts and replays.
 
-Tables live in a ``TableStore`` (versioned Parquet directories with a
-commit log) under a shared folder.  A refresh overwrites; a vendor load
+Tables live in a ``TableStore`` (folders of Parquet files) under a shared
+folder.  A refresh overwrites; a vendor load
 upserts every pending delivery in order and commits the three vendor
 tables and the load log together, so a rerun after a crash resumes after
 the last committed delivery and never applies one twice.
@@ -9,8 +9,6 @@ the last committed delivery and never applies one twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,25 +52,20 @@ def media_store(spark: SparkSession, root: str) -> TableStore:
 
 def merge_pending(
     store: TableStore, name: str, source: DataFrame, keys, skipped=(), deliveries=()
-) -> tuple[DataFrame, ReplayOutcome, dict | None]:
-    """Replay ``source`` into table ``name`` over only the parts its rows
-    touch.  Returns the merged rows of those parts, the outcomes (with row
-    counts of the whole table) and the untouched parts to keep."""
+) -> tuple[DataFrame, ReplayOutcome, bool]:
+    """Replay ``source`` into table ``name`` over only the partitions its rows
+    touch.  Returns the merged rows of those partitions, the outcomes (with
+    row counts of the whole table) and whether the table has other rows."""
     layout = store.layouts.get(name)
-    parts = store.parts(name) if store.exists(name) else None
-    if layout is None or parts is None:
-        result, outcome = replay_upserts(_current(store, name), source, keys, skipped=skipped, deliveries=deliveries)
-        return result, outcome, None
+    if layout is None or not store.exists(name):
+        return *replay_upserts(_current(store, name), source, keys, skipped=skipped, deliveries=deliveries), False
     touched = {row[0] for row in source.select(layout().alias("_part")).distinct().collect()}
-    keep = {part: location for part, location in parts.items() if part not in touched}
-    result, outcome = replay_upserts(
-        store.read(name, only_parts=touched), source, keys, skipped=skipped, deliveries=deliveries
-    )
-    untouched_rows = store.read(name, only_parts=set(keep)).count() if keep else 0
+    result, outcome = replay_upserts(store.read(name, only=touched), source, keys, skipped=skipped, deliveries=deliveries)
+    untouched_rows = store.read(name, without=touched).count()  # from the files' footers
     for delivery in outcome.rows_after:
         outcome.rows_after[delivery] += untouched_rows
     outcome.rows_before += untouched_rows
-    return result, outcome, keep
+    return result, outcome, untouched_rows > 0
 
 
 def create_media_tables(store: TableStore) -> None:
@@ -88,15 +81,15 @@ def refresh_movies_and_streams(store: TableStore, catalog: DataFrame, sessions:
     a rerun over the same inputs leaves the same contents."""
     movies = normalize_movies(catalog)
     streams = enrich_sessions(sessions, movies)
-    store.commit({"movies": movies, "streams": streams}, note="refresh")
+    store.commit({"movies": movies, "streams": streams})
     return store.read("streams")
 
 
 def incremental_streams_store(spark: SparkSession, root: str) -> TableStore:
-    """The streams table under ``root`` with one part for each run that
-    appended to it, and the sessions of the last instant processed."""
+    """The streams table under ``root``, to which every run adds a partition,
+    and the sessions of the last instant processed."""
     tables = {"streams": schemas.STREAMS, "last_landed": schemas.VIEWING_SESSIONS}
-    return TableStore(spark, root, tables, {"streams": lambda: F.lit(uuid.uuid4().hex)})
+    return TableStore(spark, root, tables, {"streams": None})
 
 
 def refresh_streams_incrementally(store: TableStore, catalog: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -128,8 +121,7 @@ def refresh_streams_incrementally(store: TableStore, catalog: DataFrame, session
             "last_landed": last_landed.unionByName(taken) if last == after else last_landed,
         },
         last_delivery={"streams": last},
-        note="append sessions",
-        keep_parts={"streams": store.parts("streams") or {}},
+        partial=["streams"],
     )
     return store.read("streams")
 
@@ -173,17 +165,16 @@ def load_vendor_feeds(
     } if any(after.values()) else {}
     results: dict[str, DataFrame] = {}
     outcomes: dict[str, ReplayOutcome] = {}
-    kept: dict[str, dict] = {}
+    partial = []
     not_applied: set = set()
     for name in VENDOR_ORDER:
         if name != VENDOR_ORDER[0]:
             earlier = VENDOR_ORDER[VENDOR_ORDER.index(name) - 1]
             not_applied |= {d for (table, d), status in logged.items() if table == earlier and status != "loaded"}
-        result, outcome, keep = merge_pending(store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied)
+        result, outcome, others = merge_pending(store, name, sources[name], schemas.MERGE_KEYS[name], skipped=not_applied)
+        partial += [name] * others
         results[name] = result
         outcomes[name] = outcome
-        if keep is not None:
-            kept[name] = keep
         not_applied = not_applied | outcome.failed | {d for d in outcome.deliveries if outcome.status[d] == "skipped"}
     deliveries = sorted(set().union(*[o.deliveries for o in outcomes.values()]))
     if not deliveries:
@@ -200,9 +191,7 @@ def load_vendor_feeds(
     store.commit(
         {**results, "load_log": log},
         last_delivery={name: max(o.deliveries, default=after[name]) for name, o in outcomes.items()},
-        run_id=uuid.uuid4().hex,
-        note="vendor load",
-        keep_parts=kept,
+        partial=partial,
     )
     return store.read("load_log")
 
@@ -235,14 +224,9 @@ def replay_deliveries(store: TableStore, name: str, source: DataFrame, keys=None
     delivery order and commit; a restart resumes after the last applied
     delivery.  Returns the stored table."""
     after = store.last_delivery(name)
-    result, outcome, keep = merge_pending(store, name, _pending(source, after), keys or schemas.MERGE_KEYS[name])
+    result, outcome, others = merge_pending(store, name, _pending(source, after), keys or schemas.MERGE_KEYS[name])
     if outcome.deliveries:
-        store.commit(
-            {name: result},
-            last_delivery={name: outcome.deliveries[-1]},
-            note=f"replay {name}",
-            keep_parts=None if keep is None else {name: keep},
-        )
+        store.commit({name: result}, last_delivery={name: outcome.deliveries[-1]}, partial=[name] * others)
     return store.read(name) if store.exists(name) else _current(store, name)
 
 
@@ -255,8 +239,7 @@ def split_sessions(store: TableStore, sessions: DataFrame, catalog: DataFrame) -
         {
             "accepted_sessions": tagged.where(F.col("reason").isNull()).drop("reason"),
             "quarantined_sessions": tagged.where(F.col("reason").isNotNull()),
-        },
-        note="quarantine",
+        }
     )
     tagged.unpersist()
     accepted = store.read("accepted_sessions").withColumn("reason", F.lit(None).cast("string"))
@@ -278,7 +261,7 @@ def build_media_tables(
             read_landed(spark, source_dir, "viewing_sessions"),
         )
     elif refresh:
-        store.overwrite("movies", normalize_movies(read_landed(spark, source_dir, "movie_catalog")), note="refresh")
+        store.overwrite("movies", normalize_movies(read_landed(spark, source_dir, "movie_catalog")))
     load_vendor_feeds(
         store,
         read_landed(spark, source_dir, "book_feed"),

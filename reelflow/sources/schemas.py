@@ -145,15 +145,5 @@ KEY_SAMPLE = struct(("table_name", STRING), ("column_name", STRING), ("sample_po
 LOAD_LOG = struct(
     ("table_name", STRING), ("delivered_at", TIMESTAMP), ("status", STRING), ("source_rows", BIGINT), ("rows_after", BIGINT)
 )
-COMMIT_LOG = struct(
-    ("table_name", STRING),
-    ("version", BIGINT),
-    ("location", STRING),
-    ("committed_at", TIMESTAMP),
-    ("last_delivery", TIMESTAMP),
-    ("run_id", STRING),
-    ("note", STRING),
-    ("parts", STRING),
-)
 QUARANTINED_SESSIONS = extend(VIEWING_SESSIONS, ("reason", STRING))
 HOURLY_VIEWING = struct(("window_start", TIMESTAMP), ("sessions", BIGINT), ("watch_minutes", BIGINT), ("viewers", BIGINT))

@@ -34,14 +34,13 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     """Merge one micro-batch of conformed reviews into the reviews table.
 
     Deliveries inside the batch are applied in order with the vendor key.
-    The commit carries the batch id, so a micro-batch that is replayed after
+    The commit keeps the query's last batch id, so a micro-batch that is replayed after
     a failure is recognised and not applied twice.
     """
-    marker = f"{query_id}:{batch_id}"
     store.refresh()
-    if store.committed_run(marker):
+    if store.applied(query_id, batch_id):
         return
-    result, outcome, keep = merge_pending(store, "reviews", batch, schemas.MERGE_KEYS["reviews"])
+    result, outcome, others = merge_pending(store, "reviews", batch, schemas.MERGE_KEYS["reviews"])
     log_rows = outcome.rows("reviews")
     previous = store.read("load_log") if store.exists("load_log") else empty_frame(store.spark, LOAD_LOG)
     log = previous.unionByName(rows_frame(store.spark, log_rows, LOAD_LOG))
@@ -49,9 +48,8 @@ def merge_review_batch(store: TableStore, batch: DataFrame, batch_id: int, query
     store.commit(
         {"reviews": result, "load_log": log},
         last_delivery={"reviews": last},
-        run_id=marker,
-        note="stream upsert",
-        keep_parts=None if keep is None else {"reviews": keep},
+        partial=["reviews"] * others,
+        run=(query_id, batch_id),
     )
 
 

@@ -42,17 +42,50 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/reelflow-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop(spark: SparkSession):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, settings = _hadoop(spark)
+    path = fs.Path(path)
+    return bool(path.getFileSystem(settings).exists(path))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a directory on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    fs, settings = _hadoop(spark)
+    path = fs.Path(path)
+    system = path.getFileSystem(settings)
+    return bool(system.exists(path) and system.getFileStatus(path).isDirectory())
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, settings = _hadoop(spark)
+    path = fs.Path(path)
+    system = path.getFileSystem(settings)
+    if not system.exists(path):
+        return None
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def replace_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file beside ``path`` and rename it over, so that readers
+    see the old text or the new one, never a part."""
+    fs, settings = _hadoop(spark)
+    target, written = fs.Path(path), fs.Path(f"{path}.{uuid.uuid4().hex[:12]}")
+    stream = written.getFileSystem(settings).create(written, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    fs.FileContext.getFileContext(target.toUri(), settings).rename(written, target, options)

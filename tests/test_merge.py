@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators import replay_upserts, upsert
-from reelflow.operators.tables import empty_frame
+from reelflow.operators.tables import TableStore, empty_frame
 from reelflow.plans import loads, vendor
 from reelflow.sources import read_landed, schemas
 from reelflow.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
@@ -186,6 +186,10 @@ def test_failed_write_keeps_previous_version(spark):
     assert empty_frame(spark, schemas.MOVIES).count() == 0
 
 
+def files_of(spark, store):
+    return store.read("reviews").inputFiles()
+
+
 def test_incremental_load_rewrites_only_touched_months(spark, small_dir):
     books = read_landed(spark, small_dir, "book_feed")
     reviews = read_landed(spark, small_dir, "review_feed")
@@ -194,12 +198,12 @@ def test_incremental_load_rewrites_only_touched_months(spark, small_dir):
     store = loads.media_store(spark, new_run_dir(spark, "test-touched-months"))
     loads.create_media_tables(store)
     loads.load_vendor_feeds(store, *[f.where(F.col("delivered_at") < F.lit(last)) for f in (books, reviews, authors)])
-    before = store.parts("reviews")
+    before = set(files_of(spark, store))
     loads.load_vendor_feeds(store, books, reviews, authors)
-    after = store.parts("reviews")
-    reused = {part for part, location in after.items() if before.get(part) == location}
-    assert reused, "an incremental load should keep the directories of months it does not touch"
-    assert set(before) <= set(after)
+    after = set(files_of(spark, store))
+    months = {path.split("/")[-2] for path in before & after}
+    assert months, "an incremental load should keep the files of months it does not touch"
+    assert months.isdisjoint(path.split("/")[-2] for path in before ^ after)
 
 
 def test_refresh_rerun_replaces_and_create_discards(spark, small_dir):
@@ -214,7 +218,24 @@ def test_refresh_rerun_replaces_and_create_discards(spark, small_dir):
     assert [f.name for f in store.read("streams").schema.fields] == schemas.STREAMS.names
     loads.create_media_tables(store)
     assert all(store.read(name).count() == 0 for name in schemas.STORED)
-    assert {r["note"] for r in store.commits().where(F.col("note") != "refresh").collect()} >= set(schemas.DESCRIPTIONS.values())
+    assert {name: store.description(name) for name in schemas.STORED} == schemas.DESCRIPTIONS
+
+
+def test_interrupted_replacement_of_months_is_finished_by_the_next_reader(spark, monkeypatch):
+    root = new_run_dir(spark, "test-interrupted")
+    store = loads.media_store(spark, root)
+    old, new = [(None, "m", "b", dt.datetime(2026, month, 5), None, None, 1) for month in (1, 2)]
+    store.create(["reviews"])
+    store.commit({"reviews": spark.createDataFrame([old, new], schemas.REVIEWS)}, partial=["reviews"])
+    changed = (*new[:-1], 5)
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_replace_partitions", lambda self: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            store.commit({"reviews": spark.createDataFrame([changed], schemas.REVIEWS)}, partial=["reviews"], run=("w", 3))
+    for _ in range(2):
+        again = loads.media_store(spark, root)
+        assert Counter(map(tuple, again.read("reviews").collect())) == Counter([old, changed])
+        assert again.applied("w", 3) and not again.applied("w", 4) and not again.applied("v", 0)
 
 
 def test_vendor_load_with_an_empty_feed(spark, small_dir):

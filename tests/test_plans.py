@@ -72,13 +72,13 @@ def test_store_writes_each_table_once_per_load(spark, small_dir, monkeypatch):
     from reelflow.workspace import new_run_dir
 
     staged = []
-    original = TableStore.stage
+    original = TableStore.prepare
 
-    def counting(self, name, df, *rest):
+    def counting(self, name, df):
         staged.append(name)
-        return original(self, name, df, *rest)
+        return original(self, name, df)
 
-    monkeypatch.setattr(TableStore, "stage", counting)
+    monkeypatch.setattr(TableStore, "prepare", counting)
     store = loads.media_store(spark, new_run_dir(spark, "test-plan-writes"))
     loads.create_media_tables(store)
     staged.clear()

@@ -1,5 +1,5 @@
 """Jobs over the stored tables equal SQL statements run in DuckDB over the
-committed table versions."""
+stored tables' files."""
 
 import os
 
@@ -8,6 +8,7 @@ import pytest
 
 from reelflow.plans import audit, reviews
 from reelflow.plans.loads import build_media_tables
+from reelflow.sources import schemas
 from tests.comparison import LANDED_TABLES, multiset
 
 
@@ -23,8 +24,8 @@ def _duck(store, source_dir, sql):
     for name in LANDED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(source_dir, name + '.parquet')}')")
     for name in audit.STORED_TABLES:
-        files = [f"{location}/*.parquet" for location in store.locations(name)]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files!r})")
+        columns = ", ".join(schemas.STORED[name].names)
+        con.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM read_parquet('{store.location(name)}/**/*.parquet')")
     result = con.sql(sql)
     return list(result.columns), result.fetchall()
 
@@ -76,7 +77,5 @@ class _ReplayStore:
             df.write.mode("overwrite").parquet(path)
             self.paths[name] = path
 
-    def locations(self, name):
-        if name in self.paths:
-            return [self.paths[name]]
-        return self.store.locations(name)
+    def location(self, name):
+        return self.paths.get(name) or self.store.location(name)
