@@ -202,7 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_i
                 ids = encode(text.as_py() or "") + end
                 for sequence in packer.place((doc_id.as_py(), ids), len(ids) // 4):
                     add(sequence)
-                if held > 8 << 20:
+                if held > 1 << 20:
                     yield batch()
         for sequence in packer.finish():
             add(sequence)
