@@ -93,8 +93,10 @@ def movie_sequences(streams: DataFrame, least_viewers: int = 10, least_share: fl
     viewers = found.select("user_email").distinct().count()
     # Decimal text keeps the share exact: 0.01 * 700 is above 7 in binary.
     least = max(least_viewers, math.ceil(Decimal(str(least_share)) * viewers))
+    # By its threshold, at most 1 / least_share times as many titles as a viewer
+    # watches on average, so it can go to every task.
     popular = found.groupBy("movie_title").agg(F.count("*").alias("viewers")).where(F.col("viewers") >= least).select("movie_title")
-    together = found.join(popular, "movie_title").groupBy("user_email", "found_at").agg(F.sort_array(F.collect_list("movie_title")).alias("titles"))
+    together = found.join(F.broadcast(popular), "movie_title").groupBy("user_email", "found_at").agg(F.sort_array(F.collect_list("movie_title")).alias("titles"))
     history = F.transform(F.sort_array(F.collect_list(F.struct("found_at", "titles"))), lambda step: step["titles"])
     histories = materialize(together.groupBy("user_email").agg(history.alias("sequence")).select("sequence"))
     share = (least - 0.5) / max(histories.count(), least)  # rounded up to ``least`` viewers

@@ -31,6 +31,7 @@ MEDIA_SCHEMAS = {
     "audit_report": schemas.QUALITY_REPORT,
     "accepted_sessions": ACCEPTED_SESSIONS,
     "quarantined_sessions": QUARANTINED_SESSIONS,
+    "uncorrected_sessions": schemas.VIEWING_SESSIONS,
 }
 VENDOR_ORDER = ["books", "reviews", "authors"]
 

@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.spelling import join_within_edits
-from reelflow.plans.titles import misspelt_titles, misspelt_titles_job
+from reelflow.plans import catalog
+from reelflow.plans.loads import media_store
+from reelflow.plans.titles import misspelt_titles, misspelt_titles_job, recover_unmatched_sessions
 from reelflow.sources import read_landed
+from reelflow.workspace import new_run_dir
+from tests.comparison import multiset
 
 
 def edits_between(one, other):
@@ -49,10 +53,10 @@ def test_join_finds_all_pairs_within_the_edits(spark, most):
 def test_misspelt_titles_of_the_landed_tables(spark, data_root, tables):
     source_dir = os.path.join(data_root, tables)
     sessions = read_landed(spark, source_dir, "viewing_sessions").groupBy(F.lower("movie_title")).count().collect()
-    catalog = {r[0].lower() for r in read_landed(spark, source_dir, "movie_catalog").select("title").collect() if r[0] is not None}
-    reported = {title: count for title, count in sessions if title is not None and title not in catalog}
+    titles = {r[0].lower() for r in read_landed(spark, source_dir, "movie_catalog").select("title").collect() if r[0] is not None}
+    reported = {title: count for title, count in sessions if title is not None and title not in titles}
     found = misspelt_titles_job(spark, source_dir).collect()
-    assert sorted(map(tuple, found)) == sorted(expected_rows(reported, catalog))
+    assert sorted(map(tuple, found)) == sorted(expected_rows(reported, titles))
     assert any(r["sole_nearest"] for r in found)
 
 
@@ -62,3 +66,19 @@ def test_equally_near_titles_are_not_sole(spark):
     assert {tuple(r) for r in misspelt_titles(sessions, catalog).collect()} == {
         ("dunes", "dune", 1, False, 2), ("dunes", "dunks", 1, False, 2), ("dunes", "dens", 2, False, 2), ("alein", "alien", 2, True, 1),
     }
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_recovered_sessions_join_the_streams_once(spark, data_root, tables):
+    source_dir = os.path.join(data_root, tables)
+    sessions, movies = (read_landed(spark, source_dir, name) for name in ("viewing_sessions", "movie_catalog"))
+    meant = {r["title_key"]: r["catalog_title"] for r in misspelt_titles_job(spark, source_dir).where("sole_nearest").collect()}
+    plain = multiset(catalog.enrich_sessions_job(spark, source_dir).collect())
+    store = media_store(spark, new_run_dir(spark, "test-recovery"))
+    for _ in range(2):
+        recovered = recover_unmatched_sessions(store, sessions, movies).collect()
+        assert recovered and all(meant[r["reported_title"]] == r["movie_title"] for r in recovered)
+        assert multiset(store.read("streams").collect()) == plain + multiset(r[1:] for r in recovered)
+    lost = store.read("uncorrected_sessions").select(F.lower("movie_title")).collect()
+    known = {r[0].lower() for r in movies.select("title").collect() if r[0] is not None} | set(meant)
+    assert len(lost) == sum(1 for r in sessions.select(F.lower("movie_title")).collect() if r[0] not in known)
