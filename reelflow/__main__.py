@@ -10,8 +10,9 @@ parser = argparse.ArgumentParser(prog="reelflow", description=__doc__)
 commands = parser.add_subparsers(dest="command", required=True)
 for name, text in {
     "create": "create the tables, or empty them",
-    "load": "load the landed tables",
-    "audit": "report the quality checks",
+    "load": "load the landed tables (Parquet, CSV or JSON)",
+    "audit": "report the quality checks and keep the report",
+    "samples": "list keys that fail the referential checks",
     "describe": "list tables and columns",
 }.items():
     command = commands.add_parser(name, help=text)
@@ -19,6 +20,9 @@ for name, text in {
     if name == "load":
         command.add_argument("source", help="folder of the landed tables")
 options = vars(parser.parse_args())
-report = getattr(lasting, options.pop("command"))(SparkSession.builder.getOrCreate(), *options.values())
+command, spark = options.pop("command"), SparkSession.builder.getOrCreate()
+report = getattr(lasting, command)(spark, *options.values())
 if report is not None:
     report.show(1_000, truncate=False)
+if command == "audit":
+    lasting.samples(spark, **options).show(1_000, truncate=False)

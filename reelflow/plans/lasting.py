@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import TableStore
-from reelflow.plans.audit import audit_media_tables
+from reelflow.plans.audit import audit_media_tables, orphan_key_samples
 from reelflow.plans.loads import create_media_tables, load_vendor_feeds, media_store, refresh_movies_and_streams
-from reelflow.sources import read_landed, schemas
+from reelflow.sources import read_exported, schemas
 from reelflow.workspace import new_run_dir
 
 
@@ -31,9 +31,10 @@ def create(spark: SparkSession, root: str) -> None:
 
 def load(spark: SparkSession, root: str, source_dir: str) -> DataFrame:
     """Refresh movies and streams, and apply the vendor deliveries that the
-    tables don't hold yet.  Returns the vendor load's log."""
+    tables don't hold yet.  The landed tables may be Parquet, CSV or JSON.
+    Returns the vendor load's log."""
     store = media_store(spark, root)
-    landed = {name: read_landed(spark, source_dir, name) for name in schemas.LANDED}
+    landed = {name: read_exported(spark, source_dir, name) for name in schemas.LANDED}
     refresh_movies_and_streams(store, landed["movie_catalog"], landed["viewing_sessions"])
     log = load_vendor_feeds(store, landed["book_feed"], landed["review_feed"], landed["author_feed"])
     name_tables(store)
@@ -50,6 +51,12 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
     return store.read("audit_report")
 
 
+def samples(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 keys that fail each referential check."""
+    store = media_store(spark, root)
+    return orphan_key_samples(*[store.read(name) for name in ("movies", "books", "reviews", "authors")])
+
+
 def describe(spark: SparkSession, root: str) -> DataFrame:
     """One row per table and column: position, type, the table's description
     and row count, and the column's NULLs."""

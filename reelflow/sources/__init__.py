@@ -4,6 +4,7 @@ from reelflow.sources import schemas
 from reelflow.sources.readers import (
     landed_path,
     read_csv,
+    read_exported,
     read_json,
     read_landed,
     stream_landed,
@@ -13,6 +14,7 @@ __all__ = [
     "schemas",
     "landed_path",
     "read_csv",
+    "read_exported",
     "read_json",
     "read_landed",
     "stream_landed",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelflow.sources import schemas
-from reelflow.workspace import is_directory
+from reelflow.workspace import is_directory, path_exists
 
 
 def landed_path(source_dir: str, name: str) -> str:
@@ -82,3 +82,21 @@ def read_json(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def read_exported(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a landed table in whichever form it lies under ``source_dir``:
+    ``name.parquet``, ``name.csv`` with a header line, ``name.jsonl`` with a
+    record per line, or ``name.json`` with one array of records.  Each may be
+    a file or a folder of files; with several forms, the first counts."""
+    readers = {
+        "parquet": lambda path: read_landed(spark, source_dir, name),
+        "csv": lambda path: read_csv(spark, path, schemas.LANDED[name]),
+        "jsonl": lambda path: read_json(spark, path, schemas.LANDED[name], multi_line=False),
+        "json": lambda path: read_json(spark, path, schemas.LANDED[name]),
+    }
+    for form, read in readers.items():
+        path = f"{source_dir.rstrip('/')}/{name}.{form}"
+        if path_exists(spark, path):
+            return read(path)
+    raise FileNotFoundError(f"{source_dir} holds no {name} as {', '.join(readers)}")

@@ -54,3 +54,21 @@ def test_growing_session_table_is_appended_once(spark, source):
         streams = loads.refresh_streams_incrementally(store, movies, landed)
         expected = catalog.enrich_sessions(landed, catalog.normalize_movies(movies))
         assert multiset(map(tuple, streams.collect())) == multiset(map(tuple, expected.collect()))
+
+
+def test_tables_load_from_csv_and_json_as_from_parquet(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    texts, roots = new_run_dir(spark, "test-texts"), [new_run_dir(spark, "test-text-load") for _ in range(2)]
+    for name in ("movie_catalog", "viewing_sessions"):
+        blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        read_landed(spark, source, name).write.options(header=True, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **blanks).csv(f"{texts}/{name}.csv")
+    for name in ("book_feed", "review_feed", "author_feed"):
+        read_landed(spark, source, name).write.option("ignoreNullFields", False).json(f"{texts}/{name}.jsonl")
+    logs = [lasting.load(spark, root, folder) for root, folder in zip(roots, (source, texts))]
+    assert multiset(logs[0].collect()) == multiset(logs[1].collect())
+    stores = [loads.media_store(spark, root) for root in roots]
+    for name in schemas.STORED:
+        assert multiset(stores[0].read(name).collect()) == multiset(stores[1].read(name).collect())
+    assert multiset(lasting.samples(spark, roots[0]).collect()) == multiset(audit.orphan_key_samples_job(spark, source).collect())
+    with pytest.raises(FileNotFoundError):
+        lasting.load(spark, roots[0], f"{texts}/nowhere")
