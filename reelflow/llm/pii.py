@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.documents import read_table
-from reelflow.llm.spans import count_kind, find_spans, joined
+from reelflow.llm.spans import count_kind, find_spans, fold_in_blocks, joined, once
 
 # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -121,15 +121,23 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     # Of spans with one start, the longest comes first.
     places = F.transform("pii", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind")))
     found = find_personal_data(docs).withColumn("_spans", F.array_sort(places))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
-    def mask(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], state).otherwise(
-            F.struct((-span["end"]).alias("at"), F.concat(state["done"], kept, F.lit("<"), span["kind"], F.lit(">")).alias("done"))
-        )
+    def mask_block(spans: Column, first: Column, finish) -> Column:
+        """Mask some spans, looking only at the stretch of text they lie in."""
+        stretch = F.substring(text, first["at"] + 1, F.array_max(F.transform(spans, lambda s: -s["end"])) - first["at"])
 
-    masked = F.aggregate("_spans", start, mask, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+        def mask(so_far: Column, span: Column, stretch: Column) -> Column:
+            kept = F.substring(stretch, so_far["at"] - first["at"] + 1, span["start"] - so_far["at"])
+            return F.when(span["start"] < so_far["at"], so_far).otherwise(
+                F.struct((-span["end"]).alias("at"), F.concat(so_far["made"], kept, F.lit("<"), span["kind"], F.lit(">")).alias("made"))
+            )
+
+        return once(stretch, lambda near: F.aggregate(spans, first, lambda so_far, span: mask(so_far, span, near), finish))
+
+    masked = once(
+        fold_in_blocks(F.col("_spans"), F.lit(""), mask_block),
+        lambda s: F.concat(F.array_join(s["blocks"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+    )
     replaced = F.when(F.size("_spans") > 0, masked).otherwise(text)
     result = found.withColumn("text", replaced)
     if "n_chars" in columns:
