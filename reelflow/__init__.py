@@ -13,7 +13,7 @@ Subpackages:
                    whole-minute durations, UTC calendar fields.
 * ``operators`` -- schema-generic DataFrame operators: flatten, array
                    expansion, lookup joins, conformance, upsert replay,
-                   versioned table writes, quality checks and profiles.
+                   stored tables, quality checks and profiles.
 * ``plans``     -- the media jobs: normalisation, enrichment, loads, audits
                    and analytics, each as ``job(spark, source_dir)``.
 * ``streaming`` -- Structured Streaming versions of the landing, enrichment,
