@@ -71,12 +71,15 @@ def rake(cells: DataFrame, targets: DataFrame, rounds: int = 50, tolerance: floa
         own = targets.where(F.col("dimension") == dimension)
         fitted = fitted.join(own.select(F.col("value").alias(dimension), F.col("share").alias(f"share_{dimension}")), dimension, "left")
     fitted = materialize(fitted)
-    if fitted.count() <= BROADCAST_CELLS:  # in one partition, rounds need no exchange
+    few = fitted.count() <= BROADCAST_CELLS
+    if few:  # in one partition, rounds need no exchange
         fitted = materialize(fitted.coalesce(1))
     errors = [f"error_{dimension}" for dimension in DIMENSIONS]
     for _ in range(rounds):
         for dimension in DIMENSIONS:
             sums = fitted.groupBy(dimension).agg(F.sum("weight").alias("now"))
+            if few:  # nor broadcasts, which would pile up on the driver
+                sums = sums.hint("merge")
             factor = F.coalesce(F.try_divide(f"share_{dimension}", "now"), F.lit(1.0))
             fitted = (
                 fitted.join(sums, dimension)
