@@ -2,48 +2,118 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelflow.functions import utc_hour_start
+from reelflow.operators.ranking import global_rank
 from reelflow.plans.catalog import ENRICHED_SESSIONS_SQL, enrich_sessions, normalize_movies
 from reelflow.plans.vendor import LATEST_REVIEW_VERSIONS_SQL, conformed_reviews, latest_review_versions
 from reelflow.sources import read_landed
 
 
+#: The movies are dealt into this many blocks, each compared in a task of its own.
+BLOCKS = 48
+#: About as many viewer and movie pairs are held against a block at once.
+HELD_PAIRS = 32_000_000
+#: A movie's viewers are looked at in slices of about this many of their movies.
+SLICE = 4_000_000
+
+
+def _shared_viewers(viewers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, seen: np.ndarray, places: int):
+    """The places that occur in the lists of ``viewers``, and how often.  The
+    list of one viewer is ``seen`` from its start on, as long as its size."""
+
+    def lists(some: np.ndarray) -> np.ndarray:
+        length = sizes[some]
+        ends = np.cumsum(length)
+        return seen[np.repeat(starts[some] - ends + length, length) + np.arange(ends[-1])]
+
+    totals = np.cumsum(sizes[viewers])
+    if totals[-1] < min(places // 8, SLICE):  # sorting a few is faster than a count for every place
+        found = np.sort(lists(viewers))
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        return found[first], np.diff(first, append=len(found))
+    counts = np.zeros(places, np.int64)
+    cuts = np.unique(np.searchsorted(totals, np.arange(SLICE, totals[-1], SLICE)) + 1)
+    for some in np.split(viewers, cuts[cuts < len(viewers)]):
+        counts += np.bincount(lists(some), minlength=places)
+    place = np.flatnonzero(counts)
+    return place, counts[place]
+
+
+def _nearest_movies(audiences: list[tuple[int, int]], parts: int, size: int):
+    """Compares a block of movies with one part of all movies, through the
+    viewers they share.  ``audiences`` holds each number of viewers that a
+    movie has, with the number of such movies, ascending like the movies."""
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        part = key[1].as_py()
+        viewers_of = np.repeat(*np.array(audiences, np.int64).T)
+        own, other = table["own"], table["other"]
+        sizes = pc.list_value_length(other).to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        seen = pc.list_flatten(other).to_numpy() // parts
+        movies = pc.list_flatten(own).to_numpy()
+        viewers = np.repeat(np.arange(len(table)), pc.list_value_length(own).to_numpy())
+        order = np.argsort(movies, kind="stable")
+        movies, first = np.unique(movies[order], return_index=True)
+        places = len(viewers_of) // parts + 1
+
+        found = []
+        for movie, watched_by in zip(movies, np.split(viewers[order], first[1:])):
+            place, shared = _shared_viewers(watched_by, starts, sizes, seen, places)
+            related = place.astype(np.int64) * parts + part
+            others = related != movie
+            related, shared = related[others], shared[others]
+            similarity = shared / (viewers_of[movie] + viewers_of[related] - shared)
+            if len(related) > size:
+                near = similarity >= np.partition(similarity, -size)[-size]
+                related, shared, similarity = related[near], shared[near], similarity[near]
+            best = np.lexsort((related, -shared, -similarity))[:size]
+            found.append((np.full(len(best), movie, np.int64), related[best], shared[best].astype(np.int64), similarity[best]))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        return pa.table(columns, names=["movie", "related", "shared_viewers", "similarity"])
+
+    return compare
+
+
 def related_movies(streams: DataFrame, size: int = 10) -> DataFrame:
     """For each watched movie the ``size`` movies that share most viewers
     with it, by shared viewers over the viewers of either movie.
 
-    Repeated sessions go before the join on viewers, so one account adds at
-    most the pairs of the catalog's movies, and pairs are counted before
-    they are shuffled.
+    Movies are numbered by their viewers, then by title, so that a number
+    also tells how many viewers a movie has and which of two equally similar
+    movies comes first.  A block of movies meets the lists of what its viewers
+    watched, and counts shared viewers movie by movie.  So the pairs of movies,
+    whose number grows with the square of a viewer's list, are neither
+    shuffled nor stored: only the best of each movie leave the task.
     """
     watched = streams.where(F.col("user_email").isNotNull()).select("movie_title", "user_email").distinct()
     audience = watched.groupBy("movie_title").agg(F.count("*").alias("viewers"))
-    one, other = watched.alias("one"), watched.alias("other")
-    both = (
-        one.join(other, (F.col("one.user_email") == F.col("other.user_email")) & (F.col("one.movie_title") < F.col("other.movie_title")))
-        .groupBy(F.col("one.movie_title").alias("a"), F.col("other.movie_title").alias("b"))
-        .agg(F.count("*").alias("shared_viewers"))
-    )
-    either = F.col("viewers_a") + F.col("viewers_b") - F.col("shared_viewers")
-    pairs = (
-        both.join(audience.select(F.col("movie_title").alias("a"), F.col("viewers").alias("viewers_a")), "a")
-        .join(audience.select(F.col("movie_title").alias("b"), F.col("viewers").alias("viewers_b")), "b")
-        .withColumn("similarity", F.col("shared_viewers") / either)
+    numbered = global_rank(audience, [F.col("viewers"), F.col("movie_title")], "rank").select(
+        "movie_title", "viewers", (F.col("rank") - 1).alias("movie")
     )
-    directed = pairs.select(
-        F.inline(F.array(
-            F.struct(F.col("a").alias("movie_title"), F.col("b").alias("related_title")),
-            F.struct(F.col("b").alias("movie_title"), F.col("a").alias("related_title")),
-        )),
-        "shared_viewers", "similarity",
+    # Different audience sizes are few: their sum can't exceed the watched pairs.
+    audiences = sorted(tuple(row) for row in numbered.groupBy("viewers").agg(F.count("*")).collect())
+    parts = 1 + sum(viewers * movies for viewers, movies in audiences) // HELD_PAIRS
+
+    by_viewer = watched.join(numbered, "movie_title").select("user_email", "movie").repartition("user_email")
+    own = by_viewer.groupBy("user_email", (F.col("movie") % BLOCKS).alias("block")).agg(F.collect_list("movie").alias("own"))
+    other = by_viewer.groupBy("user_email", (F.col("movie") % parts).alias("part")).agg(F.collect_list("movie").alias("other"))
+    best = (
+        own.join(other, "user_email").select("block", "part", "own", "other").groupBy("block", "part")
+        .applyInArrow(_nearest_movies(audiences, parts, size), "movie long, related long, shared_viewers long, similarity double")
     )
-    order = Window.partitionBy("movie_title").orderBy(F.desc("similarity"), F.desc("shared_viewers"), "related_title")
+    order = Window.partitionBy("movie").orderBy(F.desc("similarity"), F.desc("shared_viewers"), "related")
+    ranked = best.withColumn("related_rank", F.row_number().over(order)).where(F.col("related_rank") <= size)
     return (
-        directed.withColumn("related_rank", F.row_number().over(order)).where(F.col("related_rank") <= size)
+        ranked.join(numbered.select("movie", "movie_title"), "movie")
+        .join(numbered.select(F.col("movie").alias("related"), F.col("movie_title").alias("related_title")), "related")
         .select("movie_title", "related_rank", "related_title", "shared_viewers", "similarity")
     )
 
