@@ -1,6 +1,7 @@
 """Streaming jobs: results independent of micro-batch boundaries, and
 restarts from the checkpoint lose or double nothing."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -123,3 +124,25 @@ def test_hourly_stream_reports_windows_still_open(spark, small_dir):
     assert still_open.count() > 0
     closed = session_streams.read_sink(spark, f"{run}/hourly", schemas.HOURLY_VIEWING)
     assert_same_rows(closed.unionByName(still_open), landing, session_streams.HOURLY_VIEWING_SQL)
+
+
+def test_copies_within_and_after_a_batch_leave_the_first_landing(spark):
+    """Copies lie in falling order of landing, and come again after a restart."""
+    run = new_run_dir(spark, "test-stream-copies")
+    start = dt.datetime(2026, 3, 1, 20, tzinfo=dt.timezone.utc)
+    tuples = [("A", "a@example.org", 1.5, start, start), (None, None, None, start, None), ("A", None, 1.5, start, start)]
+
+    def land(days):
+        rows = [(*values, start + dt.timedelta(days=day)) for day in days for values in tuples]
+        spark.createDataFrame(rows, schemas.VIEWING_SESSIONS).coalesce(1).write.mode("append").parquet(f"{run}/viewing_sessions.parquet")
+        stream = session_streams.dedupe_session_stream(stream_landed(spark, run, "viewing_sessions"))
+        session_streams.start_parquet_sink(stream, f"{run}/out", f"{run}/checkpoint", True).awaitTermination()
+        return stream
+
+    land([9, 4, 2, 7])
+    stream = land([12, 11])
+    result = session_streams.read_sink(spark, f"{run}/out", schemas.VIEWING_SESSIONS)
+    expected = spark.createDataFrame([(*values, start + dt.timedelta(days=2)) for values in tuples], schemas.VIEWING_SESSIONS)
+    assert multiset(map(tuple, result.collect())) == multiset(map(tuple, expected.collect()))
+    # No Python call for each distinct session.
+    assert "TransformWithState" not in stream._jdf.queryExecution().analyzed().toString()
