@@ -13,6 +13,7 @@ import functools
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -27,24 +28,9 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
-#: Words whose ids a worker remembers; the memory is emptied when full.  Few
-#: words make up most of a text, so a short memory serves as well as a long one.
-REMEMBERED_WORDS = 100_000
-
-
-class _Remembered(dict):
-    """Ids of each distinct word, as little-endian 32-bit integers."""
-
-    def __init__(self, encode: Callable[[str], list[int]], prefix: str):
-        self._encode, self._prefix = encode, prefix
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = b"".join(i.to_bytes(4, "little") for i in self._encode(self._prefix + word))
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+#: Runs of so many blanks go through the whole tokenizer: the split pattern
+#: looks back over a run, and tiktoken gives up at about a million.
+LONG_BLANKS = 500_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -52,10 +38,10 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from text to token ids (little-endian 32-bit) for the JSON
     definition of a tokenizer, without added special tokens.
 
-    For byte-level BPE with the usual split pattern, no word crosses a blank
-    between two visible characters, so words are encoded once and remembered.
-    Any other tokenizer, and any text holding a special token, goes through
-    the tokenizer as a whole, which is only loaded then.
+    Byte-level BPE with the usual split pattern is encoded by tiktoken, a text
+    at a time, so new words cost no more than known ones.  Any other tokenizer,
+    and any text holding a special token, goes through the tokenizer as a
+    whole, which is only loaded then.
     """
 
     @functools.cache
@@ -72,16 +58,15 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     encode, special = _byte_level_encode(parsed), [t["content"] for t in parsed.get("added_tokens") or []]
     if encode is None:
         return whole
-    first, later = _Remembered(encode, ""), _Remembered(encode, " ")
-    blank_run, inner_blank = re.compile(r"\s \s|\s \Z"), re.compile(r"(?<=\S) (?=\S)")
+    long_blanks = re.compile(rf"(?<!\s)\s{{{LONG_BLANKS}}}")
 
-    def remembered(text: str) -> bytes:
-        if any(token in text for token in special):
+    def quick(text: str) -> bytes:
+        if any(token in text for token in special) or len(text) >= LONG_BLANKS and long_blanks.search(text):
             return whole(text)
-        head, *words = inner_blank.split(text) if blank_run.search(text) else text.split(" ")
-        return first[head] + b"".join(map(later.__getitem__, words))
+        ids = encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return remembered
+    return quick
 
 
 def _byte_level_encode(definition: dict) -> Callable[[str], list[int]] | None:

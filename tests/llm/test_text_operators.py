@@ -1,12 +1,13 @@
 """Operators that look at each text, against plain Python."""
 
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelflow.llm import fingerprints, language_model, pii, secrets, toxicity
-from reelflow.llm.packing import WindowPacker, pack_documents, tokenizer_definition
+from reelflow.llm.packing import WindowPacker, pack_documents, text_encoder, tokenizer_definition
 
 from .conftest import ROWS
 
@@ -64,6 +65,25 @@ def test_packed_ids_are_the_tokenizers(odd_documents):
         assert ids == b"".join(i.to_bytes(4, "little") for i in expected)
 
 
+def test_new_words_cost_no_python_call_each():
+    encode, calls = text_encoder(tokenizer_definition()), []
+    text = " ".join(f"w{i:x}q" for i in range(5000))  # words made up for the test
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        encode(text)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 100
+
+
+def test_very_long_blank_runs_are_encoded():
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_200_000 + "b"
+    expected = Tokenizer.from_str(tokenizer_definition()).encode(text, add_special_tokens=False).ids
+    assert text_encoder(tokenizer_definition())(text) == b"".join(i.to_bytes(4, "little") for i in expected)
+
+
 def test_fingerprints_of_odd_rows(odd_documents):
     rows = fingerprints.compare_with_edited(odd_documents).collect()
     assert len(rows) == len(ROWS)
