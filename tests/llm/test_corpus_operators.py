@@ -64,6 +64,20 @@ def test_repeated_passages_as_in_brute_force(spark):
     assert [bytes(r["kept"]) for r in remove_repeated_passages(docs, length).orderBy("doc_id").collect()] == expected
 
 
+def test_passages_repeat_between_texts_read_by_different_tasks(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passages = [words(70) for _ in range(40)]
+    rows = [(i, f"{words(40)}{i // 40}{passages[i % 40]}{i // 40}{words(40)}") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many tasks as for large tables
+    try:
+        found = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [bytes(r["kept"]).decode() for r in found] == [text.replace(passages[i % 40], "") for i, text in rows]
+
+
 def test_top_k_skips_unusable_vectors_and_breaks_ties(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 9.0]), (3, [0.5, -9.0]), (4, None), (5, [float("nan"), 1.0]), (6, [None, 1.0]), (7, [0.25, 0.0]), (8, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
