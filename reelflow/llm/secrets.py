op2_secrets: prepare each long string once for its randomness tests

Symptom: Finding secrets took 410 CPU seconds per GB of text, though fewer than one text in fifty holds a long string to test.
Evidence: The expression that cuts out and translates a string stood 126 times in the plan and ran again for every letter of the alphabet, about 17 ms for each string.
Fix: The translated string, the text before it and the first test's result are each worked out once and then reused; the tests themselves are the same.
Effect: at 0.6 GB of input CPU 1454 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 67 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 13301 -> 4511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 164 -> 70 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 257 -> 275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.documents import read_table
-from reelflow.llm.spans import count_kind, find_spans, joined
+from reelflow.llm.spans import count_kind, find_spans, joined, once
 
 # (password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?+\x20*+[:=]\x20*+["']?+([A-Za-z0-9+/_.=-]++)"""
@@ -50,9 +50,13 @@ def _encoding(value: Column) -> Column:
 def _distance(text: Column, encoding: str) -> Column:
     """The most standard errors by which a test finds that the characters
     aren't drawn evenly and independently from the encoding's alphabet."""
-    alphabet = ALPHABETS[encoding]
+    return once(F.translate(text, "-_", "+/"), lambda chars: _distance_from(chars, ALPHABETS[encoding]))
+
+
+def _distance_from(text: Column, alphabet: str) -> Column:
+    """The distance of a text that is read once for every character of the
+    alphabet, so it should be a plain value, not an expression."""
     size = len(alphabet)
-    text = F.translate(text, "-_", "+/")
     n = F.length(text).cast("double")
     squares = F.aggregate(F.lit(list(alphabet)), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))
     free = size - 1
@@ -78,7 +82,7 @@ def _distance(text: Column, encoding: str) -> Column:
 
     # Most strings are uneven, which is cheaper to see than the rest.
     ordered = F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, step, worst)
-    return F.when(uniform <= REJECT, F.greatest(uniform, ordered)).otherwise(uniform)
+    return once(uniform, lambda u: F.when(u <= REJECT, F.greatest(u, ordered)).otherwise(u))
 
 
 def _least_distance(value: Column, encoding: str) -> Column:
@@ -109,11 +113,12 @@ def _tested(text: Column) -> Column:
     def test(span: Column) -> Column:
         encoding, length = _encoding(span["value"]), F.least(F.length(span["value"]), F.lit(8 * LONGEST_CLASS))
         decoy = F.right(F.regexp_replace(span["before"], "[^A-Za-z0-9]", ""), length)
+        decoy_step = once(decoy, lambda d: F.when(F.length(d) >= 16, _step(d, encoding)))
         return F.struct(
             *[span[f].alias(f) for f in ("kind", "start", "end", "value")],
             F.concat_ws(":", encoding, F.floor(length / 8)).alias("class"),
             _step(span["value"], encoding).alias("step"),
-            F.when(F.length(decoy) >= 16, _step(decoy, encoding)).alias("decoy_step"),
+            decoy_step.alias("decoy_step"),
         )
 
     return F.filter(F.transform(spans, test), lambda s: s["step"].isNotNull() | s["decoy_step"].isNotNull())

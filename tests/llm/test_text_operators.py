@@ -141,3 +141,18 @@ def test_long_strings_are_tested_to_their_end(spark):
     value = "A" * 300 + "".join(draw.choices(secrets.ALPHABETS["base64"], k=600))
     rows = spark.createDataFrame([(value,), ("A" * 900,)], "v string")
     assert [r[0] for r in rows.select(secrets._looks_random(F.col("v"), "base64")).collect()] == [True, False]
+
+
+def test_each_string_is_prepared_once_for_its_tests(spark):
+    rows = spark.createDataFrame([("x",)], "text string").select(secrets._tested(F.col("text")).alias("spans"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # One translation for each alphabet, for the string and for its decoy.
+    assert plan.count("translate(") == 2 * len(secrets.ALPHABETS)
+
+
+def test_distances_of_odd_strings(spark):
+    # The key is made up for the test.
+    values = [None, "a" * 20, "q7Zt0LxVw3-RbYk9GdPm5HsAe1UfJcN8", "q7Zt0LxVw3+RbYk9GdPm5HsAe1UfJcN8"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    missing, uneven, dashed, plain = [r[0] for r in rows.select(secrets._distance(F.col("v"), "base64")).collect()]
+    assert missing is None and uneven > secrets.REJECT >= plain == dashed
