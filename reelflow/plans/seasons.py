viewing_totals_by_level: count viewers without copying their rows for every level

Symptom: On 14.3 million sessions the totals spilled 4,091 MB to disk and shuffled 2,566 MB, for an input of 0.26 GB.
Evidence: To count distinct viewers, every viewer's rows were copied eight times, once a level, before they were grouped and shuffled; those two stages made 3,992 MB of the spill.
Fix: Within each viewer's rows, the first row of each group is flagged. Viewers then add up like sessions, and the levels are made from one row per language, month and weekday.
Effect: at 1 GB of input CPU 918 -> 376 s, shuffle 2.84 -> 0.86 GB, spill 2.18 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 4358 -> 1092 s, shuffle 17.92 -> 5.22 GB, spill 14.60 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 106 -> 14 s, peak JVM execution memory of a task 2449 -> 839 MB; with hot keys, at 1 GB of input CPU 807 -> 343 s, shuffle 2.78 -> 0.84 GB, spill 2.14 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -22,8 +22,10 @@ def viewing_totals_by_level(streams_with_language: DataFrame) -> DataFrame:
 
     ``by_language``, ``by_month`` and ``by_weekday`` tell which of the three a
     row is split by, as a null language is a value of its own.  Sessions are
-    added up per viewer at the finest level first; the eight levels are made
-    from those rows, so sessions are read and shuffled once.
+    added up per viewer at the finest level first.  A viewer with several such
+    rows counts at each level only in the first row of each group, so viewers
+    can be added up like sessions: the eight levels are made from one row per
+    language, month and weekday, not from eight copies of every viewer's rows.
     """
     day, levels = utc_date(F.col("start_at")), ["original_language", "month_start", "weekday"]
     finest = (
@@ -32,10 +34,30 @@ def viewing_totals_by_level(streams_with_language: DataFrame) -> DataFrame:
         )
         .groupBy(*levels, "user_email").agg(F.count("*").alias("sessions"), F.sum("watch_duration_mins").alias("watch_minutes"))
     )
+
+    def flag(split: list[str]) -> str:
+        """Numbered like grouping_id, which adds 4, 2 or 1 for a level that rows aren't split by."""
+        return f"viewers_{sum(4 >> i for i, level in enumerate(levels) if level not in split)}"
+
+    # Each order of the levels shows a viewer's first rows for the groups by its first levels.
+    counted = finest.withColumn(flag(levels), F.lit(True))
+    for order in (levels, levels[1:] + levels[:1], levels[2:] + levels[:2]):
+        in_order = Window.partitionBy("user_email").orderBy(*order)
+        is_first, found = F.row_number().over(in_order) == 1, {}
+        for depth, level in enumerate(order):
+            found[flag(order[:depth])] = is_first
+            is_first = is_first | ~F.lag(level).over(in_order).eqNullSafe(F.col(level))
+        counted = counted.withColumns({name: first for name, first in found.items() if name not in counted.columns})
+    by_level = [f"viewers_{number}" for number in range(8)]
+    cells = counted.groupBy(*levels).agg(
+        F.sum("sessions").alias("sessions"), F.sum("watch_minutes").alias("watch_minutes"),
+        *[F.count_if(F.col(name) & F.col("user_email").isNotNull()).alias(name) for name in by_level],
+    )
+    viewers = F.element_at(F.array(*[F.sum(name) for name in by_level]), F.grouping_id().cast("int") + 1)
     split_by = [(F.grouping(level) == 0).alias(name) for level, name in zip(levels, ("by_language", "by_month", "by_weekday"))]
     return (
-        finest.cube(*levels)
-        .agg(*split_by, F.sum("sessions").alias("sessions"), F.countDistinct("user_email").alias("viewers"), F.sum("watch_minutes").alias("watch_minutes"))
+        cells.cube(*levels)
+        .agg(*split_by, F.sum("sessions").alias("sessions"), viewers.alias("viewers"), F.sum("watch_minutes").alias("watch_minutes"))
         .select("by_language", "by_month", "by_weekday", *levels, "sessions", "viewers", "watch_minutes")
     )
 
