@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from reelflow.functions import utc_hour_start
 from reelflow.operators.ranking import global_rank
+from reelflow.operators.tables import materialize
 from reelflow.plans.catalog import ENRICHED_SESSIONS_SQL, enrich_sessions, normalize_movies
 from reelflow.plans.vendor import LATEST_REVIEW_VERSIONS_SQL, conformed_reviews, latest_review_versions
 from reelflow.sources import read_landed
@@ -93,7 +94,7 @@ def related_movies(streams: DataFrame, size: int = 10) -> DataFrame:
     whose number grows with the square of a viewer's list, are neither
     shuffled nor stored: only the best of each movie leave the task.
     """
-    watched = streams.where(F.col("user_email").isNotNull()).select("movie_title", "user_email").distinct()
+    watched = materialize(streams.where(F.col("user_email").isNotNull()).select("movie_title", "user_email").distinct())
     audience = watched.groupBy("movie_title").agg(F.count("*").alias("viewers"))
     numbered = global_rank(audience, [F.col("viewers"), F.col("movie_title")], "rank").select(
         "movie_title", "viewers", (F.col("rank") - 1).alias("movie")

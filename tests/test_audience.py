@@ -60,3 +60,9 @@ def test_long_lists_are_counted_in_slices(monkeypatch):
         for places in (50, 1_000_000):
             place, shared = audience._shared_viewers(viewers, starts, sizes, seen, places)
             assert dict(zip(place.tolist(), shared.tolist())) == {p: n for p, n in enumerate(expected.tolist()) if n}
+
+
+def test_watched_movies_are_worked_out_once(spark):
+    streams = spark.createDataFrame(_watched(), "user_email string, movie_title string")
+    plan = plan_of(audience.related_movies(streams))
+    assert "Join" in plan and not re.search(r"keys=\[movie_title#\d+, user_email#\d+\]", plan)
